@@ -75,9 +75,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
-    if exact:
-        actual, expected = (side.sort_by([(name, "ascending") for name in exact]) for side in (actual, expected))
+    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [field.name for field in actual.schema if field.name not in doubles and not pa.types.is_list(field.type)]
+    actual, expected = (side.sort_by([(name, "ascending") for name in exact + doubles]) for side in (actual, expected))
     for name in actual.column_names:
         got, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()
         if pa.types.is_list(got.type):

@@ -22,13 +22,15 @@ def daily_demand(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def add_demand_features(demand: DataFrame) -> DataFrame:
     """Add the previous sale's units, the days since it, and a trailing and an exponential mean of earlier sales."""
-    trailing = extend(
-        PER_PRODUCT.spread(demand),
+    smoothed = add_previous_means(PER_PRODUCT.spread(demand), PER_PRODUCT, {"units_ewm7": Smoothing("units", 7)})
+    return project(
+        smoothed,
+        demand.columns,
         units_lag1=PER_PRODUCT.lag("units"),
         days_since_sale=f"datediff(order_date, {PER_PRODUCT.lag('order_date')})",
         units_roll_mean_7=f"avg(units) {PER_PRODUCT.previous_rows(7)}",
+        units_ewm7="units_ewm7",
     )
-    return add_previous_means(trailing, PER_PRODUCT, {"units_ewm7": Smoothing("units", 7)})
 
 
 def return_rates(products: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillcast.functions.numbers import total
 from tillcast.operators.columns import aggregate, extend
 from tillcast.operators.ranking import latest_per_key
-from tillcast.operators.series import PER_SHOP, Series
+from tillcast.operators.series import PER_SHOP, Series, join_by_day
 
 _SNAPSHOT_MEASURES = {
     "inv_stock_on_hand": total("stock_on_hand"),
@@ -37,4 +37,4 @@ def add_inventory_features(days: DataFrame, inventory: DataFrame, series: Series
     monthly = latest_per_key(serving, [*series.keys, "_month"], "snapshot_date")
     # Spread over days, the months join on the same keys as every other source and share that one shuffle of the days.
     daily = extend(monthly, **{series.date: "explode(sequence(_month, last_day(_month)))"}).drop("_month")
-    return days.join(daily, series.grain, "left")
+    return join_by_day(days, daily, series)

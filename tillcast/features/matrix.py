@@ -61,11 +61,19 @@ class TrainingMatrix:
         return replace(self, rows=rows)
 
 
+def _past_warmup(table: DataFrame, series: Series) -> DataFrame:
+    """The yearly lags show which rows are past warm-up, so a table that has them need not be shuffled to count rows."""
+    yearly_lags = [f"{target}_lag{WARMUP_ROWS}" for target in TARGETS]
+    if set(yearly_lags) <= set(table.columns):
+        return table.where(" AND ".join(f"{name} IS NOT NULL" for name in yearly_lags))
+    return drop_warmup(table, series)
+
+
 def to_matrix(table: DataFrame, series: Series = PER_SHOP, periods: Periods = PERIODS) -> TrainingMatrix:
     """Drop a feature table's warm-up rows, mark the holdout, log the targets and set missing features to 0."""
     features = feature_names(table, series)
     rows = project(
-        add_holdout_split(drop_warmup(table, series), series, periods),
+        add_holdout_split(_past_warmup(table, series), series, periods),
         [*series.grain, "split_name", *TARGETS],
         **{logged: to_log(target) for target, logged in LOG_TARGETS.items()},
         **{name: f"coalesce(CAST({quoted(name)} AS DOUBLE), 0)" for name in features},
@@ -84,7 +92,7 @@ def describe_features(table: DataFrame, series: Series = PER_SHOP) -> DataFrame:
     features = feature_names(table, series)
     # Counting by position keeps the aggregate narrow enough for whole-stage code generation.
     missing = ", ".join(f"{quoted(name)} IS NULL" for name in features)
-    cells = drop_warmup(table, series).selectExpr(f"posexplode(array({missing})) AS (position, is_missing)")
+    cells = _past_warmup(table, series).selectExpr(f"posexplode(array({missing})) AS (position, is_missing)")
     counts = aggregate(cells, ["position"], rows="count(*)", nulls="count_if(is_missing)")
     listed = table.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS position")
     named = project(listed, ["position"], feature_name=f"{literal_array(features)}[position]").join(counts, "position", "left")

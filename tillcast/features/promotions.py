@@ -8,7 +8,7 @@ from tillcast.functions.dates import each_day
 from tillcast.functions.numbers import at_least, flag, total
 from tillcast.operators.columns import aggregate, extend, project
 from tillcast.operators.intervals import monthly_pieces
-from tillcast.operators.series import PER_SHOP, Series
+from tillcast.operators.series import PER_SHOP, Series, join_by_day
 
 # A fixed discount is measured against the smallest order that earns it. The rate is not capped.
 EFFECTIVE_RATE = f"discount_value / IF(promo_type = 'percentage', 100, {at_least('min_order_value', 1)})"
@@ -66,5 +66,5 @@ def add_promotion_features(days: DataFrame, promotions: DataFrame, series: Serie
 
     The largest rate and the smallest minimum order stay null if promotions are active but none states one.
     """
-    joined = days.join(active_promotions(promotions, days, series), series.grain, "left")
+    joined = join_by_day(days, active_promotions(promotions, days, series), series)
     return extend(joined, **{name: f"IF(promo_n_active IS NULL, 0, {name})" for name in PROMOTION_FEATURES})

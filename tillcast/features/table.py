@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from tillcast.features.calendar import CALENDAR_FEATURES, add_calendar_features
+from tillcast.features.calendar import CALENDAR_FEATURES, calendar_columns
 from tillcast.features.geography import GEOGRAPHY_FEATURES, TOP_CITIES, add_geography_features, customer_regions
 from tillcast.features.history import HISTORY, History, add_history_features
 from tillcast.features.holidays import HOLIDAY_FEATURES, HOLIDAYS, Holidays, add_holiday_features
@@ -20,9 +20,9 @@ from tillcast.features.reviews import REVIEW_FEATURES, add_review_features
 from tillcast.features.shipments import SHIPMENT_FEATURES, add_shipment_features
 from tillcast.features.traffic import TRAFFIC_FEATURES, TRAFFIC_SOURCES, add_traffic_features
 from tillcast.functions.dates import each_day
-from tillcast.functions.literals import array_of, literal
+from tillcast.functions.literals import array_of, literal, quoted, struct_of
 from tillcast.operators.columns import aggregate, extend, project, stack
-from tillcast.operators.series import PER_SHOP, WHOLE_GROUP, Series
+from tillcast.operators.series import PER_SHOP, WHOLE_GROUP, Series, join_by_day
 from tillcast.settings import TARGETS
 from tillcast.sources.stored import StoredTable
 from tillcast.sources.tables import Tables
@@ -61,6 +61,9 @@ FEATURE_BLOCKS = {
 }
 FEATURES = tuple(name for block in FEATURE_BLOCKS.values() for name in block)
 
+# The features that do not depend on the targets, and so are known for a day before it is forecast.
+KNOWN_FEATURES = tuple(name for block, names in FEATURE_BLOCKS.items() if block not in HISTORY_BLOCKS for name in names)
+
 # Tells the days that have happened from the days to forecast, where a frame holds both.
 BOOKED = "is_booked"
 
@@ -72,7 +75,7 @@ class FeatureOptions:
     series: Series = PER_SHOP
     history: History = HISTORY
     holidays: Holidays = HOLIDAYS
-    traffic_sources: tuple[str, ...] = TRAFFIC_SOURCES
+    sources: tuple[str, ...] = TRAFFIC_SOURCES
     top_cities: tuple[str, ...] = TOP_CITIES
 
 
@@ -116,45 +119,42 @@ def with_forecast_days(sales: DataFrame, future: DataFrame) -> DataFrame:
     return stack([extend(sales, **{BOOKED: "true"}), extend(future, **{BOOKED: "false"})])
 
 
-def add_known_features(
-    days: DataFrame, tables: Tables, options: FeatureOptions = SHOP_FEATURES, wanted: Collection[str] = FEATURES
+def build_features(
+    sales: DataFrame, tables: Tables, options: FeatureOptions = SHOP_FEATURES, wanted: Collection[str] = FEATURES
 ) -> DataFrame:
-    """Add the features that do not depend on the targets, and so are known for a day before it is forecast.
+    """Add the calendar, the holidays and every other block that has a ``wanted`` feature, keeping the rows as they are.
 
-    Only blocks with a ``wanted`` feature are built, and only their tables are read. Each side table is reduced to
-    days before it is joined. The order lets all joins by day share one shuffle of ``days``, and the steps that need
-    whole series share another.
+    Every block is built on the bare days, so the blocks run side by side on narrow rows. Each then enters the final
+    join as one struct, which is copied at once instead of column by column.
     """
     series = options.series
-    booked = BOOKED if BOOKED in days.columns else "true"
+    days = project(sales, series.grain)
+    booked = BOOKED if BOOKED in sales.columns else "true"
 
-    def add_geography(rows: DataFrame) -> DataFrame:
+    def geography() -> DataFrame:
         regions = customer_regions(tables["customers"], tables["zip_regions"])
-        return add_geography_features(rows, tables["reviews"], regions, series, options.top_cities)
-
-    builders = {
-        "review_features": lambda rows: add_review_features(rows, tables["reviews"], series),
-        "promotion_features": lambda rows: add_promotion_features(rows, tables["promotions"], series),
-        "traffic_features": lambda rows: add_traffic_features(
-            rows, tables["web_traffic"], series, options.traffic_sources
-        ),
-        "inventory_features": lambda rows: add_inventory_features(rows, tables["inventory"], series),
-        "return_features": lambda rows: add_return_features(rows, tables["product_returns"], series),
-        "geography_features": add_geography,
-        "shipment_features": lambda rows: add_shipment_features(rows, tables["shipments"], series),
-        "holiday_features": lambda rows: add_holiday_features(rows, series, options.holidays, booked=booked),
-        "calendar_features": lambda rows: add_calendar_features(rows, series),
-    }
-    for block, add_block in builders.items():
-        if any(name in wanted for name in FEATURE_BLOCKS[block]):
-            days = add_block(days)
-    return days
-
-
-def build_features(sales: DataFrame, tables: Tables, options: FeatureOptions = SHOP_FEATURES) -> DataFrame:
-    """Add all features to ``sales``. No side table adds or removes a row."""
-    featured = add_history_features(add_known_features(sales, tables, options), options.series, options.history)
-    return project(featured, [*sales.columns, *in_fixed_order(set(featured.columns) - set(sales.columns))])
+        return add_geography_features(days, tables["reviews"], regions, series, options.top_cities)
+
+    blocks = [
+        (HISTORY.names, lambda: add_history_features(series.spread(sales), series, options.history)),
+        (TRAFFIC_FEATURES, lambda: add_traffic_features(days, tables["web_traffic"], series, options.sources)),
+        (PROMOTION_FEATURES, lambda: add_promotion_features(days, tables["promotions"], series)),
+        (INVENTORY_FEATURES, lambda: add_inventory_features(days, tables["inventory"], series)),
+        (REVIEW_FEATURES, lambda: add_review_features(days, tables["reviews"], series)),
+        (SHIPMENT_FEATURES, lambda: add_shipment_features(days, tables["shipments"], series)),
+        (RETURN_FEATURES, lambda: add_return_features(days, tables["product_returns"], series)),
+        (GEOGRAPHY_FEATURES, geography),
+    ]
+    joined = add_holiday_features(sales, series, options.holidays, booked=booked)
+    columns = calendar_columns(series.date) | {name: name for name in HOLIDAY_FEATURES}
+    # The widest blocks are joined last, so that they are copied least often.
+    for number, (names, build) in enumerate(reversed(blocks)):
+        if any(name in wanted for name in names):
+            block = build()
+            added = [name for name in block.columns if name not in sales.columns]
+            columns |= {name: f"_block{number}.{quoted(name)}" for name in added}
+            joined = join_by_day(joined, project(block, series.grain, **{f"_block{number}": struct_of(added)}), series)
+    return project(joined, sales.columns, **{name: columns[name] for name in in_fixed_order(set(columns))})
 
 
 def in_fixed_order(names: set[str]) -> list[str]:

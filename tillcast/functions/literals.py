@@ -42,3 +42,8 @@ def literal_array(values: Iterable[Scalar]) -> str:
 def array_of(columns: Iterable[str], element_type: str = "DOUBLE") -> str:
     """The named columns as one array, nulls included."""
     return "array(" + ", ".join(f"CAST({quoted(name)} AS {element_type})" for name in columns) + ")"
+
+
+def struct_of(columns: Iterable[str]) -> str:
+    """The named columns as one struct."""
+    return "struct(" + ", ".join(map(quoted, columns)) + ")"

@@ -11,7 +11,7 @@ from tillcast.features.history import HISTORY, YEAR_ROWS
 from tillcast.features.matrix import LOG_TARGETS
 from tillcast.features.state import series_state
 from tillcast.functions.numbers import to_log
-from tillcast.models.ridge import fit_ridge
+from tillcast.models.ridge import LINE, fit_ridge, per_target
 from tillcast.models.splits import drop_warmup
 from tillcast.operators.columns import aggregate, extend, project
 from tillcast.operators.recursion import Step, daily_numbers, numbers, plan_days, roll_forward
@@ -50,8 +50,7 @@ def _start(batch: pa.RecordBatch) -> Step:
 
 def autoregressive_forecast(sales: DataFrame, future: DataFrame, series: Series = PER_SHOP) -> DataFrame:
     """Fit once, then forecast the ``future`` days in order, each forecast joining the series as its next row."""
-    fits = (f"first(IF(target = '{target}', struct(intercept, means, slopes), NULL), true)" for target in TARGETS)
-    models = aggregate(fit_autoregression(sales, series), series.keys, models=f"array({', '.join(fits)})")
+    models = aggregate(fit_autoregression(sales, series), series.keys, models=per_target(LINE))
     recent = project(series_state(sales, series), [*series.keys, "recent"])
     fitted = attach_per_series(recent, models, series).where("models[0] IS NOT NULL")
     states = plan_days(fitted, future, series, waves=f"array({', '.join(weekly_waves(series.date).values())})")

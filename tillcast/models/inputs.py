@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from tillcast.features.matrix import TrainingMatrix, to_matrix
 from tillcast.features.table import (
     BOOKED,
+    KNOWN_FEATURES,
     SHOP_FEATURES,
     FeatureOptions,
-    add_known_features,
     build_features,
     with_forecast_days,
 )
@@ -45,4 +45,5 @@ def future_features(
     tables: Tables, sales: DataFrame, future_days: DataFrame, options: FeatureOptions = SHOP_FEATURES
 ) -> DataFrame:
     """The known features of days that follow ``sales``, for forecasting without training."""
-    return add_known_features(with_forecast_days(sales, future_days), tables, options).where(f"NOT {BOOKED}")
+    days = with_forecast_days(sales, future_days)
+    return build_features(days, tables, options, KNOWN_FEATURES).where(f"NOT {BOOKED}")

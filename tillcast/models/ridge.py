@@ -20,6 +20,9 @@ from tillcast.operators.series import Series
 
 PENALTY = 500
 
+# The part of a model that predictions need.
+LINE = "struct(intercept, means, slopes)"
+
 _MODEL_SCHEMA = """
     target string, penalty double, intercept double,
     means array<double>, deviations array<double>, coefficients array<double>, slopes array<double>
@@ -56,6 +59,11 @@ def fit_ridge(rows: DataFrame, series: Series, inputs: Sequence[str], penalties:
     return packed.groupBy(*keys).applyInArrow(fit_series, key_schema + _MODEL_SCHEMA)
 
 
+def per_target(value: str) -> str:
+    """An aggregate over a series' models: an array of their ``value``, in the order of the targets."""
+    return "array(" + ", ".join(f"first(IF(target = '{target}', {value}, NULL), true)" for target in LOG_TARGETS) + ")"
+
+
 def ridge_prediction(inputs: Sequence[str], model: str | None = None) -> str:
     """The prediction for a row that is joined to its model, whose columns may sit in the struct ``model``."""
     at = f"{model}." if model else ""

@@ -11,9 +11,10 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.features.matrix import TrainingMatrix
 from tillcast.functions.literals import array_of
 from tillcast.operators.columns import extend, project
-from tillcast.operators.series import Series
+from tillcast.operators.series import join_by_day
 from tillcast.settings import SEED
 from tillcast.sources.scratch import checkpoint_folder
 
@@ -47,16 +48,18 @@ def tree_inputs(features: Sequence[str]) -> str:
     return array_of(features, "FLOAT")
 
 
-def lay_out(rows: DataFrame, series: Series, row_count: int) -> DataFrame:
-    """Checkpoint rows for many fits, with their ``features`` array turned into a vector.
+def lay_out(matrix: TrainingMatrix, labels: DataFrame) -> DataFrame:
+    """Checkpoint ``labels``, one row per row of the matrix, with that row's ``features`` vector, for many fits to read.
 
     MLlib draws its samples by partition and position. Both are fixed here by the rows' keys and number alone, so the
     same data and seed give the same trees on any cluster, and after the loss of an executor.
     """
-    checkpoint_folder(rows.sparkSession)
-    partitions = max(1, math.ceil(row_count / ROWS_PER_PARTITION))
-    placed = rows.repartition(partitions, *series.grain).sortWithinPartitions(*series.grain)
-    return placed.withColumn("features", array_to_vector(F.col("features"))).checkpoint()
+    checkpoint_folder(labels.sparkSession)
+    grain = matrix.series.grain
+    partitions = max(1, math.ceil(matrix.rows.count() / ROWS_PER_PARTITION))
+    inputs = project(matrix.rows, grain, features=tree_inputs(matrix.features))
+    rows = join_by_day(labels.repartition(partitions, *grain), inputs.repartition(partitions, *grain), matrix.series)
+    return rows.sortWithinPartitions(*grain).withColumn("features", array_to_vector(F.col("features"))).checkpoint()
 
 
 def fit_trees(rows: DataFrame, label: str, settings: TreeSettings, seed: int = SEED) -> GBTRegressionModel | None:

@@ -87,6 +87,15 @@ def reduce_to_days(events: DataFrame, series: Series, event_date: str, /, **meas
     return aggregate(dated, series.grain, **measures)
 
 
+def join_by_day(days: DataFrame, other: DataFrame, series: Series) -> DataFrame:
+    """Give ``days`` the columns of the same series and day in ``other``, or nulls.
+
+    Both sides grow with the number of series, and features are far larger than the files that Spark estimates them
+    from, so neither is ever broadcast.
+    """
+    return days.join(other.hint("merge"), series.grain, "left")
+
+
 def attach_event_days(
     days: DataFrame,
     event_days: DataFrame,
@@ -98,7 +107,7 @@ def attach_event_days(
 
     The order matters: a lag reaches the previous day *with events*, and a day without events gets only defaults.
     """
-    joined = days.join(project(event_days, series.grain, **features), series.grain, "left")
+    joined = join_by_day(days, project(event_days, series.grain, **features), series)
     fills = {name: f"coalesce({name}, {literal(value)})" for name, value in (defaults or {}).items()}
     return extend(joined, **fills)
 

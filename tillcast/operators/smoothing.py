@@ -1,92 +1,79 @@
-"""Exponentially weighted means of a whole series, from built-in window functions.
+"""Exponentially weighted means of a whole series.
 
-A mean ``e`` starts as the first value, and each later value ``x`` turns it into ``keep * e + (1 - keep) * x``. With
-``a = 2 / (span + 1)``, ``keep`` is ``w / (w + a)`` for ``w = (1 - a) ** gap``, where ``gap`` is the number of rows
-since the last value that was not null. Without nulls that is ``1 - a``.
-
-The distance ``d = e - x`` obeys ``d = keep * (previous d + previous x - x)``, which unrolls into a running sum once
-each step is divided by the product of ``keep`` so far. That product underflows on long series, so the sum restarts
-in blocks of about a thousand rows and each block's result is carried into the next. No earlier row is cut off.
+A window function cannot refer to its own earlier result. Each series, which is no longer than the calendar, is
+therefore gathered into an array and folded in date order, all within the JVM and without cutting off any earlier row.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillcast.functions.literals import literal
-from tillcast.operators.columns import extend, project
+from tillcast.functions.arrays import scan
+from tillcast.functions.literals import literal, quoted, struct_of
+from tillcast.operators.columns import aggregate, project
 from tillcast.operators.series import Series
 
 # The state of a mean: its level, and the number of null rows since the value that last moved it.
 NO_MEAN_YET = "named_struct('level', CAST(NULL AS DOUBLE), 'age', 0)"
 
-# Limits on -ln(keep), for one block and for one step. Together they keep the scale factors within a double.
-_BLOCK_DECAY = 300
-_STEP_DECAY = 100
-
 
 @dataclass(frozen=True)
 class Smoothing:
-    """An exponentially weighted mean of the expression ``value``, going on from the state ``start``."""
+    """An exponentially weighted mean of the expression ``value``, going on from the state ``start``.
+
+    The mean ``e`` starts as the first value. With ``a = 2 / (span + 1)``, a later value ``x`` turns it into
+    ``(w * e + a * x) / (w + a)``, where ``w`` is ``1 - a`` to the power of the rows since the last value. A null leaves
+    the mean as it is, but lets its weight fade.
+    """
 
     value: str
     span: int
     start: str = NO_MEAN_YET
 
-    def __post_init__(self) -> None:
-        if self.span <= 1:
-            raise ValueError(f"span must be above 1, not {self.span}")
-
     @property
     def alpha(self) -> float:
         return 2 / (self.span + 1)
 
-    def keep(self, gap: str) -> str:
-        """The weight left to the old mean by a value that comes ``gap`` rows after the last one."""
-        faded = f"pow({literal(1 - self.alpha)}, {gap})"
-        return f"IF({gap} = 1, {literal(1 - self.alpha)}, {faded} / ({faded} + {literal(self.alpha)}))"
+    def step(self, state: str, x: str) -> str:
+        """The state after one more value."""
+        faded = f"pow({literal(1 - self.alpha)}, {state}.age + 1)"
+        kept = f"IF({state}.age = 0, {literal(1 - self.alpha)}, {faded} / ({faded} + {literal(self.alpha)}))"
+        level = f"coalesce({x} + ({state}.level - {x}) * {kept}, {x}, {state}.level)"
+        return f"named_struct('level', {level}, 'age', IF({x} IS NULL, {state}.age + 1, 0))"
 
     def state_after(self, values: str) -> str:
-        """The state after an array of further values, from which a later run can go on."""
-        moved = f"coalesce(x + (mean.level - x) * {self.keep('(mean.age + 1)')}, x, mean.level)"
-        step = f"named_struct('level', {moved}, 'age', IF(x IS NULL, mean.age + 1, 0))"
-        return f"aggregate({values}, {self.start}, (mean, x) -> {step})"
+        """The state after an array of further values."""
+        return f"aggregate({values}, {self.start}, (state, x) -> {self.step('state', 'x')})"
 
 
 def add_previous_means(frame: DataFrame, series: Series, means: Mapping[str, Smoothing]) -> DataFrame:
-    """Add each named mean as it stood after the previous row, so that no row sees its own value."""
-    block_rows = max(1, min(int(_BLOCK_DECAY / -math.log1p(-mean.alpha)) for mean in means.values()))
-    block = Series((*series.keys, "_block"), series.date)
-    inputs = {"_row": series.row_number}
-    steps = {"_block": f"(_row - 1) DIV {block_rows}"}
-    decays, distances, results = {}, {}, {}
-
-    for name, mean in means.items():
-        value, latest, drop, log_keep, decay, distance = (
-            f"_{name}_{part}" for part in ("value", "latest", "drop", "log_keep", "decay", "distance")
-        )
-        inputs[value] = series.lag(f"CAST({mean.value} AS DOUBLE)")
-
-        last_value = f"coalesce(last({value}, true) {series.earlier}, ({mean.start}).level)"
-        last_row = f"coalesce(max(IF({value} IS NULL, NULL, _row)) {series.earlier}, 1 - ({mean.start}).age)"
-        steps[latest] = f"coalesce({value}, {last_value})"
-        steps[drop] = f"coalesce({last_value} - {value}, 0)"
-        steps[f"_{name}_gap"] = f"_row - {last_row}"
-
-        step_log = f"IF({value} IS NULL, 0, greatest(ln({mean.keep(f'_{name}_gap')}), -{_STEP_DECAY}))"
-        decays[log_keep] = step_log
-        decays[decay] = f"sum({step_log}) {block.so_far}"
-        distances[distance] = f"exp({decay}) * sum({drop} * exp({log_keep} - {decay})) {block.so_far}"
-
-        block_end = f"IF(_row % {block_rows} = 0, struct(exp({decay}) AS keep, {distance} AS distance), NULL)"
-        carried = f"aggregate(collect_list({block_end}) {series.earlier}, 0D, (d, b) -> d * b.keep + b.distance)"
-        results[name] = f"{latest} + {distance} + exp({decay}) * {carried}"
-
-    worked = frame
-    for columns in (inputs, steps, decays, distances):
-        worked = extend(worked, **columns)
-    return project(worked, frame.columns, **results)
+    """Add each named mean as it stood after the previous row, so that no row sees its own value.
+
+    A column of the same name, which may hold the mean's start state, is replaced.
+    """
+    kept = [name for name in frame.columns if name not in means]
+
+    def per_mean(expression) -> str:
+        return "struct(" + ", ".join(f"{expression(name, mean)} AS {name}" for name, mean in means.items()) + ")"
+
+    def step(states: str, item: str) -> str:
+        return per_mean(lambda name, mean: mean.step(f"{states}.{name}", f"{item}.{name}"))
+
+    values = per_mean(lambda _, mean: f"CAST({mean.value} AS DOUBLE)")
+    row = f"struct({series.date}, {values} AS values, {struct_of(kept)} AS kept)"
+    packed = aggregate(
+        frame,
+        series.keys,
+        _rows=f"sort_array(collect_list({row}))",
+        _start=f"first({per_mean(lambda _, mean: mean.start)})",
+    ).where("size(_rows) > 0")
+    before_each = f"slice({scan('_values', '_start', step)}, 1, size(_values))"
+    paired = project(packed, ["_start", *series.keys], _kept="_rows.kept", _values="_rows.values").selectExpr(
+        *series.keys, f"inline(arrays_zip(_kept, {before_each})) AS (_row, _states)"
+    )
+    # The keys are taken from the group, not from the row, so that Spark knows the result is still partitioned by them.
+    restored = {name: name if name in series.keys else f"_row.{quoted(name)}" for name in kept}
+    return project(paired, **restored, **{name: f"_states.{name}.level" for name in means})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.features.matrix import TREND_INPUTS, TrainingMatrix, to_matrix
-from tillcast.features.table import add_known_features, sales_before
+from tillcast.features.table import build_features, sales_before
 from tillcast.models import trend
 from tillcast.models.ridge import list_coefficients
 from tillcast.operators.columns import extend, project
@@ -19,7 +19,7 @@ def _trend_matrix(spark: SparkSession, data_dir: str) -> TrainingMatrix:
     """A training matrix of the trend inputs alone, which needs no traffic, stock, returns or sales history."""
     tables = Tables(spark, data_dir)
     sales = sales_before(tables["daily_sales"], PERIODS.cutoff)
-    return to_matrix(project(add_known_features(sales, tables, wanted=TREND_INPUTS), [*sales.columns, *TREND_INPUTS]))
+    return to_matrix(project(build_features(sales, tables, wanted=TREND_INPUTS), [*sales.columns, *TREND_INPUTS]))
 
 
 def _computed_once(matrix: TrainingMatrix) -> TrainingMatrix:

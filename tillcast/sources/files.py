@@ -1,10 +1,11 @@
-"""Listing folders and handling small files on any file system that Spark can reach."""
+"""Folders and files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -40,3 +41,9 @@ class Folder:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder. Dictionaries are kept to text: on features they double the cost and save a tenth."""
+    text = {f"parquet.enable.dictionary#{name}": "true" for name, data_type in frame.dtypes if data_type == "string"}
+    frame.write.options(**{"parquet.enable.dictionary": "false"}, **text).parquet(path, partitionBy=list(partition_by))

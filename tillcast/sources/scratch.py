@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.sources.files import write_parquet
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -45,5 +47,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once, as Parquet in the shared working space, for several readers to prune and filter."""
     folder = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
+    write_parquet(frame, folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.operators.columns import extend
 from tillcast.operators.ranking import latest_per_key
-from tillcast.sources.files import Folder
+from tillcast.sources.files import Folder, write_parquet
 
 FULL, CHANGES = "full", "changes"
 
@@ -127,7 +127,7 @@ class StoredTable(VersionedFolder):
         self, frame: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = (), notes: object = None
     ) -> Version:
         with self.new_version(kind, label) as version:
-            frame.write.parquet(self.folder / version.name, partitionBy=list(partition_by) or None)
+            write_parquet(frame, self.folder / version.name, partition_by)
             description = {"schema": frame.schema.jsonValue(), "notes": notes}
             self.folder.write_json(f"{version.name}/{_DESCRIPTION}", description)
         return version

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillcast.features.history import YEAR_ROWS
+from tillcast.functions.arrays import last_items
 from tillcast.functions.literals import literal
 from tillcast.models.metrics import rmse
 from tillcast.operators.columns import aggregate, extend, project
@@ -25,7 +26,7 @@ def next_day_features(sales: DataFrame) -> LiveTable:
     A late day shifts every row after it, so a shop's state is its whole series, which has one row per day at most.
     """
     shops = aggregate(sales, ["shop_id"], days=f"sort_array(collect_list(struct(sales_date, {', '.join(TARGETS)})))")
-    months = {target: f"slice(days.{target}, -least(size(days), {MONTH_ROWS}), {MONTH_ROWS})" for target in TARGETS}
+    months = {target: last_items(f"days.{target}", MONTH_ROWS) for target in TARGETS}
     means = {f"_{target}_mean": f"aggregate({month}, 0D, (s, x) -> s + x) / size({month})" for target, month in months.items()}
     columns = {"row_count": "bigint(size(days))", "last_date": "element_at(days, -1).sales_date"}
     for target, month in months.items():
