@@ -13,7 +13,7 @@ from tillcast.functions.numbers import to_log
 from tillcast.models.splits import add_holdout_split, drop_warmup
 from tillcast.operators.columns import aggregate, project
 from tillcast.operators.series import PER_SHOP, Series
-from tillcast.settings import PERIODS, TARGETS, Periods
+from tillcast.settings import PERIODS, TARGETS, WARMUP_ROWS, Periods
 from tillcast.sources.stored import StoredTable
 
 # The inputs of the trend model: time, seasons, holidays, promotions and three slow-moving service signals.
