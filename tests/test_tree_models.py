@@ -15,7 +15,7 @@ from tillcast.features.table import FEATURES
 from tillcast.models import tuning
 from tillcast.models.attribution import Explainer
 from tillcast.models.forest import to_forest
-from tillcast.models.trees import TreeSettings, add_tree_prediction, fit_trees, lay_out
+from tillcast.models.trees import TreeSettings, add_tree_prediction, coarsen, fit_trees, lay_out
 from tillcast.operators.series import Series
 from tillcast.plans import training
 from tillcast.plans.feature_tables_sql import USABLE_FEATURES
@@ -34,6 +34,7 @@ def examples() -> pd.DataFrame:
 def train(spark, examples, partitions):
     rows = spark.createDataFrame(examples).repartition(partitions)
     laid_out = lay_out(TrainingMatrix(rows, tuple(INPUTS), Series((), "id")), rows.select("id", "y"))
+    assert laid_out.rdd.getNumPartitions() == 1
     model = fit_trees(laid_out, "y", SETTINGS)
     return model, sorted_pandas(add_tree_prediction(laid_out, "output", model).drop("features"), "id").output
 
@@ -50,7 +51,7 @@ def test_the_same_rows_give_the_same_trees_however_they_are_split(spark, example
 
 def test_a_forest_predicts_what_its_model_predicts(examples, fitted):
     forest, outputs = fitted
-    np.testing.assert_allclose(forest.predict(examples[INPUTS].to_numpy(np.float32)), outputs, atol=1e-12)
+    np.testing.assert_allclose(forest.predict(coarsen(examples[INPUTS].to_numpy())), outputs, atol=1e-12)
 
 
 def shapley_by_enumeration(forest, row):
@@ -79,7 +80,7 @@ def shapley_by_enumeration(forest, row):
 @pytest.mark.parametrize("batch_rows", [4, 600])
 def test_contributions_are_shapley_values(examples, fitted, batch_rows):
     forest, outputs = fitted
-    inputs, explainer = examples[INPUTS].to_numpy(np.float32)[:batch_rows], Explainer(forest)
+    inputs, explainer = coarsen(examples[INPUTS].to_numpy())[:batch_rows], Explainer(forest)
     contributions = explainer.contributions(inputs)
     np.testing.assert_allclose(contributions[:4], [shapley_by_enumeration(forest, row) for row in inputs[:4]], atol=1e-12)
     np.testing.assert_allclose(explainer.expected + contributions.sum(axis=1), outputs[:batch_rows], atol=1e-12)

@@ -34,7 +34,6 @@ def add_shipment_features(days: DataFrame, shipments: DataFrame, series: Series
     """Add the figures of the previous shipping day and of the previous seven.
 
     Delivery times change slowly, so a day without them keeps the last known ones; a missing fee or count becomes 0.
-    The result is partitioned by series.
     """
     shipping_days = reduce_to_days(
         shipments,
@@ -50,4 +49,4 @@ def add_shipment_features(days: DataFrame, shipments: DataFrame, series: Series
     carried = {
         name: f"coalesce(last({name}, true) {series.so_far}, {USUAL_DELIVERY_DAYS})" for name in _DELIVERY_FEATURES
     }
-    return extend(series.spread(featured), **carried)
+    return extend(featured, **carried)

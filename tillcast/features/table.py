@@ -22,6 +22,7 @@ from tillcast.features.traffic import TRAFFIC_FEATURES, TRAFFIC_SOURCES, add_tra
 from tillcast.functions.dates import each_day
 from tillcast.functions.literals import array_of, literal, quoted, struct_of
 from tillcast.operators.columns import aggregate, extend, project, stack
+from tillcast.operators.concurrency import together
 from tillcast.operators.series import PER_SHOP, WHOLE_GROUP, Series, join_by_day
 from tillcast.settings import TARGETS
 from tillcast.sources.stored import StoredTable
@@ -145,15 +146,14 @@ def build_features(
         (RETURN_FEATURES, lambda: add_return_features(days, tables["product_returns"], series)),
         (GEOGRAPHY_FEATURES, geography),
     ]
+    needed = [build for names, build in blocks if any(name in wanted for name in names)]
     joined = add_holiday_features(sales, series, options.holidays, booked=booked)
     columns = calendar_columns(series.date) | {name: name for name in HOLIDAY_FEATURES}
     # The widest blocks are joined last, so that they are copied least often.
-    for number, (names, build) in enumerate(reversed(blocks)):
-        if any(name in wanted for name in names):
-            block = build()
-            added = [name for name in block.columns if name not in sales.columns]
-            columns |= {name: f"_block{number}.{quoted(name)}" for name in added}
-            joined = join_by_day(joined, project(block, series.grain, **{f"_block{number}": struct_of(added)}), series)
+    for number, block in enumerate(together(sales.sparkSession, *reversed(needed))):
+        added = [name for name in block.columns if name not in sales.columns]
+        columns |= {name: f"_block{number}.{quoted(name)}" for name in added}
+        joined = join_by_day(joined, project(block, series.grain, **{f"_block{number}": struct_of(added)}), series)
     return project(joined, sales.columns, **{name: columns[name] for name in in_fixed_order(set(columns))})
 
 

@@ -6,20 +6,25 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.features.matrix import TrainingMatrix
-from tillcast.functions.literals import array_of
-from tillcast.operators.columns import extend, project
-from tillcast.operators.series import join_by_day
+from tillcast.functions.literals import array_of, literal
+from tillcast.operators.columns import aggregate, extend, project, stack
 from tillcast.settings import SEED
 from tillcast.sources.scratch import checkpoint_folder
 
 ROWS_PER_PARTITION = 50_000
 
+# Veltkamp's splitting with this factor keeps the top 7 of a double's 53 bits, by arithmetic alone.
+_SPLITTER = 2.0**46 + 1
+_EXACT_BELOW = 4096
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -44,8 +49,20 @@ class TreeSettings:
 
 
 def tree_inputs(features: Sequence[str]) -> str:
-    """The features as the trees see them. Single precision hides the last digits, which vary with the order of sums."""
-    return array_of(features, "FLOAT")
+    """The features as the trees see them: small whole numbers as they are, all others to seven significant bits.
+
+    MLlib sorts each feature into 32 bins, which is far coarser still. It finds those bins several times faster when
+    there are few distinct values, and the last digits, which vary with the order of sums, can no longer change a tree.
+    """
+    shifted = f"x * {literal(_SPLITTER)}"
+    coarse = f"IF(x = rint(x) AND abs(x) < {_EXACT_BELOW}, x, {shifted} - ({shifted} - x))"
+    return f"transform(CAST({array_of(features, 'FLOAT')} AS ARRAY<DOUBLE>), x -> {coarse})"
+
+
+def coarsen(features: np.ndarray) -> np.ndarray:
+    """What ``tree_inputs`` does, for features that are computed inside a task."""
+    x = features.astype(np.float32).astype(float)
+    return np.where((x == np.rint(x)) & (abs(x) < _EXACT_BELOW), x, x * _SPLITTER - (x * _SPLITTER - x))
 
 
 def lay_out(matrix: TrainingMatrix, labels: DataFrame) -> DataFrame:
@@ -58,14 +75,21 @@ def lay_out(matrix: TrainingMatrix, labels: DataFrame) -> DataFrame:
     grain = matrix.series.grain
     partitions = max(1, math.ceil(matrix.rows.count() / ROWS_PER_PARTITION))
     inputs = project(matrix.rows, grain, features=tree_inputs(matrix.features))
-    rows = join_by_day(labels.repartition(partitions, *grain), inputs.repartition(partitions, *grain), matrix.series)
+    # A join would choose its own number of partitions, so the two halves of each row are paired by grouping.
+    halves = stack([labels, inputs]).repartition(partitions, *grain)
+    rows = aggregate(halves, grain, **{name: f"first({name}, true)" for name in halves.columns if name not in grain})
     return rows.sortWithinPartitions(*grain).withColumn("features", array_to_vector(F.col("features"))).checkpoint()
 
 
 def fit_trees(rows: DataFrame, label: str, settings: TreeSettings, seed: int = SEED) -> GBTRegressionModel | None:
     """Fit the expression ``label`` on rows from ``lay_out``. Without rows there is no model."""
     examples = project(rows, ["features"], label=f"CAST({label} AS FLOAT)")
-    return None if examples.isEmpty() else settings.regressor(seed).fit(examples)
+    try:
+        return settings.regressor(seed).fit(examples)
+    except IllegalArgumentException:
+        if examples.isEmpty():
+            return None
+        raise
 
 
 def add_tree_prediction(rows: DataFrame, name: str, model: GBTRegressionModel | None) -> DataFrame:

@@ -45,8 +45,8 @@ class Effort:
 THOROUGH = Effort()
 QUICK = Effort(
     trials=2,
-    tree_share=0.0015,
-    fixed=TreeSettings(tree_count=6, learning_rate=0.5, max_depth=4),
+    tree_share=0.001,
+    fixed=TreeSettings(tree_count=4, learning_rate=0.5, max_depth=4),
     fallback=TreeSettings(tree_count=3, learning_rate=0.5, max_depth=5, min_leaf_rows=20),
 )
 

@@ -9,30 +9,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.literals import is_in, quoted
 from tillcast.operators.columns import aggregate, extend, project
+from tillcast.operators.sizes import fits_broadcast, fits_one_task, shuffle_partitions
 from tillcast.operators.sketches import heavy_hitters
 
 # A key is hot from this share of the facts on, so there are never more than a thousand hot keys.
 HOT_SHARE = 0.002
 
 
-def _optimized_plan(frame: DataFrame):
-    return frame._jdf.queryExecution().optimizedPlan()
-
-
-def _sql_settings(frame: DataFrame):
-    return frame.sparkSession._jsparkSession.sessionState().conf()
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    return _optimized_plan(frame).stats().sizeInBytes() <= _sql_settings(frame).autoBroadcastJoinThreshold()
-
-
-def _fits_one_task(frame: DataFrame) -> bool:
-    inputs = _optimized_plan(frame).collectLeaves()
-    scanned = sum(inputs.apply(position).stats().sizeInBytes() for position in range(inputs.size()))
-    return scanned <= _sql_settings(frame).filesMaxPartitionBytes()
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -50,9 +33,9 @@ def lookup(
     Finding the hot keys reads the key columns once. Where ``facts`` is costly to compute, pass the table that its
     keys come from as ``keys_from``.
     """
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    if facts.isStreaming or _fits_one_task(facts):
+    if facts.isStreaming or fits_one_task(facts):
         return facts.join(dimension, list(on), how)
     return _salted_join(facts, dimension, on, how, facts if keys_from is None else keys_from)
 
@@ -69,7 +52,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     if not hot:
         return facts.join(dimension, list(on), how)
 
-    salts = _sql_settings(facts).numShufflePartitions()
+    salts = shuffle_partitions(facts)
     is_hot = is_in(fingerprint, hot)
     spread = extend(facts, _salt=f"IF({is_hot}, spark_partition_id() % {salts}, 0)")
     copied = extend(dimension, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 
 from tillcast.functions.literals import literal, quoted
 from tillcast.operators.columns import Expressions, aggregate, extend, project, stack
+from tillcast.operators.sizes import input_bytes, shuffle_partitions
+
+# Stored sales of this size, some 20,000 rows, keep a core busy for a second or two with their history features.
+_SPREAD_BYTES = 160 * 1024
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,8 @@ class Series:
         """Partition by series for work that is heavy per input byte, which adaptive execution would pack too tightly."""
         if not self.keys:
             return frame
-        return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *self.keys)
+        partitions = min(1 + input_bytes(frame) // _SPREAD_BYTES, shuffle_partitions(frame))
+        return frame.repartition(partitions, *self.keys)
 
 
 PER_SHOP = Series(("shop_id",))

@@ -12,8 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Tree training shuffles dense split statistics, which Kryo writes much faster than Java serialization.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # The feature table alone generates more than the default 100 classes, and later jobs reuse many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams never drop a late row, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
