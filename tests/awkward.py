@@ -13,7 +13,10 @@ from datetime import date, datetime, time, timedelta
 REGIONS = ["Hanoi", "hanoi", "Hanoi ", "Hà Nội", unicodedata.normalize("NFD", "Hà Nội"), "HCM", "Unknown", "North", ""]
 
 # Deliberately troublesome text, made up for the tests.
-TEXTS = ["", " ", " padded ", 'say "hi", twice', "back\\slash\\", "one\ntwo", "one\r\ntwo\rthree", '"', "#1 😀", "null"]
+TEXTS = [
+    *("", " ", " padded ", "null", "#1 😀", "\ufeffmark", "nul\0byte"),
+    *('"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "\n", "one\ntwo", "one\r\ntwo", "bare\rreturn\r"),
+]
 SIGNUPS = ["2020-02-29", " 2021-03-04 ", "2021-02-29", "2021-3-4", "04/03/2021", "", "2021-03-04\n", "2021-03-04 10:00"]
 
 

@@ -16,8 +16,8 @@ from tillcast.operators.joins import lookup
 def uplift(promotions: DataFrame, sales: DataFrame) -> DataFrame:
     """Compare a shop's mean revenue during each promotion with that of the 28 days before it.
 
-    Each period is cut into months, and each piece looks up its shop's month of sales as one row. The work thus grows
-    with the months that promotions run, not with promotions times days.
+    Each period is cut into months, and each piece looks up its shop's month of sales as one row. A promotion thus
+    meets only the days that it covers, and what is shuffled is months, not days.
     """
     dated = project(promotions, ["promo_id", "shop_id", "start_date", "end_date"]).where("start_date <= end_date")
     periods = project(

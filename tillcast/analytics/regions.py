@@ -14,8 +14,8 @@ from tillcast.operators.columns import aggregate, extend, project
 from tillcast.operators.joins import lookup
 
 
-def _located(orders: DataFrame, zip_regions: DataFrame) -> DataFrame:
-    return add_zip_region(project(orders, ["order_id", "order_date", "zip"]), zip_regions).drop("zip")
+def _located(chosen: DataFrame, orders: DataFrame, zip_regions: DataFrame) -> DataFrame:
+    return add_zip_region(project(chosen, ["order_id", "order_date", "zip"]), zip_regions, keys_from=orders).drop("zip")
 
 
 def daily_category_sales(orders: DataFrame, lines: DataFrame, products: DataFrame, zip_regions: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def daily_category_sales(orders: DataFrame, lines: DataFrame, products: DataFram
         cogs=total("quantity * cogs"),
     )
     return aggregate(
-        baskets.join(_located(standing_orders(orders), zip_regions), "order_id"),
+        baskets.join(_located(standing_orders(orders), orders, zip_regions), "order_id"),
         ["region", "category", "order_date"],
         order_count="count(*)",
         revenue="sum(revenue)",
@@ -42,7 +42,7 @@ def daily_category_sales(orders: DataFrame, lines: DataFrame, products: DataFram
 def fulfilment_times(shipments: DataFrame, orders: DataFrame, zip_regions: DataFrame) -> DataFrame:
     """Mean handling and delivery days, and the exact median of their sum, per region and month of ordering."""
     delivered = shipments.where("ship_date IS NOT NULL AND delivery_date IS NOT NULL")
-    dated = _located(current_orders(orders).where("order_date IS NOT NULL"), zip_regions)
+    dated = _located(current_orders(orders).where("order_date IS NOT NULL"), orders, zip_regions)
     handling_days = days_elapsed("order_date", "ship_date")
     parcels = project(
         lookup(delivered, dated, ["order_id"], "inner"),

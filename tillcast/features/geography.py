@@ -37,10 +37,10 @@ def or_unknown(label: str) -> str:
     return f"coalesce({label}, {literal(UNKNOWN)})"
 
 
-def add_zip_region(rows: DataFrame, zip_regions: DataFrame) -> DataFrame:
+def add_zip_region(rows: DataFrame, zip_regions: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the ``region`` of each row's zip. Of several entries for a zip, the first in the list counts."""
     first_entries = aggregate(zip_regions, ["zip"], region="min_by(region, entry_no)")
-    return extend(lookup(rows, first_entries, ["zip"]), region=or_unknown("region"))
+    return extend(lookup(rows, first_entries, ["zip"], keys_from=keys_from), region=or_unknown("region"))
 
 
 def customer_regions(customers: DataFrame, zip_regions: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def customer_regions(customers: DataFrame, zip_regions: DataFrame) -> DataFrame:
     return add_zip_region(project(customers, ["customer_id", "zip"]), zip_regions).drop("zip")
 
 
-def add_customer_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
+def add_customer_region(rows: DataFrame, regions: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the ``region`` of each row's customer, from the result of ``customer_regions``."""
-    return extend(lookup(rows, regions, ["customer_id"]), region=or_unknown("region"))
+    return extend(lookup(rows, regions, ["customer_id"], keys_from=keys_from), region=or_unknown("region"))
 
 
 def reviews_by_region(reviews: DataFrame, regions: DataFrame, series: Series = PER_SHOP) -> DataFrame:

@@ -110,7 +110,9 @@ def describe_features(table: DataFrame, series: Series = PER_SHOP) -> DataFrame:
 def correlate_features(matrix: TrainingMatrix, label: str = "log_revenue") -> DataFrame:
     """Pearson's correlation of each feature with ``label``, per series and split; null if either is constant."""
     groups = [*matrix.series.keys, "split_name"]
-    cells = matrix.rows.selectExpr(*groups, f"{label} AS y", f"posexplode({array_of(matrix.features)}) AS (position, x)")
+    # Series are brought together first, so that the many cells are aggregated where they arise.
+    rows = matrix.series.spread(project(matrix.rows, groups, y=label, features=array_of(matrix.features)))
+    cells = rows.selectExpr(*groups, "y", "posexplode(features) AS (position, x)")
     varies = f"max(x) - min(x) >= {CONSTANT_RANGE} AND max(y) - min(y) >= {CONSTANT_RANGE}"
     pearson = "covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y))"
     scores = aggregate(

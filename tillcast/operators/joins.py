@@ -27,17 +27,17 @@ def lookup(
     """Join facts to a dimension that has one row per key; ``how`` is ``left`` or ``inner``.
 
     The dimension is broadcast if its size is under the session's broadcast threshold. Otherwise both sides are
-    shuffled, with the hot keys of the facts salted. Facts too small for skew to matter are joined as they are, and
-    so is a stream, whose trigger bounds each batch.
+    shuffled, with the hot keys of the facts salted. Facts too small for skew to matter are joined as they are.
 
     Finding the hot keys reads the key columns once. Where ``facts`` is costly to compute, pass the table that its
-    keys come from as ``keys_from``.
+    keys come from as ``keys_from``. A stream is salted only if it is given such a table.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    if facts.isStreaming or fits_one_task(facts):
+    keys = facts if keys_from is None else keys_from
+    if keys.isStreaming or fits_one_task(keys):
         return facts.join(dimension, list(on), how)
-    return _salted_join(facts, dimension, on, how, facts if keys_from is None else keys_from)
+    return _salted_join(facts, dimension, on, how, keys)
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, keys: DataFrame) -> DataFrame:

@@ -127,7 +127,8 @@ def attach_calendar_windows(days: DataFrame, event_days: DataFrame, series: Seri
 
 
 def attach_per_series(days: DataFrame, values: DataFrame, series: Series) -> DataFrame:
-    """Give every day the columns of its series' one row in ``values``."""
+    """Give every day the columns of its series' one row in ``values``, which is not broadcast either."""
     if series.keys:
-        return days.join(values, list(series.keys), "left")
-    return days.withColumns({name: values.select(name).scalar() for name in values.columns})
+        return days.join(values.hint("merge"), list(series.keys), "left")
+    only_row = values.selectExpr("struct(*)").scalar()
+    return days.withColumn("_values", only_row).selectExpr("* EXCEPT (_values)", "_values.*")

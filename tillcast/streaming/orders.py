@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.operators.columns import aggregate, extend, project
-from tillcast.streaming.live_table import LiveTable
+from tillcast.streaming.live_table import LiveTable, first_arrivals
 
 MAX_DAYS_TO_SHIP = 30
 
 
 def latest_orders(orders: DataFrame) -> LiveTable:
     """Each order as it was last loaded, with its number of versions. An older version never replaces a newer one."""
-    versions = orders.dropDuplicates(["order_id", "loaded_at"])
+    versions = first_arrivals(orders, ["order_id", "loaded_at"])
     newest = {name: f"max_by({name}, loaded_at)" for name in orders.columns if name != "order_id"}
     return LiveTable(aggregate(versions, ["order_id"], **newest, version_count="count(*)"), ("order_id",))
 
@@ -23,8 +23,8 @@ def shipped_orders(orders: DataFrame, shipments: DataFrame, max_days: int = MAX_
     Both sides are reduced to distinct days per order before they meet, so repeats neither grow the join's state nor
     multiply its matches.
     """
-    placed = project(orders, ["order_id", "order_date"]).dropna().dropDuplicates()
-    shipped = project(shipments, ["order_id", "ship_date"]).dropna().dropDuplicates()
+    placed = first_arrivals(project(orders, ["order_id", "order_date"]).dropna())
+    shipped = first_arrivals(project(shipments, ["order_id", "ship_date"]).dropna())
     waits = extend(placed.join(shipped, "order_id"), days_to_ship="datediff(ship_date, order_date)")
     return LiveTable(waits.where(f"days_to_ship BETWEEN 0 AND {max_days}"))
 
@@ -35,7 +35,7 @@ def reorder_gaps(orders: DataFrame) -> LiveTable:
     A customer's state is a count and the set of days with an order, so it is never larger than the calendar. Every
     order beyond a day's first is a gap of 0; these are counted, not listed, and come first among the sorted gaps.
     """
-    distinct = project(orders, ["customer_id", "order_id", "order_date"]).dropna().dropDuplicates()
+    distinct = first_arrivals(project(orders, ["customer_id", "order_id", "order_date"]).dropna())
     customers = aggregate(distinct, ["customer_id"], order_count="count(*)", days="sort_array(collect_set(order_date))")
     spaced = extend(
         customers,

@@ -10,7 +10,7 @@ from tillcast.features.traffic import TRAFFIC_TOTALS
 from tillcast.functions.dates import each_day
 from tillcast.functions.numbers import total
 from tillcast.operators.columns import aggregate, extend
-from tillcast.streaming.live_table import LiveTable
+from tillcast.streaming.live_table import LiveTable, first_arrivals
 
 RETURN_WINDOW_DAYS = 7
 
@@ -25,13 +25,16 @@ def traffic_totals(traffic: DataFrame) -> LiveTable:
 def return_windows(returns: DataFrame, days: int = RETURN_WINDOW_DAYS) -> LiveTable:
     """Returns and refunds per shop over the ``days`` days up to each ``window_end``. A re-sent return counts once."""
     key = ("shop_id", "window_end")
-    distinct = returns.where("return_date IS NOT NULL").drop("loaded_at").dropDuplicates()
+    distinct = first_arrivals(returns.where("return_date IS NOT NULL").drop("loaded_at"))
     windowed = extend(distinct, window_end=each_day("return_date", f"date_add(return_date, {days - 1})"))
     return LiveTable(aggregate(windowed, key, return_count="count(*)", refund_total=total("refund_amount")), key)
 
 
-def regional_ratings(reviews: DataFrame, regions: DataFrame) -> LiveTable:
-    """Review and rating figures per region and day, given the static result of ``customer_regions``."""
+def regional_ratings(reviews: DataFrame, regions: DataFrame, past_reviews: DataFrame | None = None) -> LiveTable:
+    """Review and rating figures per region and day, given the static result of ``customer_regions``.
+
+    If the customers are too many to broadcast, ``past_reviews`` shows which of them are hot and must be salted.
+    """
     key = ("region", "review_date")
-    located = add_customer_region(reviews.where("review_date IS NOT NULL"), regions)
+    located = add_customer_region(reviews.where("review_date IS NOT NULL"), regions, past_reviews)
     return LiveTable(aggregate(located, key, review_count="count(*)", **RATING_MEASURES), key)
