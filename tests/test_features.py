@@ -8,10 +8,10 @@ from tests.support import assert_same_rows, column, day, make
 from tillcast.features.geography import daily_concentration, reviews_by_region
 from tillcast.features.history import add_history_features
 from tillcast.features.holidays import Holidays, add_holiday_features
-from tillcast.features.inventory import add_inventory_features
-from tillcast.features.promotions import add_effective_rate, add_promotion_features
-from tillcast.features.reviews import add_review_features
-from tillcast.features.shipments import add_shipment_features
+from tillcast.features.inventory import inventory_signal
+from tillcast.features.promotions import add_effective_rate, promotion_signal
+from tillcast.features.reviews import review_signal
+from tillcast.features.shipments import shipment_signal
 from tillcast.features.table import (
     FEATURES,
     InvalidSales,
@@ -20,8 +20,10 @@ from tillcast.features.table import (
     store_features,
     with_forecast_days,
 )
-from tillcast.features.traffic import add_traffic_features, find_sources
+from tillcast.features.traffic import find_sources, traffic_signal
 from tillcast.operators.columns import extend
+from tillcast.operators.series import PER_SHOP
+from tillcast.operators.signals import attach_signals
 from tillcast.sources.stored import StoredTable
 from tillcast.sources.tables import Tables
 
@@ -66,14 +68,16 @@ def test_history_counts_rows_and_skips_a_missing_target(spark):
 
 
 def test_a_day_without_reviews_gets_the_usual_rating(spark, four_days):
-    featured = add_review_features(four_days, make(spark, "reviews", "shop_id review_date rating", (1, day(1), 5), (1, day(3), 1)))
+    reviews = make(spark, "reviews", "shop_id review_date rating", (1, day(1), 5), (1, day(3), 1))
+    featured = attach_signals(four_days, PER_SHOP, review_signal(reviews))
     assert column(featured, "rev_avg_rating_lag1") == [3, 3, 5, 3]
     assert column(featured, "rev_count_lag1") == [0, 0, 1, 0]
 
 
 def test_delivery_times_carry_forward_but_counts_do_not(spark, four_days):
     rows = (1, 1, day(1), day(5)), (2, 1, day(1), None), (3, 1, day(3), day(5))
-    featured = add_shipment_features(four_days, make(spark, "shipments", "order_id shop_id ship_date delivery_date", *rows))
+    shipments = make(spark, "shipments", "order_id shop_id ship_date delivery_date", *rows)
+    featured = attach_signals(four_days, PER_SHOP, shipment_signal(shipments))
     assert column(featured, "ship_avg_delivery_days_lag1") == [3, 3, 4, 4]
     assert column(featured, "ship_count_lag1") == [0, 0, 2, 0]
 
@@ -92,7 +96,7 @@ def test_effective_rates(spark):
 
 def test_promotions_include_both_ends_and_keep_an_unknown_rate_null(spark, four_days):
     promotions = make(spark, "promotions", "shop_id start_date end_date", (1, day(2), day(3)), (1, day(3), day(4)))
-    featured = add_promotion_features(four_days, promotions)
+    featured = attach_signals(four_days, PER_SHOP, promotion_signal(promotions, four_days))
     assert column(featured, "promo_n_active") == [0, 1, 2, 1]
     assert column(featured, "promo_max_eff_rate") == [0, None, None, None]
 
@@ -100,14 +104,15 @@ def test_promotions_include_both_ends_and_keep_an_unknown_rate_null(spark, four_
 def test_stock_comes_only_from_the_last_count_of_the_previous_month(spark):
     counts = (1, date(2022, 1, 15), 9), (1, date(2022, 1, 31), 4)
     days = sales_on(spark, date(2022, 1, 31), date(2022, 2, 1), date(2022, 2, 28), date(2022, 3, 1))
-    featured = add_inventory_features(days, make(spark, "inventory", "shop_id snapshot_date stock_on_hand", *counts))
+    inventory = make(spark, "inventory", "shop_id snapshot_date stock_on_hand", *counts)
+    featured = attach_signals(days, PER_SHOP, inventory_signal(inventory))
     assert column(featured, "inv_stock_on_hand") == [None, 4, 4, None]
 
 
 def test_traffic_sources_can_be_taken_from_the_data(spark, four_days):
     rows = (1, day(1), "shop's app.v2", 7), (1, day(3), "mail", 1), (1, day(3), None, 1)
     traffic = make(spark, "web_traffic", "shop_id traffic_date traffic_source sessions", *rows)
-    featured = add_traffic_features(four_days, traffic, sources=find_sources(traffic))
+    featured = attach_signals(four_days, PER_SHOP, traffic_signal(traffic, sources=find_sources(traffic)))
     assert column(featured, "wt_src_shop's_app.v2") == [None, None, 7, None]
 
 

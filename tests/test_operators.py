@@ -15,6 +15,7 @@ from tillcast.operators.recursion import daily_numbers, plan_days, roll_forward
 from tillcast.operators.series import Series
 from tillcast.operators.sketches import heavy_hitters
 from tillcast.operators.smoothing import Smoothing, add_previous_means
+from tillcast.operators.trailing import Trailing, add_trailing
 
 
 def test_literals_and_names_survive_sql(spark):
@@ -46,6 +47,17 @@ def test_the_mean_of_a_constant_series_is_exactly_that_constant(spark):
     assert set(column(result, "mean", "id")) == {None, 123456.78}
 
 
+def test_trailing_statistics_equal_plain_windows_and_forget_an_outlier(spark):
+    series = Series((), "id")
+    rows = project(spark.range(300), ["id"], x="CASE WHEN id = 20 THEN 1e18 WHEN id % 60 < 45 THEN 1e6 + sin(id) END")
+    wanted, plain = {}, {}
+    for size in (1, 7, 10, 91):
+        wanted |= {f"mean{size}": Trailing("x", size), f"std{size}": Trailing("x", size, deviation=True)}
+        frame = series.previous_rows(size)
+        plain |= {f"mean{size}": f"avg(x) {frame}", f"std{size}": f"coalesce(stddev_samp(x) {frame}, 0)"}
+    assert_same_rows(add_trailing(rows, series, wanted), project(rows, rows.columns, **plain))
+
+
 @pytest.fixture
 def skewed_facts(spark):
     """A third of the rows are copies with key 1, and another third have no key."""

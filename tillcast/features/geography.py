@@ -10,7 +10,8 @@ from tillcast.functions.literals import is_in, literal
 from tillcast.functions.numbers import flag
 from tillcast.operators.columns import aggregate, extend, project
 from tillcast.operators.joins import lookup
-from tillcast.operators.series import PER_SHOP, Series, attach_event_days, reduce_to_days
+from tillcast.operators.series import PER_SHOP, Series, reduce_to_days
+from tillcast.operators.signals import Signal, defaults, windows
 
 UNKNOWN = "Unknown"
 
@@ -80,15 +81,11 @@ def daily_concentration(counts: DataFrame, series: Series = PER_SHOP, top_cities
     )
 
 
-def add_geography_features(
-    days: DataFrame,
-    reviews: DataFrame,
-    regions: DataFrame,
-    series: Series = PER_SHOP,
-    top_cities: Sequence[str] = TOP_CITIES,
-) -> DataFrame:
-    """Add the regional concentration of the previous review day, and the mean ``geo_hhi`` of the previous seven."""
+def geography_signal(
+    reviews: DataFrame, regions: DataFrame, series: Series = PER_SHOP, top_cities: Sequence[str] = TOP_CITIES
+) -> Signal:
+    """The regional concentration of the previous review day, and the mean ``geo_hhi`` of the previous seven."""
     review_days = daily_concentration(reviews_by_region(reviews, regions, series), series, top_cities)
     features = {f"{name}_lag1": series.lag(name) for name in review_days.columns if name not in series.grain}
     features["geo_hhi_7d"] = f"avg(geo_hhi) {series.previous_rows(7)}"
-    return attach_event_days(days, review_days, series, features, _DEFAULTS)
+    return Signal(review_days, windows(series, features), defaults(_DEFAULTS))

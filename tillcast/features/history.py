@@ -14,6 +14,7 @@ from tillcast.functions.literals import literal
 from tillcast.operators.columns import extend, project
 from tillcast.operators.series import PER_SHOP, Series
 from tillcast.operators.smoothing import Smoothing, add_previous_means
+from tillcast.operators.trailing import Trailing, add_trailing
 from tillcast.settings import TARGETS
 
 YEAR_ROWS = 365
@@ -44,7 +45,7 @@ class History:
 
     @property
     def names(self) -> list[str]:
-        return [*self.lag_columns(), *self.yoy_columns(), *self.rolling_columns(), *self.means()]
+        return [*self.lag_columns(), *self.yoy_columns(), *self.trailing(), *self.means()]
 
     def lag_columns(self, series: Series = PER_SHOP) -> dict[str, str]:
         columns = {}
@@ -64,15 +65,14 @@ class History:
             columns["margin_ratio_lag1"] = _ratio(series.lag("cogs"), series.lag("revenue"))
         return columns
 
-    def rolling_columns(self, series: Series = PER_SHOP) -> dict[str, str]:
-        columns = {}
+    def trailing(self) -> dict[str, Trailing]:
+        statistics = {}
         for target in self.targets:
             for rows in self.windows:
-                frame = series.previous_rows(rows)
-                columns[f"{target}_roll_mean_{rows}"] = f"avg({target}) {frame}"
-                columns[f"{target}_roll_std_{rows}"] = f"coalesce(stddev_samp({target}) {frame}, 0)"
-                columns[f"log_{target}_roll_mean_{rows}"] = f"avg(log1p({target})) {frame}"
-        return columns
+                statistics[f"{target}_roll_mean_{rows}"] = Trailing(target, rows)
+                statistics[f"{target}_roll_std_{rows}"] = Trailing(target, rows, deviation=True)
+                statistics[f"log_{target}_roll_mean_{rows}"] = Trailing(f"log1p({target})", rows)
+        return statistics
 
     def means(self) -> dict[str, Smoothing]:
         means = {}
@@ -101,7 +101,7 @@ def add_yoy_features(sales: DataFrame, series: Series = PER_SHOP, history: Histo
 
 def add_rolling_features(sales: DataFrame, series: Series = PER_SHOP, history: History = HISTORY) -> DataFrame:
     """Add trailing means and sample standard deviations; the deviation of fewer than two rows is 0."""
-    return extend(series.spread(sales), **history.rolling_columns(series))
+    return add_trailing(series.spread(sales), series, history.trailing())
 
 
 def add_ewm_features(sales: DataFrame, series: Series = PER_SHOP, history: History = HISTORY) -> DataFrame:
@@ -110,9 +110,9 @@ def add_ewm_features(sales: DataFrame, series: Series = PER_SHOP, history: Histo
 
 
 def add_windowed_features(sales: DataFrame, series: Series = PER_SHOP, history: History = HISTORY) -> DataFrame:
-    """Add, in one pass, all features that reach back no more than ``history.depth`` rows."""
-    columns = history.lag_columns(series) | history.yoy_columns(series) | history.rolling_columns(series)
-    return extend(sales, **columns)
+    """Add all features that reach back no more than ``history.depth`` rows."""
+    trailing = add_trailing(sales, series, history.trailing())
+    return extend(trailing, **history.lag_columns(series), **history.yoy_columns(series))
 
 
 def add_history_features(sales: DataFrame, series: Series = PER_SHOP, history: History = HISTORY) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillcast.functions.dates import each_day
 from tillcast.functions.numbers import total
 from tillcast.operators.columns import aggregate, extend
 from tillcast.operators.ranking import latest_per_key
-from tillcast.operators.series import PER_SHOP, Series, join_by_day
+from tillcast.operators.series import PER_SHOP, Series
+from tillcast.operators.signals import Signal
 
 _SNAPSHOT_MEASURES = {
     "inv_stock_on_hand": total("stock_on_hand"),
@@ -31,10 +33,12 @@ def snapshot_totals(inventory: DataFrame, series: Series = PER_SHOP) -> DataFram
     return aggregate(dated, [*series.keys, "snapshot_date"], **_SNAPSHOT_MEASURES)
 
 
-def add_inventory_features(days: DataFrame, inventory: DataFrame, series: Series = PER_SHOP) -> DataFrame:
-    """Give each day the last snapshot of the previous calendar month, or nulls if that month has none."""
-    serving = extend(snapshot_totals(inventory, series), _month="add_months(trunc(snapshot_date, 'MONTH'), 1)")
-    monthly = latest_per_key(serving, [*series.keys, "_month"], "snapshot_date")
-    # Spread over days, the months join on the same keys as every other source and share that one shuffle of the days.
-    daily = extend(monthly, **{series.date: "explode(sequence(_month, last_day(_month)))"}).drop("_month")
-    return join_by_day(days, daily, series)
+def inventory_signal(inventory: DataFrame, series: Series = PER_SHOP) -> Signal:
+    """Gives each day the last snapshot of the previous calendar month, or nulls if that month has none."""
+
+    def over_next_month(snapshots: DataFrame) -> DataFrame:
+        serving = extend(snapshots, month="add_months(trunc(snapshot_date, 'MONTH'), 1)")
+        monthly = latest_per_key(serving, [*series.keys, "month"], "snapshot_date")
+        return extend(monthly, **{series.date: each_day("month", "last_day(month)")}).drop("month")
+
+    return Signal(snapshot_totals(inventory, series), over_next_month)

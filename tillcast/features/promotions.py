@@ -8,7 +8,8 @@ from tillcast.functions.dates import each_day
 from tillcast.functions.numbers import at_least, flag, total
 from tillcast.operators.columns import aggregate, extend, project
 from tillcast.operators.intervals import monthly_pieces
-from tillcast.operators.series import PER_SHOP, Series, join_by_day
+from tillcast.operators.series import PER_SHOP, Series
+from tillcast.operators.signals import Signal
 
 # A fixed discount is measured against the smallest order that earns it. The rate is not capped.
 EFFECTIVE_RATE = f"discount_value / IF(promo_type = 'percentage', 100, {at_least('min_order_value', 1)})"
@@ -61,10 +62,10 @@ def active_promotions(promotions: DataFrame, days: DataFrame, series: Series = P
     return aggregate(by_channel, series.grain, **{name: totals[name] for name in PROMOTION_FEATURES})
 
 
-def add_promotion_features(days: DataFrame, promotions: DataFrame, series: Series = PER_SHOP) -> DataFrame:
-    """Describe each day's active promotions; all features are 0 without any.
+def promotion_signal(promotions: DataFrame, days: DataFrame, series: Series = PER_SHOP) -> Signal:
+    """Describes the active promotions of each of ``days``; all features are 0 without any.
 
     The largest rate and the smallest minimum order stay null if promotions are active but none states one.
     """
-    joined = join_by_day(days, active_promotions(promotions, days, series), series)
-    return extend(joined, **{name: f"IF(promo_n_active IS NULL, 0, {name})" for name in PROMOTION_FEATURES})
+    fills = {name: f"IF(promo_n_active IS NULL, 0, {name})" for name in PROMOTION_FEATURES}
+    return Signal(active_promotions(promotions, days, series), fills=fills)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.functions.numbers import total
-from tillcast.operators.series import PER_SHOP, Series, attach_event_days, reduce_to_days
+from tillcast.operators.series import PER_SHOP, Series, reduce_to_days
+from tillcast.operators.signals import Signal, defaults, windows
 
 # The longest window, in return days.
 RETURN_REACH = 30
@@ -31,7 +32,6 @@ def daily_returns(returns: DataFrame, series: Series = PER_SHOP) -> DataFrame:
     return reduce_to_days(returns, series, "return_date", return_count="count(return_id)", refund=total("refund_amount"))
 
 
-def add_return_features(days: DataFrame, returns: DataFrame, series: Series = PER_SHOP) -> DataFrame:
-    """Add the figures of the previous return day and sums over the previous 7 and 30; all 0 on a day without returns."""
-    defaults = dict.fromkeys(RETURN_FEATURES, 0)
-    return attach_event_days(days, daily_returns(returns, series), series, return_columns(series), defaults)
+def return_signal(return_days: DataFrame, series: Series = PER_SHOP) -> Signal:
+    """From ``daily_returns``: the previous return day and sums over the previous 7 and 30; 0 on a day without any."""
+    return Signal(return_days, windows(series, return_columns(series)), defaults(dict.fromkeys(RETURN_FEATURES, 0)))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillcast.operators.columns import aggregate, extend
-from tillcast.operators.series import PER_SHOP, Series, attach_event_days, attach_per_series, reduce_to_days
+from tillcast.operators.columns import aggregate
+from tillcast.operators.series import PER_SHOP, Series, reduce_to_days
+from tillcast.operators.signals import Signal, defaults, windows
 
 HIGHEST_LOW_RATING = 2
 
@@ -30,15 +31,16 @@ def _features(series: Series) -> dict[str, str]:
 REVIEW_FEATURES = tuple(_features(PER_SHOP))
 
 
-def add_review_features(days: DataFrame, reviews: DataFrame, series: Series = PER_SHOP) -> DataFrame:
-    """Add the ratings and volumes of the previous review day and of the previous seven.
+def review_signal(reviews: DataFrame, series: Series = PER_SHOP) -> Signal:
+    """The ratings and volumes of the previous review day and of the previous seven.
 
     A missing average becomes the mean of all the series' ratings, later ones included, and other missing values
     become 0. ``add_point_in_time_features`` offers an average that never looks ahead.
     """
-    with_usual = attach_per_series(days, aggregate(reviews, series.keys, _usual_rating="avg(rating)"), series)
-    review_days = reduce_to_days(reviews, series, "review_date", **RATING_MEASURES)
-    defaults = {"rev_count_lag1": 0, "rev_count_roll7": 0, "rev_low_rating_rate7d": 0.0}
-    featured = attach_event_days(with_usual, review_days, series, _features(series), defaults)
-    fills = {name: f"coalesce({name}, _usual_rating)" for name in ("rev_avg_rating_lag1", "rev_avg_rating_7d")}
-    return extend(featured, **fills).drop("_usual_rating")
+    usual = {name: f"coalesce({name}, usual_rating)" for name in ("rev_avg_rating_lag1", "rev_avg_rating_7d")}
+    return Signal(
+        reduce_to_days(reviews, series, "review_date", **RATING_MEASURES),
+        windows(series, _features(series)),
+        fills={**defaults(dict.fromkeys(REVIEW_FEATURES, 0)), **usual},
+        per_series=aggregate(reviews, series.keys, usual_rating="avg(rating)"),
+    )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.functions.dates import days_elapsed
-from tillcast.operators.columns import extend
-from tillcast.operators.series import PER_SHOP, Series, attach_event_days, reduce_to_days
+from tillcast.operators.series import PER_SHOP, Series, reduce_to_days
+from tillcast.operators.signals import Signal, defaults, windows
 
 DELIVERY_DAYS = days_elapsed("ship_date", "delivery_date")
 
@@ -30,8 +30,8 @@ def _features(series: Series) -> dict[str, str]:
 SHIPMENT_FEATURES = tuple(_features(PER_SHOP))
 
 
-def add_shipment_features(days: DataFrame, shipments: DataFrame, series: Series = PER_SHOP) -> DataFrame:
-    """Add the figures of the previous shipping day and of the previous seven.
+def shipment_signal(shipments: DataFrame, series: Series = PER_SHOP) -> Signal:
+    """The figures of the previous shipping day and of the previous seven.
 
     Delivery times change slowly, so a day without them keeps the last known ones; a missing fee or count becomes 0.
     """
@@ -44,9 +44,8 @@ def add_shipment_features(days: DataFrame, shipments: DataFrame, series: Series
         mean_fee="avg(shipping_fee)",
         parcels="count(order_id)",
     )
-    defaults = {"ship_avg_fee_lag1": 0.0, "ship_count_lag1": 0}
-    featured = attach_event_days(days, shipping_days, series, _features(series), defaults)
     carried = {
         name: f"coalesce(last({name}, true) {series.so_far}, {USUAL_DELIVERY_DAYS})" for name in _DELIVERY_FEATURES
     }
-    return extend(featured, **carried)
+    fills = {**defaults(dict.fromkeys(SHIPMENT_FEATURES, 0)), **carried}
+    return Signal(shipping_days, windows(series, _features(series)), fills)

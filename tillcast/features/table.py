@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from tillcast.features.calendar import CALENDAR_FEATURES, calendar_columns
-from tillcast.features.geography import GEOGRAPHY_FEATURES, TOP_CITIES, add_geography_features, customer_regions
+from tillcast.features.calendar import CALENDAR_FEATURES, add_calendar_features
+from tillcast.features.geography import GEOGRAPHY_FEATURES, TOP_CITIES, customer_regions, geography_signal
 from tillcast.features.history import HISTORY, History, add_history_features
 from tillcast.features.holidays import HOLIDAY_FEATURES, HOLIDAYS, Holidays, add_holiday_features
-from tillcast.features.inventory import INVENTORY_FEATURES, add_inventory_features
-from tillcast.features.promotions import PROMOTION_FEATURES, add_promotion_features
-from tillcast.features.returns import RETURN_FEATURES, add_return_features
-from tillcast.features.reviews import REVIEW_FEATURES, add_review_features
-from tillcast.features.shipments import SHIPMENT_FEATURES, add_shipment_features
-from tillcast.features.traffic import TRAFFIC_FEATURES, TRAFFIC_SOURCES, add_traffic_features
+from tillcast.features.inventory import INVENTORY_FEATURES, inventory_signal
+from tillcast.features.promotions import PROMOTION_FEATURES, promotion_signal
+from tillcast.features.returns import RETURN_FEATURES, daily_returns, return_signal
+from tillcast.features.reviews import REVIEW_FEATURES, review_signal
+from tillcast.features.shipments import SHIPMENT_FEATURES, shipment_signal
+from tillcast.features.traffic import TRAFFIC_FEATURES, TRAFFIC_SOURCES, traffic_signal
 from tillcast.functions.dates import each_day
-from tillcast.functions.literals import array_of, literal, quoted, struct_of
+from tillcast.functions.literals import array_of, literal
 from tillcast.operators.columns import aggregate, extend, project, stack
-from tillcast.operators.concurrency import together
-from tillcast.operators.series import PER_SHOP, WHOLE_GROUP, Series, join_by_day
+from tillcast.operators.series import PER_SHOP, WHOLE_GROUP, Series
+from tillcast.operators.signals import Signal, attach_signals
 from tillcast.settings import TARGETS
 from tillcast.sources.stored import StoredTable
 from tillcast.sources.tables import Tables
@@ -43,7 +43,7 @@ FEATURE_INPUTS = (
 HISTORY_BLOCKS = {
     "target_lag_features": tuple(HISTORY.lag_columns()),
     "target_yoy_features": tuple(HISTORY.yoy_columns()),
-    "target_rolling_features": tuple(HISTORY.rolling_columns()),
+    "target_rolling_features": tuple(HISTORY.trailing()),
     "target_ewm_features": tuple(HISTORY.means()),
 }
 
@@ -123,38 +123,36 @@ def with_forecast_days(sales: DataFrame, future: DataFrame) -> DataFrame:
 def build_features(
     sales: DataFrame, tables: Tables, options: FeatureOptions = SHOP_FEATURES, wanted: Collection[str] = FEATURES
 ) -> DataFrame:
-    """Add the calendar, the holidays and every other block that has a ``wanted`` feature, keeping the rows as they are.
+    """Add the calendar and every block that has a ``wanted`` feature. No block adds or removes a row.
 
-    Every block is built on the bare days, so the blocks run side by side on narrow rows. Each then enters the final
-    join as one struct, which is copied at once instead of column by column.
+    Each side table is first reduced to days, which spreads even one dominant shop over all tasks.
     """
     series = options.series
-    days = project(sales, series.grain)
     booked = BOOKED if BOOKED in sales.columns else "true"
 
-    def geography() -> DataFrame:
+    def of_sales(add_features: Callable[[DataFrame], DataFrame]) -> Signal:
+        given = [name for name in sales.columns if name not in series.grain]
+        return Signal(sales, lambda rows: add_features(rows).drop(*given))
+
+    def geography() -> Signal:
         regions = customer_regions(tables["customers"], tables["zip_regions"])
-        return add_geography_features(days, tables["reviews"], regions, series, options.top_cities)
+        return geography_signal(tables["reviews"], regions, series, options.top_cities)
 
+    # The two blocks whose fills take a pass of their own come first, while the others are still packed.
     blocks = [
-        (HISTORY.names, lambda: add_history_features(series.spread(sales), series, options.history)),
-        (TRAFFIC_FEATURES, lambda: add_traffic_features(days, tables["web_traffic"], series, options.sources)),
-        (PROMOTION_FEATURES, lambda: add_promotion_features(days, tables["promotions"], series)),
-        (INVENTORY_FEATURES, lambda: add_inventory_features(days, tables["inventory"], series)),
-        (REVIEW_FEATURES, lambda: add_review_features(days, tables["reviews"], series)),
-        (SHIPMENT_FEATURES, lambda: add_shipment_features(days, tables["shipments"], series)),
-        (RETURN_FEATURES, lambda: add_return_features(days, tables["product_returns"], series)),
+        (REVIEW_FEATURES, lambda: review_signal(tables["reviews"], series)),
+        (SHIPMENT_FEATURES, lambda: shipment_signal(tables["shipments"], series)),
         (GEOGRAPHY_FEATURES, geography),
+        (RETURN_FEATURES, lambda: return_signal(daily_returns(tables["product_returns"], series), series)),
+        (PROMOTION_FEATURES, lambda: promotion_signal(tables["promotions"], sales, series)),
+        (INVENTORY_FEATURES, lambda: inventory_signal(tables["inventory"], series)),
+        (TRAFFIC_FEATURES, lambda: traffic_signal(tables["web_traffic"], series, options.sources)),
+        (HOLIDAY_FEATURES, lambda: of_sales(lambda rows: add_holiday_features(rows, series, options.holidays, booked=booked))),
+        (HISTORY.names, lambda: of_sales(lambda rows: add_history_features(rows, series, options.history))),
     ]
-    needed = [build for names, build in blocks if any(name in wanted for name in names)]
-    joined = add_holiday_features(sales, series, options.holidays, booked=booked)
-    columns = calendar_columns(series.date) | {name: name for name in HOLIDAY_FEATURES}
-    # The widest blocks are joined last, so that they are copied least often.
-    for number, block in enumerate(together(sales.sparkSession, *reversed(needed))):
-        added = [name for name in block.columns if name not in sales.columns]
-        columns |= {name: f"_block{number}.{quoted(name)}" for name in added}
-        joined = join_by_day(joined, project(block, series.grain, **{f"_block{number}": struct_of(added)}), series)
-    return project(joined, sales.columns, **{name: columns[name] for name in in_fixed_order(set(columns))})
+    signals = [build() for names, build in blocks if any(name in wanted for name in names)]
+    featured = add_calendar_features(attach_signals(sales, series, *signals), series)
+    return project(featured, [*sales.columns, *in_fixed_order(set(featured.columns) - set(sales.columns))])
 
 
 def in_fixed_order(names: set[str]) -> list[str]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from tillcast.functions.literals import literal, quoted
 from tillcast.functions.numbers import total
-from tillcast.operators.series import PER_SHOP, Series, attach_event_days, reduce_to_days
+from tillcast.operators.series import PER_SHOP, Series, reduce_to_days
+from tillcast.operators.signals import Signal, windows
 
 # The sources that get a column of their own. Other and missing sources count only in the totals.
 TRAFFIC_SOURCES = ("direct", "email", "organic search", "paid search", "referral", "social")
@@ -56,11 +57,9 @@ def daily_traffic(traffic: DataFrame, series: Series = PER_SHOP, sources: Sequen
     return reduce_to_days(traffic, series, "traffic_date", **_measures(sources))
 
 
-def add_traffic_features(
-    days: DataFrame, traffic: DataFrame, series: Series = PER_SHOP, sources: Sequence[str] = TRAFFIC_SOURCES
-) -> DataFrame:
-    """Add each daily measure's value on the previous traffic day, under its own name, and its mean over seven of them.
+def traffic_signal(traffic: DataFrame, series: Series = PER_SHOP, sources: Sequence[str] = TRAFFIC_SOURCES) -> Signal:
+    """Each daily measure's value on the previous traffic day, under its own name, and its mean over seven such days.
 
     All are null on a day without traffic.
     """
-    return attach_event_days(days, daily_traffic(traffic, series, sources), series, _features(series, sources))
+    return Signal(daily_traffic(traffic, series, sources), windows(series, _features(series, sources)))

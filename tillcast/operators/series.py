@@ -7,12 +7,11 @@ any of these windows is applied.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillcast.functions.literals import literal, quoted
+from tillcast.functions.literals import quoted
 from tillcast.operators.columns import Expressions, aggregate, extend, project, stack
 from tillcast.operators.sizes import input_bytes, shuffle_partitions
 
@@ -71,15 +70,17 @@ class Series:
         """The window of the ``days`` calendar days before this one."""
         return self._over(f"RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING")
 
-    def lag(self, value: str, rows: int = 1) -> str:
-        return f"lag({value}, {rows}) {self._over()}"
+    def lag(self, value: str, rows: int = 1, default: str = "NULL") -> str:
+        return f"lag({value}, {rows}, {default}) {self._over()}"
 
-    def spread(self, frame: DataFrame) -> DataFrame:
-        """Partition by series for work that is heavy per input byte, which adaptive execution would pack too tightly."""
-        if not self.keys:
-            return frame
-        partitions = min(1 + input_bytes(frame) // _SPREAD_BYTES, shuffle_partitions(frame))
-        return frame.repartition(partitions, *self.keys)
+    @staticmethod
+    def partitions_for(days: DataFrame) -> int:
+        """How many tasks should share feature work, which is far heavier per input byte than adaptive execution assumes."""
+        return min(1 + input_bytes(days) // _SPREAD_BYTES, shuffle_partitions(days))
+
+    def spread(self, days: DataFrame, partitions: int | None = None) -> DataFrame:
+        """Partition by series."""
+        return days.repartition(partitions or self.partitions_for(days), *self.keys) if self.keys else days
 
 
 PER_SHOP = Series(("shop_id",))
@@ -92,31 +93,6 @@ def reduce_to_days(events: DataFrame, series: Series, event_date: str, /, **meas
     return aggregate(dated, series.grain, **measures)
 
 
-def join_by_day(days: DataFrame, other: DataFrame, series: Series) -> DataFrame:
-    """Give ``days`` the columns of the same series and day in ``other``, or nulls.
-
-    Both sides grow with the number of series, and features are far larger than the files that Spark estimates them
-    from, so neither is ever broadcast.
-    """
-    return days.join(other.hint("merge"), series.grain, "left")
-
-
-def attach_event_days(
-    days: DataFrame,
-    event_days: DataFrame,
-    series: Series,
-    features: Expressions,
-    defaults: Mapping[str, int | float] | None = None,
-) -> DataFrame:
-    """Compute window features over the days that have events, then give them to the matching ``days``.
-
-    The order matters: a lag reaches the previous day *with events*, and a day without events gets only defaults.
-    """
-    joined = join_by_day(days, project(event_days, series.grain, **features), series)
-    fills = {name: f"coalesce({name}, {literal(value)})" for name, value in (defaults or {}).items()}
-    return extend(joined, **fills)
-
-
 def attach_calendar_windows(days: DataFrame, event_days: DataFrame, series: Series, features: Expressions) -> DataFrame:
     """Give ``days`` features over calendar windows (``previous_days``, ``to_date``) of another series.
 
@@ -127,7 +103,10 @@ def attach_calendar_windows(days: DataFrame, event_days: DataFrame, series: Seri
 
 
 def attach_per_series(days: DataFrame, values: DataFrame, series: Series) -> DataFrame:
-    """Give every day the columns of its series' one row in ``values``, which is not broadcast either."""
+    """Give every day the columns of its series' one row in ``values``.
+
+    That table grows with the number of series and may be far larger than Spark estimates, so it is never broadcast.
+    """
     if series.keys:
         return days.join(values.hint("merge"), list(series.keys), "left")
     only_row = values.selectExpr("struct(*)").scalar()

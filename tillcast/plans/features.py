@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.features import as_of, calendar, geography, history, holidays, inventory, promotions, traffic
-from tillcast.features.returns import add_return_features
-from tillcast.features.reviews import add_review_features
-from tillcast.features.shipments import add_shipment_features
+from tillcast.features.returns import daily_returns, return_signal
+from tillcast.features.reviews import review_signal
+from tillcast.features.shipments import shipment_signal
 from tillcast.features.table import forecast_days, sales_before
 from tillcast.functions.literals import literal
 from tillcast.operators.columns import extend, project
 from tillcast.operators.series import PER_SHOP, Series
+from tillcast.operators.signals import Signal, attach_signals
 from tillcast.settings import PERIODS, TARGETS, Periods
 from tillcast.sources.tables import Tables
 
@@ -23,6 +24,10 @@ def _sales_days(tables: Tables) -> DataFrame:
     return project(tables["daily_sales"], PER_SHOP.grain)
 
 
+def _on_sales_days(tables: Tables, signal: Signal) -> DataFrame:
+    return attach_signals(_sales_days(tables), PER_SHOP, signal)
+
+
 def _regions(tables: Tables) -> DataFrame:
     return geography.customer_regions(tables["customers"], tables["zip_regions"])
 
@@ -66,7 +71,8 @@ def horizon_known_features(spark: SparkSession, data_dir: str, periods: Periods
     """Each shop's forecast days with the holidays and promotions that are known in advance."""
     tables = Tables(spark, data_dir)
     days = forecast_days(sales_before(tables["daily_sales"], periods.cutoff), periods.cutoff, periods.forecast_end)
-    planned = holidays.add_holiday_features(promotions.add_promotion_features(days, tables["promotions"]), booked="false")
+    promoted = attach_signals(days, PER_SHOP, promotions.promotion_signal(tables["promotions"], days))
+    planned = holidays.add_holiday_features(promoted, booked="false")
     numbered = extend(planned, horizon_step=f"datediff(sales_date, {literal(periods.cutoff)}) + 1")
     inputs = ["is_holiday", "is_pre_holiday", "is_post_holiday", "days_to_tet", "promo_n_active"]
     return project(numbered, [*PER_SHOP.grain, "horizon_step", *inputs])
@@ -80,7 +86,7 @@ def traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged and trailing web traffic, in total and per source."""
     tables = Tables(spark, data_dir)
-    return traffic.add_traffic_features(_sales_days(tables), tables["web_traffic"])
+    return _on_sales_days(tables, traffic.traffic_signal(tables["web_traffic"]))
 
 
 def promo_effective_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +98,7 @@ def promo_effective_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotions that are active on each day."""
     tables = Tables(spark, data_dir)
-    return promotions.add_promotion_features(_sales_days(tables), tables["promotions"])
+    return _on_sales_days(tables, promotions.promotion_signal(tables["promotions"], _sales_days(tables)))
 
 
 def inventory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,25 +109,25 @@ def inventory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock position of the previous calendar month."""
     tables = Tables(spark, data_dir)
-    return inventory.add_inventory_features(_sales_days(tables), tables["inventory"])
+    return _on_sales_days(tables, inventory.inventory_signal(tables["inventory"]))
 
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged and trailing review ratings and volumes."""
     tables = Tables(spark, data_dir)
-    return add_review_features(_sales_days(tables), tables["reviews"])
+    return _on_sales_days(tables, review_signal(tables["reviews"]))
 
 
 def shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged and trailing delivery times, fees and parcel counts."""
     tables = Tables(spark, data_dir)
-    return add_shipment_features(_sales_days(tables), tables["shipments"])
+    return _on_sales_days(tables, shipment_signal(tables["shipments"]))
 
 
 def return_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged and trailing return counts and refunds."""
     tables = Tables(spark, data_dir)
-    return add_return_features(_sales_days(tables), tables["product_returns"])
+    return _on_sales_days(tables, return_signal(daily_returns(tables["product_returns"])))
 
 
 def region_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +147,7 @@ def region_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def geography_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lagged regional concentration of reviews."""
     tables = Tables(spark, data_dir)
-    return geography.add_geography_features(_sales_days(tables), tables["reviews"], _regions(tables))
+    return _on_sales_days(tables, geography.geography_signal(tables["reviews"], _regions(tables)))
 
 
 def calendar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
