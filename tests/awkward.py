@@ -28,8 +28,8 @@ def _sales(draw: random.Random) -> list[dict]:
     def trading(shop_id: int, days: list[date], level: float) -> list[dict]:
         amounts = [level * (1 + 0.4 * (d.weekday() >= 5)) * math.exp(draw.gauss(0, 0.1)) for d in days]
         return [
-            {"shop_id": shop_id, "sales_date": d, "revenue": round(amount, 2), "cogs": round(amount * draw.uniform(0.6, 1.1), 2)}
-            for d, amount in zip(days, amounts)
+            {"shop_id": shop_id, "sales_date": d, "revenue": round(x, 2), "cogs": round(x * draw.uniform(0.6, 1.1), 2)}
+            for d, x in zip(days, amounts)
         ]
 
     long_running = trading(1, [d for d in _days(date(2019, 6, 1), 1325) if draw.random() > 0.04], 1000)
@@ -56,14 +56,15 @@ def awkward_tables() -> dict[str, list[dict]]:
         return first + timedelta(draw.randrange(spread))
 
     def load_time(event: date) -> datetime:
-        return datetime.combine(event + timedelta(draw.choice([-2, 0, 1, 1, 1, 2, 29, 400])), time(2, 0, 0, draw.randrange(3)))
+        delay = timedelta(draw.choice([-2, 0, 1, 1, 1, 2, 29, 400]))
+        return datetime.combine(event + delay, time(2, 0, 0, draw.randrange(3)))
 
     def money() -> float:
         return round(draw.uniform(-5, 200), 2)
 
     def rows(count: int, make_row, required: str, copies: bool = True) -> list[dict]:
         made = [
-            {name: value if name in required.split() or draw.random() > 0.12 else None for name, value in make_row(n).items()}
+            {name: x if name in required.split() or draw.random() > 0.12 else None for name, x in make_row(n).items()}
             for n in range(1, count + 1)
         ]
         if copies:
@@ -156,7 +157,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             "promo_id": f"P{n}",
             "shop_id": key(7),
             "start_date": draw.choice([start] * 19 + [date(1970, 1, 1)]),
-            "end_date": draw.choice([start + timedelta(days) for days in (-3, 0, 5, 20, 70)] * 3 + [date(9999, 12, 31)]),
+            "end_date": draw.choice([start + timedelta(days) for days in (-3, 0, 5, 20, 70)] * 3 + [date.max]),
             "promo_type": draw.choice(["percentage", "fixed", "Percentage", "bundle"]),
             "discount_value": float(draw.randint(0, 40)),
             "min_order_value": draw.choice([0.0, 0.5, 100.0, 250.0]),

@@ -34,7 +34,8 @@ def test_delivery_quantiles(spark, data_dir):
     assert {(row.shop_id, row.ship_year): row.parcel_count for row in result} == groups.size().to_dict()
     for row in result:
         for pct in (50, 90, 99):
-            assert_near_rank(row[f"p{pct}_days"], groups.get_group((row.shop_id, row.ship_year)), pct / 100, slack=0.001)
+            days = groups.get_group((row.shop_id, row.ship_year))
+            assert_near_rank(row[f"p{pct}_days"], days, pct / 100, slack=0.001)
 
 
 def test_age_group_orders(spark, data_dir):

@@ -38,7 +38,8 @@ def four_days(spark):
 
 
 def test_the_countdown_to_tet(spark):
-    days = add_holiday_features(sales_on(spark, date(2022, 1, 31), date(2022, 2, 1), date(2022, 2, 2), date(2024, 2, 11)))
+    sales = sales_on(spark, date(2022, 1, 31), date(2022, 2, 1), date(2022, 2, 2), date(2024, 2, 11))
+    days = add_holiday_features(sales)
     assert column(days, "days_to_tet") == [1, 0, 354, 365]
     assert column(days, "is_tet_holiday") == [0, 1, 0, 0]
 
@@ -85,7 +86,8 @@ def test_delivery_times_carry_forward_but_counts_do_not(spark, four_days):
 def test_an_unknown_customer_is_a_region_of_its_own(spark):
     reviews = make(spark, "reviews", "shop_id review_date customer_id", *[(1, day(1), 1)] * 3, (1, day(1), 2))
     regions = spark.createDataFrame([(1, "Hanoi")], "customer_id bigint, region string")
-    assert tuple(daily_concentration(reviews_by_region(reviews, regions)).first()) == (1, day(1), 0.625, 0.75, 2, 0.75, 1)
+    concentration = daily_concentration(reviews_by_region(reviews, regions))
+    assert tuple(concentration.first()) == (1, day(1), 0.625, 0.75, 2, 0.75, 1)
 
 
 def test_effective_rates(spark):
@@ -116,7 +118,7 @@ def test_traffic_sources_can_be_taken_from_the_data(spark, four_days):
     assert column(featured, "wt_src_shop's_app.v2") == [None, None, 7, None]
 
 
-@pytest.mark.parametrize(("second", "message"), [((1, day(1), 2, 2), "is repeated"), ((1, day(2), 2, None), "has a null")])
+@pytest.mark.parametrize(("second", "message"), [((1, day(1), 2, 2), "repeated"), ((1, day(2), 2, None), "has a null")])
 def test_sales_that_are_no_daily_series_are_refused(spark, second, message):
     with pytest.raises(InvalidSales, match=message):
         check_sales(make(spark, "daily_sales", "shop_id sales_date revenue cogs", (1, day(1), 1, 1), second))

@@ -126,6 +126,6 @@ def test_weights_follow_inverse_errors_and_perfect_models_share_all(spark):
 
 def test_error_metrics(spark):
     rows = [(1, 1.0, 1.0), (1, 2.0, 2.0), (1, 3.0, 5.0), (2, 0.1, 0.1), (2, 0.1, 0.1)]
-    scores = score(spark.createDataFrame(rows, "id int, actual double, predicted double"), ["id"]).orderBy("id").collect()
+    scores = sorted(score(spark.createDataFrame(rows, "id int, actual double, predicted double"), ["id"]).collect())
     assert tuple(scores[0]) == pytest.approx((1, 3, 2 / 3, (4 / 3) ** 0.5, -1))
     assert tuple(scores[1]) == (2, 2, 0, 0, None)

@@ -90,13 +90,14 @@ def test_heavy_hitters_keep_their_bounds_when_the_sketch_overflows(spark):
 
 
 def test_ties_go_to_the_smallest_label_even_if_sums_differ_in_the_last_digit(spark):
-    groups = spark.createDataFrame([(None, 0.3), ("b", 0.1 + 0.2), ("B", 0.3), ("a", None)], "label string, value double")
+    rows = [(None, 0.3), ("b", 0.1 + 0.2), ("B", 0.3), ("a", None)]
+    groups = spark.createDataFrame(rows, "label string, value double")
     assert best(groups, "value", ["label"]).first().label == "B"
     assert column(ranked(groups, "value", ["label"]), "label", "rank_no") == ["B", "b", None, "a"]
 
 
 def test_the_latest_version_keeps_its_nulls(spark):
-    versions = spark.createDataFrame([(1, 1, "old"), (1, 2, None), (2, 1, "only")], "key int, version int, value string")
+    versions = spark.createDataFrame([(1, 1, "old"), (1, 2, None), (2, 1, "only")], ["key", "version", "value"])
     assert column(latest_per_key(versions, ["key"], "version"), "value", "key") == [None, "only"]
 
 
@@ -109,7 +110,7 @@ def test_exactly_one_earliest_copy_is_not_a_repeat(spark):
 
 def test_intervals_are_cut_at_month_ends_and_clamped(spark):
     intervals = spark.createDataFrame(
-        [(date(1970, 1, 1), date(9999, 12, 31)), (day(9), day(8)), (None, day(8)), (day(100), day(110))], "a date, b date"
+        [(date(1970, 1, 1), date.max), (day(9), day(8)), (None, day(8)), (day(100), day(110))], "a date, b date"
     )
     pieces = monthly_pieces(intervals, "a", "b", within=spark.createDataFrame([(day(5),), (day(40),)], "d date"))
     assert sorted(map(tuple, pieces.collect())) == [(day(5), day(31)), (day(32), day(40))]
@@ -117,7 +118,7 @@ def test_intervals_are_cut_at_month_ends_and_clamped(spark):
 
 def test_series_of_different_lengths_and_horizons_roll_forward_together(spark):
     series = Series(("key",), "day")
-    past = spark.createDataFrame([("a", day(1), 1.0), ("a", day(2), 2.0), ("b", day(2), 10.0)], "key string, day date, x double")
+    past = spark.createDataFrame([("a", day(1), 1.0), ("a", day(2), 2.0), ("b", day(2), 10.0)], ["key", "day", "x"])
     future = spark.createDataFrame([("a", day(4)), ("a", day(3)), ("b", day(3)), ("c", day(3))], "key string, day date")
     states = aggregate(past, ["key"], recent="sort_array(collect_list(struct(day, x)))")
 

@@ -33,7 +33,8 @@ def test_a_folder_of_exports_becomes_typed_views(spark, tmp_path):
 
     report = loading.csv_folder_load(spark, str(tmp_path)).collect()
 
-    assert {(row.table_name, row.row_count, row.column_count) for row in report} == {("customers", 7, 4), ("gift cards", 2, 2)}
+    shapes = {(row.table_name, row.row_count, row.column_count) for row in report}
+    assert shapes == {("customers", 7, 4), ("gift cards", 2, 2)}
     assert {row.column_name: row.null_count for row in report if row.null_count} == {"age_group": 7, "signup_date": 5}
     assert column(spark.table("customers"), "signup_date", "customer_id")[:2] == [date(2020, 2, 29), date(2021, 3, 4)]
     assert spark.table("customers").first().zip == "00501"
@@ -58,7 +59,8 @@ def test_types_are_inferred_from_every_field(spark, tmp_path):
 
 
 def test_a_forecast_export_has_iso_dates_and_two_decimals(spark, tmp_path):
-    forecast = make(spark, "daily_sales", "shop_id sales_date revenue cogs", (1, day(2), 123456789.5, 0.125), (1, day(1), 0, 7))
+    rows = (1, day(2), 123456789.5, 0.125), (1, day(1), 0, 7)
+    forecast = make(spark, "daily_sales", "shop_id sales_date revenue cogs", *rows)
     export_forecast(forecast, str(tmp_path))
     assert read_export(tmp_path).to_csv(index=False).splitlines() == [
         "shop_id,sales_date,revenue,cogs",

@@ -27,7 +27,8 @@ SETTINGS = TreeSettings(tree_count=3, learning_rate=0.5, max_depth=5)
 
 @pytest.fixture(scope="module")
 def examples() -> pd.DataFrame:
-    rows = pd.DataFrame(np.random.default_rng(1).normal(size=(600, 5)), columns=INPUTS).assign(unused=1.0, id=range(600))
+    noise = np.random.default_rng(1).normal(size=(600, 5))
+    rows = pd.DataFrame(noise, columns=INPUTS).assign(unused=1.0, id=range(600))
     return rows.assign(y=rows.a * rows.b + np.sin(3 * rows.c) + (rows.d > 0))
 
 
@@ -82,7 +83,8 @@ def test_contributions_are_shapley_values(examples, fitted, batch_rows):
     forest, outputs = fitted
     inputs, explainer = coarsen(examples[INPUTS].to_numpy())[:batch_rows], Explainer(forest)
     contributions = explainer.contributions(inputs)
-    np.testing.assert_allclose(contributions[:4], [shapley_by_enumeration(forest, row) for row in inputs[:4]], atol=1e-12)
+    enumerated = [shapley_by_enumeration(forest, row) for row in inputs[:4]]
+    np.testing.assert_allclose(contributions[:4], enumerated, atol=1e-12)
     np.testing.assert_allclose(explainer.expected + contributions.sum(axis=1), outputs[:batch_rows], atol=1e-12)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillcast.analytics.orders import gap_histogram
 from tillcast.analytics.questions import add_age_group
-from tillcast.features.shipments import DELIVERY_DAYS
+from tillcast.features.shipments import DELIVERY_DAYS, IS_DELIVERED
 from tillcast.functions.literals import literal_array
 from tillcast.operators.columns import aggregate, extend, project
 from tillcast.operators.series import PER_SHOP, Series, attach_calendar_windows, reduce_to_days
@@ -67,7 +67,7 @@ def add_rolling_buyers(days: DataFrame, orders: DataFrame, series: Series = PER_
 
 def delivery_quantiles(shipments: DataFrame, percentiles: Sequence[int] = DELIVERY_PERCENTILES) -> DataFrame:
     """Estimate the median and tail delivery times per shop and year of shipping."""
-    delivered = extend(shipments.where("ship_date IS NOT NULL AND delivery_date IS NOT NULL"), ship_year="year(ship_date)")
+    delivered = extend(shipments.where(IS_DELIVERED), ship_year="year(ship_date)")
     fractions = ", ".join(f"{pct} / 100" for pct in percentiles)
     years = aggregate(
         delivered,

@@ -64,7 +64,8 @@ def top_age_group(orders: DataFrame, customers: DataFrame) -> DataFrame:
         order_count="count(DISTINCT order_id)",
         customer_count="count(DISTINCT customer_id)",
     )
-    return best(extend(groups, orders_per_customer="order_count / customer_count"), "orders_per_customer", ["age_group"])
+    rates = extend(groups, orders_per_customer="order_count / customer_count")
+    return best(rates, "orders_per_customer", ["age_group"])
 
 
 def region_revenue(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillcast.analytics.orders import current_orders, standing_orders
 from tillcast.analytics.questions import CHARGED_AMOUNT
 from tillcast.features.geography import add_zip_region, or_unknown
-from tillcast.features.shipments import DELIVERY_DAYS
+from tillcast.features.shipments import DELIVERY_DAYS, IS_DELIVERED
 from tillcast.functions.dates import days_elapsed
 from tillcast.functions.numbers import total
 from tillcast.operators.columns import aggregate, extend, project
@@ -41,7 +41,7 @@ def daily_category_sales(orders: DataFrame, lines: DataFrame, products: DataFram
 
 def fulfilment_times(shipments: DataFrame, orders: DataFrame, zip_regions: DataFrame) -> DataFrame:
     """Mean handling and delivery days, and the exact median of their sum, per region and month of ordering."""
-    delivered = shipments.where("ship_date IS NOT NULL AND delivery_date IS NOT NULL")
+    delivered = shipments.where(IS_DELIVERED)
     dated = _located(current_orders(orders).where("order_date IS NOT NULL"), orders, zip_regions)
     handling_days = days_elapsed("order_date", "ship_date")
     parcels = project(

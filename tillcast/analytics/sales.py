@@ -46,7 +46,8 @@ def tet_profile(sales: DataFrame, holidays: Holidays = HOLIDAYS) -> DataFrame:
     ``revenue_index`` is the mean over the years; a year whose base is missing or not positive is left out.
     """
     anchored = extend(sales, tet=next_on_or_after(f"date_sub(sales_date, {TET_DAYS_AFTER})", holidays.tet_dates))
-    season = extend(anchored, day_offset="datediff(sales_date, tet)").where(f"day_offset >= -{TET_RUSH_DAYS + BASE_DAYS}")
+    placed = extend(anchored, day_offset="datediff(sales_date, tet)")
+    season = placed.where(f"day_offset >= -{TET_RUSH_DAYS + BASE_DAYS}")
     in_base = f"day_offset < -{TET_RUSH_DAYS}"
     based = extend(season, base=f"avg(IF({in_base}, revenue, NULL)) OVER (PARTITION BY shop_id, tet)")
     return aggregate(

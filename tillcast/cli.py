@@ -28,7 +28,19 @@ from tillcast.session import build_session
 from tillcast.settings import PERIODS, Periods
 from tillcast.sources.exports import export_csv
 
-_TOPICS = (loading, questions, reports, estimates, features, feature_tables, baselines, trend, training, forecasting, streams)
+_TOPICS = (
+    loading,
+    questions,
+    reports,
+    estimates,
+    features,
+    feature_tables,
+    baselines,
+    trend,
+    training,
+    forecasting,
+    streams,
+)
 _EFFORTS = {"quick": QUICK, "thorough": THOROUGH}
 
 # The job parameters that can be given as options: how each is read, and what it means.
@@ -39,6 +51,7 @@ _OPTIONS = {
     "cutoff": (date.fromisoformat, "first day that is not history"),
     "validation_start": (date.fromisoformat, "first day of the validation set"),
     "until": (date.fromisoformat, "last day to forecast in this run"),
+    "sample_size": (int, "explain only this many holdout days per shop"),
     "line_measure": (str, "SQL expression for what an order line is worth"),
 }
 
@@ -70,14 +83,16 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter, (read, meaning) in _OPTIONS.items():
             if parameter in parameters:
                 is_required = parameter == "output_dir" or parameters[parameter].default is inspect.Parameter.empty
-                command.add_argument(_flag(parameter), type=read, required=is_required, default=argparse.SUPPRESS, help=meaning)
+                command.add_argument(
+                    _flag(parameter), type=read, required=is_required, default=argparse.SUPPRESS, help=meaning
+                )
         if "effort" in parameters:
             command.add_argument("--effort", choices=_EFFORTS, default="thorough", help="default: %(default)s")
         if "periods" in parameters:
             for field, default in asdict(PERIODS).items():
-                command.add_argument(_flag(field), type=date.fromisoformat, default=default, help="default: %(default)s")
+                command.add_argument(_flag(field), type=date.fromisoformat, default=default, help=f"default: {default}")
         command.add_argument("--master", help="Spark master; by default the one given to spark-submit")
-        command.add_argument("--export", metavar="FOLDER", help="export the whole result as CSV instead of showing its top")
+        command.add_argument("--export", metavar="FOLDER", help="export the result as CSV instead of showing its top")
     return parser
 
 

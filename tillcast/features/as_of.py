@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillcast.features.shipments import DELIVERY_DAYS
+from tillcast.features.shipments import DELIVERY_DAYS, IS_DELIVERED
 from tillcast.functions.numbers import flag
 from tillcast.operators.columns import extend, project, stack
 from tillcast.operators.series import PER_SHOP, Series, attach_calendar_windows, reduce_to_days
@@ -63,7 +63,7 @@ def add_point_in_time_features(
         _ratings="1",
     )
     counted = extend(
-        shipments.where("ship_date IS NOT NULL AND delivery_date IS NOT NULL"),
+        shipments.where(IS_DELIVERED),
         enters=f"greatest({loaded}, date_add(delivery_date, 1))",
         leaves=f"date_add(delivery_date, {DELIVERY_WINDOW_DAYS + 1})",
     ).where("enters < leaves")

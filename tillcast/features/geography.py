@@ -66,7 +66,9 @@ def add_region_share(counts: DataFrame, series: Series = PER_SHOP) -> DataFrame:
     return extend(counts, share=f"review_count / sum(review_count) OVER (PARTITION BY {', '.join(series.grain)})")
 
 
-def daily_concentration(counts: DataFrame, series: Series = PER_SHOP, top_cities: Sequence[str] = TOP_CITIES) -> DataFrame:
+def daily_concentration(
+    counts: DataFrame, series: Series = PER_SHOP, top_cities: Sequence[str] = TOP_CITIES
+) -> DataFrame:
     """Reduce the result of ``reviews_by_region`` to days. ``geo_hhi`` is the sum of the regions' squared shares."""
     reviews = "sum(review_count)"
     city_share = f"sum(IF({is_in('region', top_cities)}, review_count, 0)) / {reviews}"

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from tillcast.features.calendar import weekly_waves, yearly_waves
 from tillcast.features.table import feature_names
-from tillcast.functions.literals import array_of, is_in, literal_array, quoted
+from tillcast.functions.literals import array_of, choose, is_in, literal, literal_array, quoted
 from tillcast.functions.numbers import to_log
 from tillcast.models.splits import add_holdout_split, drop_warmup
-from tillcast.operators.columns import aggregate, project
+from tillcast.operators.columns import aggregate, extend, project
 from tillcast.operators.series import PER_SHOP, Series
 from tillcast.settings import PERIODS, TARGETS, WARMUP_ROWS, Periods
 from tillcast.sources.stored import StoredTable
@@ -84,7 +84,8 @@ def to_matrix(table: DataFrame, series: Series = PER_SHOP, periods: Periods = PE
 def store_matrix(matrix: TrainingMatrix, path: str) -> TrainingMatrix:
     """Store the training and validation sets, one folder each, with the one feature list that they share."""
     table = StoredTable(matrix.rows.sparkSession, path)
-    return matrix.with_rows(table.replace(matrix.rows, partition_by=["split_name"], notes={"features": matrix.features}))
+    stored = table.replace(matrix.rows, partition_by=["split_name"], notes={"features": matrix.features})
+    return matrix.with_rows(stored)
 
 
 def describe_features(table: DataFrame, series: Series = PER_SHOP) -> DataFrame:
@@ -95,12 +96,12 @@ def describe_features(table: DataFrame, series: Series = PER_SHOP) -> DataFrame:
     cells = _past_warmup(table, series).selectExpr(f"posexplode(array({missing})) AS (position, is_missing)")
     counts = aggregate(cells, ["position"], rows="count(*)", nulls="count_if(is_missing)")
     listed = table.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS position")
-    named = project(listed, ["position"], feature_name=f"{literal_array(features)}[position]").join(counts, "position", "left")
-    groups = " ".join(f"WHEN startswith(feature_name, '{prefix}') THEN '{group}'" for prefix, group in FEATURE_GROUPS.items())
+    named = extend(listed.join(counts, "position", "left"), feature_name=f"{literal_array(features)}[position]")
+    group = choose("regexp_extract(feature_name, '^[^_]*_', 0)", {p: literal(g) for p, g in FEATURE_GROUPS.items()})
     return project(
         named,
         ["feature_name"],
-        feature_group=f"CASE {groups} ELSE 'other' END",
+        feature_group=f"coalesce({group}, 'other')",
         is_trend_input=is_in("feature_name", TREND_INPUTS),
         row_count="coalesce(rows, 0)",
         null_count="coalesce(nulls, 0)",

@@ -29,7 +29,8 @@ RETURN_FEATURES = tuple(return_columns(PER_SHOP))
 
 def daily_returns(returns: DataFrame, series: Series = PER_SHOP) -> DataFrame:
     """One row per series and return day. A row without a ``return_id`` adds its refund but is not counted."""
-    return reduce_to_days(returns, series, "return_date", return_count="count(return_id)", refund=total("refund_amount"))
+    measures = {"return_count": "count(return_id)", "refund": total("refund_amount")}
+    return reduce_to_days(returns, series, "return_date", **measures)
 
 
 def return_signal(return_days: DataFrame, series: Series = PER_SHOP) -> Signal:

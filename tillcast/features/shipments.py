@@ -8,6 +8,7 @@ from tillcast.functions.dates import days_elapsed
 from tillcast.operators.series import PER_SHOP, Series, reduce_to_days
 from tillcast.operators.signals import Signal, defaults, windows
 
+IS_DELIVERED = "ship_date IS NOT NULL AND delivery_date IS NOT NULL"
 DELIVERY_DAYS = days_elapsed("ship_date", "delivery_date")
 
 # Stands in for all delivery features until a series has a first value.

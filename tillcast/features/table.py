@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -130,9 +130,9 @@ def build_features(
     series = options.series
     booked = BOOKED if BOOKED in sales.columns else "true"
 
-    def of_sales(add_features: Callable[[DataFrame], DataFrame]) -> Signal:
+    def of_sales(add_features: Callable[..., DataFrame], **settings: object) -> Signal:
         given = [name for name in sales.columns if name not in series.grain]
-        return Signal(sales, lambda rows: add_features(rows).drop(*given))
+        return Signal(sales, lambda rows: add_features(rows, series, **settings).drop(*given))
 
     def geography() -> Signal:
         regions = customer_regions(tables["customers"], tables["zip_regions"])
@@ -147,8 +147,8 @@ def build_features(
         (PROMOTION_FEATURES, lambda: promotion_signal(tables["promotions"], sales, series)),
         (INVENTORY_FEATURES, lambda: inventory_signal(tables["inventory"], series)),
         (TRAFFIC_FEATURES, lambda: traffic_signal(tables["web_traffic"], series, options.sources)),
-        (HOLIDAY_FEATURES, lambda: of_sales(lambda rows: add_holiday_features(rows, series, options.holidays, booked=booked))),
-        (HISTORY.names, lambda: of_sales(lambda rows: add_history_features(rows, series, options.history))),
+        (HOLIDAY_FEATURES, lambda: of_sales(add_holiday_features, holidays=options.holidays, booked=booked)),
+        (HISTORY.names, lambda: of_sales(add_history_features, history=options.history)),
     ]
     signals = [build() for names, build in blocks if any(name in wanted for name in names)]
     featured = add_calendar_features(attach_signals(sales, series, *signals), series)
@@ -171,6 +171,8 @@ def store_features(table: DataFrame, path: str, series: Series = PER_SHOP) -> Da
     return StoredTable(table.sparkSession, path).replace(table, notes={"features": feature_names(table, series)})
 
 
-def pack_blocks(table: DataFrame, keep: Iterable[str], blocks: dict[str, tuple[str, ...]] = FEATURE_BLOCKS) -> DataFrame:
+def pack_blocks(
+    table: DataFrame, keep: Iterable[str], blocks: Mapping[str, Sequence[str]] = FEATURE_BLOCKS
+) -> DataFrame:
     """A compact view of a wide table: the ``keep`` columns, then one array of doubles per feature block."""
     return project(table, keep, **{block: array_of(names) for block, names in blocks.items()})

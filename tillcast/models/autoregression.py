@@ -36,7 +36,7 @@ def fit_autoregression(sales: DataFrame, series: Series = PER_SHOP) -> DataFrame
 def _start(batch: pa.RecordBatch) -> Step:
     models = batch["models"].flatten()
     shape = (len(batch), len(TARGETS), -1)
-    intercepts, means, slopes = (numbers(models.field(part), -1).reshape(shape) for part in ("intercept", "means", "slopes"))
+    intercepts, means, slopes = (numbers(part, -1).reshape(shape) for part in models.flatten())
     waves = daily_numbers(batch["waves"])
     positions = -np.array(LAGS)
 

@@ -6,11 +6,13 @@ closed form by the task that holds its series, which has at most one row per day
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillcast.features.matrix import CONSTANT_RANGE, LOG_TARGETS
 from tillcast.functions.literals import array_of, literal_array, quoted
@@ -23,40 +25,49 @@ PENALTY = 500
 # The part of a model that predictions need.
 LINE = "struct(intercept, means, slopes)"
 
-_MODEL_SCHEMA = """
-    target string, penalty double, intercept double,
-    means array<double>, deviations array<double>, coefficients array<double>, slopes array<double>
-"""
-
-
-def fit_ridge(rows: DataFrame, series: Series, inputs: Sequence[str], penalties: Sequence[float] = (PENALTY,)) -> DataFrame:
+_MODEL = pa.schema(
+    {
+        "target": pa.string(),
+        "penalty": pa.float64(),
+        "intercept": pa.float64(),
+        **dict.fromkeys(("means", "deviations", "coefficients", "slopes"), pa.list_(pa.float64())),
+    }
+)
+
+
+def _solve(x: np.ndarray, y: np.ndarray, penalties: Sequence[float]) -> Iterator[dict]:
+    """One model per penalty and column of ``y``, all from the same Gram matrix."""
+    means, deviations, intercepts = x.mean(axis=0), x.std(axis=0), y.mean(axis=0)
+    scales = 1 / np.where(np.ptp(x, axis=0) < CONSTANT_RANGE, np.inf, deviations)
+    standardised = (x - means) * scales
+    gram, moments = standardised.T @ standardised, standardised.T @ (y - intercepts)
+    for penalty in penalties:
+        solutions = np.linalg.solve(gram + penalty * np.eye(len(gram)), moments).T
+        for target, intercept, coefficients in zip(LOG_TARGETS, intercepts, solutions):
+            model = (target, penalty, intercept, means, deviations, coefficients, coefficients * scales)
+            yield dict(zip(_MODEL.names, model))
+
+
+def fit_ridge(
+    rows: DataFrame, series: Series, inputs: Sequence[str], penalties: Sequence[float] = (PENALTY,)
+) -> DataFrame:
     """Regress each log target on the standardised inputs, for every series and penalty.
 
     A fit minimises the summed squared errors plus the penalty times the summed squared ``coefficients``; the
     ``intercept`` is free. An input that is constant in a series gets the coefficient 0. ``slopes`` are the coefficients
     per unit of the raw input.
     """
-    keys, targets, width = list(series.keys), list(LOG_TARGETS), len(inputs)
-
-    def fit_series(table: pa.Table) -> pa.Table:
-        table = table.sort_by("day")
-        x, y = numbers(table["x"], width), numbers(table["y"], len(targets))
-        means, deviations, intercepts = x.mean(axis=0), x.std(axis=0), y.mean(axis=0)
-        scales = np.divide(1, deviations, out=np.zeros(width), where=np.ptp(x, axis=0) >= CONSTANT_RANGE)
-        standardised = (x - means) * scales
-        gram, moments = standardised.T @ standardised, standardised.T @ (y - intercepts)
-        shared = {key: table[key][0].as_py() for key in keys} | {"means": means, "deviations": deviations}
-        models = [
-            shared | {"target": target, "penalty": float(penalty), "intercept": intercept, "coefficients": fit, "slopes": fit * scales}
-            for penalty in penalties
-            for target, intercept, fit in zip(targets, intercepts, np.linalg.solve(gram + penalty * np.eye(width), moments).T)
-        ]
-        fitted = pa.Table.from_pylist(models)
-        return fitted.cast(pa.schema([table.field(field.name) if field.name in keys else field for field in fitted.schema]))
+    keys = list(series.keys)
+
+    def fit_series(days: pa.Table) -> pa.Table:
+        days = days.sort_by("day")
+        (owner,) = days.select([*keys, "day"]).slice(0, 1).to_pylist()
+        models = [owner | model for model in _solve(numbers(days["x"], -1), numbers(days["y"], -1), penalties)]
+        return pa.Table.from_pylist(models, pa.schema([*map(days.field, keys), *_MODEL]))
 
     packed = project(rows, keys, day=series.date, x=array_of(inputs), y=array_of(LOG_TARGETS.values()))
-    key_schema = "".join(f"{key} {rows.schema[key].dataType.simpleString()}, " for key in keys)
-    return packed.groupBy(*keys).applyInArrow(fit_series, key_schema + _MODEL_SCHEMA)
+    schema = StructType([*(packed.schema[key] for key in keys), *from_arrow_schema(_MODEL)])
+    return packed.groupBy(*keys).applyInArrow(fit_series, schema)
 
 
 def per_target(value: str) -> str:
@@ -67,7 +78,7 @@ def per_target(value: str) -> str:
 def ridge_prediction(inputs: Sequence[str], model: str | None = None) -> str:
     """The prediction for a row that is joined to its model, whose columns may sit in the struct ``model``."""
     at = f"{model}." if model else ""
-    terms = (f"{at}slopes[{position}] * ({quoted(name)} - {at}means[{position}])" for position, name in enumerate(inputs))
+    terms = (f"{at}slopes[{place}] * ({quoted(name)} - {at}means[{place}])" for place, name in enumerate(inputs))
     return "(" + " + ".join([f"{at}intercept", *terms]) + ")"
 
 

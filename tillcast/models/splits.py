@@ -64,7 +64,7 @@ def add_holdout_split(days: DataFrame, series: Series = PER_SHOP, periods: Perio
 
 
 def add_positions(rows: DataFrame, series: Series = PER_SHOP) -> DataFrame:
-    """Number the rows of a holdout split from 1 as ``row_no``, and add the series' ``usable_rows`` and ``train_rows``."""
+    """Add ``row_no``, counted from 1, and the series' ``usable_rows`` and ``train_rows`` to a holdout split."""
     return extend(
         rows,
         row_no=f"CAST({series.row_number} AS BIGINT)",
@@ -149,7 +149,9 @@ def describe_folds(usable: DataFrame, series: Series = PER_SHOP, folds: Folds =
     )
 
 
-def sample_days(days: DataFrame, series: Series = PER_SHOP, size: int = EXPLAIN_SAMPLE_ROWS, seed: int = SEED) -> DataFrame:
+def sample_days(
+    days: DataFrame, series: Series = PER_SHOP, size: int = EXPLAIN_SAMPLE_ROWS, seed: int = SEED
+) -> DataFrame:
     """Draw up to ``size`` rows of each series without replacement, numbered in date order as ``sample_no``.
 
     The lots are hashes of the seed and the row's key, so the draw does not depend on how the input is laid out.

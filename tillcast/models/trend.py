@@ -49,7 +49,9 @@ def search_penalty(matrix: TrainingMatrix, penalties: Sequence[float] = PENALTIE
     rows = add_positions(matrix.rows, matrix.series)
     models = fit_ridge(folds.each(rows).where("NOT is_test"), per_fold, matrix.trend_inputs, penalties)
     tested = extend(rows, fold_no=folds.tested_in).join(models, list(per_fold.keys))
-    predictions = extend(tested, trend_log=ridge_prediction(matrix.trend_inputs), actual_log=choose("target", LOG_TARGETS))
+    predictions = extend(
+        tested, trend_log=ridge_prediction(matrix.trend_inputs), actual_log=choose("target", LOG_TARGETS)
+    )
     fold_errors = aggregate(predictions, [*by, "penalty", "fold_no"], log_rmse=floored_rmse("trend_log", "actual_log"))
     group = f"OVER (PARTITION BY {', '.join(by)})"
     errors = mean_fold_error(fold_errors, [*by, "penalty"])

@@ -45,6 +45,6 @@ def fan_out(frame: DataFrame, keep: Iterable[str], variants: Iterable[Expression
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name. A column that a frame lacks is null on its rows."""
     frames = list(frames)
-    names = dict.fromkeys(name for frame in frames for name in frame.columns)
-    aligned = (project(frame, **dict.fromkeys(names, "NULL") | {name: quoted(name) for name in frame.columns}) for frame in frames)
+    blank = {name: "NULL" for frame in frames for name in frame.columns}
+    aligned = (project(frame, **blank | {name: quoted(name) for name in frame.columns}) for frame in frames)
     return reduce(lambda top, bottom: top.union(bottom), aligned)

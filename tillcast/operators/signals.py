@@ -47,7 +47,8 @@ def attach_signals(days: DataFrame, series: Series, *signals: Signal) -> DataFra
     partitions = series.partitions_for(days)
 
     def packed(rows: DataFrame, slot: str) -> DataFrame:
-        return project(rows, series.grain, **{slot: struct_of(name for name in rows.columns if name not in series.grain)})
+        values = [name for name in rows.columns if name not in series.grain]
+        return project(rows, series.grain, **{slot: struct_of(values)})
 
     slots = {f"_signal{number}": signal for number, signal in enumerate(signals)}
     parts = [packed(signal.derive(series.spread(signal.daily, partitions)), slot) for slot, signal in slots.items()]

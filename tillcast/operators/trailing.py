@@ -7,7 +7,7 @@ of running totals, this loses no precision to values outside the window.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,40 +35,41 @@ class Trailing:
         return [(min(PIECE_ROWS, self.rows - back), back) for back in range(0, self.rows, PIECE_ROWS)]
 
 
+def _moments(values: Sequence[str], deviating: Collection[str], over: str) -> dict[str, str]:
+    """What a piece holds for each value: its count, its mean and, if needed, its sum of squared deviations."""
+    moments = {}
+    for number, value in enumerate(values):
+        moments |= {f"n{number}": f"count({value}) {over}", f"mean{number}": f"avg({value}) {over}"}
+        if value in deviating:
+            moments[f"squares{number}"] = f"count({value}) {over} * var_pop({value}) {over}"
+    return moments
+
+
+def _piece(moments: Mapping[str, str]) -> str:
+    return "struct(" + ", ".join(f"coalesce({sql}, 0D) AS {name}" for name, sql in moments.items()) + ")"
+
+
 def add_trailing(frame: DataFrame, series: Series, wanted: Mapping[str, Trailing]) -> DataFrame:
     """Add the named trailing statistics."""
     values = list(dict.fromkeys(window.value for window in wanted.values()))
     deviating = {window.value for window in wanted.values() if window.deviation}
-    pieces = sorted({piece for window in wanted.values() for piece in window.pieces})
-
-    def moments(over: str | None) -> str:
-        """Per value: its count, its mean and its sum of squared deviations. Without a frame, all are 0."""
-        fields = {}
-        for number, value in enumerate(values):
-            fields |= {f"n{number}": f"count({value}) {over}", f"mean{number}": f"avg({value}) {over}"}
-            if value in deviating:
-                fields[f"squares{number}"] = f"count({value}) {over} * var_pop({value}) {over}"
-        return "struct(" + ", ".join(f"coalesce({sql if over else 0}, 0D) AS {name}" for name, sql in fields.items()) + ")"
-
-    def over_pieces(window: Trailing, term: str) -> str:
-        number = values.index(window.value)
-        terms = (
-            term.format(**{field: f"_piece{size}_{back}.{field}{number}" for field in ("n", "mean", "squares")})
-            for size, back in window.pieces
-        )
-        return "(" + " + ".join(terms) + ")"
+
+    newest, pieces = {}, {}
+    for size, back in sorted({piece for window in wanted.values() for piece in window.pieces}):
+        moments = _moments(values, deviating, series.previous_rows(size))
+        empty = _piece(dict.fromkeys(moments, "NULL"))
+        newest[f"_piece{size}"] = _piece(moments)
+        pieces[f"_piece{size}_{back}"] = series.lag(f"_piece{size}", back, empty) if back else f"_piece{size}"
 
     totals, results = {}, {}
     for name, window in wanted.items():
-        count, mean = (f"_{part}{values.index(window.value)}_{window.rows}" for part in ("count", "mean"))
-        totals[count] = over_pieces(window, "{n}")
-        totals[mean] = f"try_divide({over_pieces(window, '{n} * {mean}')}, {totals[count]})"
-        squares = over_pieces(window, f"{{squares}} + {{n}} * pow({{mean}} - {mean}, 2)")
-        results[name] = f"IF({count} > 1, sqrt({squares} / ({count} - 1)), 0)" if window.deviation else mean
-
-    own = extend(frame, **{f"_own{size}": moments(series.previous_rows(size)) for size, _ in pieces})
-    lagged = {
-        f"_piece{size}_{back}": series.lag(f"_own{size}", back, default=moments(None)) if back else f"_own{size}"
-        for size, back in pieces
-    }
-    return project(extend(extend(own, **lagged), **totals), frame.columns, **results)
+        i = values.index(window.value)
+        parts = [f"_piece{size}_{back}" for size, back in window.pieces]
+        count, mean = f"_count{i}_{window.rows}", f"_mean{i}_{window.rows}"
+        total = " + ".join(f"{part}.n{i} * {part}.mean{i}" for part in parts)
+        squares = " + ".join(f"{part}.squares{i} + {part}.n{i} * pow({part}.mean{i} - {mean}, 2)" for part in parts)
+        totals[count] = " + ".join(f"{part}.n{i}" for part in parts)
+        totals[mean] = f"try_divide({total}, {totals[count]})"
+        results[name] = f"IF({count} > 1, sqrt(({squares}) / ({count} - 1)), 0)" if window.deviation else mean
+
+    return project(extend(extend(extend(frame, **newest), **pieces), **totals), frame.columns, **results)

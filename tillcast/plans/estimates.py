@@ -8,7 +8,6 @@ from tillcast.analytics import estimates
 from tillcast.analytics.quality import profile_tables
 from tillcast.operators.columns import project
 from tillcast.operators.series import PER_SHOP
-from tillcast.sources.schemas import TABLE_COLUMNS
 from tillcast.sources.tables import Tables
 
 
@@ -36,8 +35,7 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and distinct values of every column of every input table."""
-    tables = Tables(spark, data_dir)
-    return profile_tables({name: tables[name] for name in TABLE_COLUMNS}, distinct=True).drop("column_count")
+    return profile_tables(Tables(spark, data_dir).all(), distinct=True).drop("column_count")
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

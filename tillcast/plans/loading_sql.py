@@ -1,6 +1,7 @@
 """The load reports and the key audit in DuckDB SQL."""
 
 from tillcast.analytics.quality import LINKS
+from tillcast.sources.schemas import TABLE_COLUMNS
 
 # Each feed's event date, and the condition under which a row cannot be true.
 _FEEDS = {
@@ -27,6 +28,16 @@ VALIDATED_EVENT_LOAD = " UNION ALL ".join(
     for feed, (event_date, impossible) in _FEEDS.items()
 )
 
+TABLE_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, {len(columns)} AS column_count,
+           count(*) FILTER (t.{column} IS NULL) AS null_count
+    FROM {table} t
+    """
+    for table, columns in TABLE_COLUMNS.items()
+    for column in columns
+)
+
 JOIN_KEY_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{child}' AS child_table, '{parent}' AS parent_table, count(*) AS child_rows,

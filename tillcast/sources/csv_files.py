@@ -149,4 +149,5 @@ def describe_inferred(spark: SparkSession, tables: Mapping[str, InferredTable])
         for name, table in tables.items()
         for column in table.columns
     ]
-    return spark.createDataFrame(rows, "table_name string, column_name string, inferred_type string, filled_count bigint")
+    schema = "table_name string, column_name string, inferred_type string, filled_count bigint"
+    return spark.createDataFrame(rows, schema)

@@ -70,6 +70,7 @@ class LoadedFeeds:
     def report(self) -> DataFrame:
         """Count the stored rows per feed, shop and outcome."""
         outcomes = stack(
-            project(table.read(), ["shop_id", "outcome"], table_name=literal(feed)) for feed, table in self._stored.items()
+            project(table.read(), ["shop_id", "outcome"], table_name=literal(feed))
+            for feed, table in self._stored.items()
         )
         return aggregate(outcomes, ["table_name", "shop_id", "outcome"], row_count="count(*)")

@@ -25,6 +25,9 @@ class Tables:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def all(self) -> dict[str, DataFrame]:
+        return {table: self[table] for table in TABLE_COLUMNS}
+
     def _is_csv(self, table: str) -> bool:
         return not self.folder.has(f"{table}.parquet") and self.folder.has(f"{table}.csv")
 

@@ -27,7 +27,10 @@ def next_day_features(sales: DataFrame) -> LiveTable:
     """
     shops = aggregate(sales, ["shop_id"], days=f"sort_array(collect_list(struct(sales_date, {', '.join(TARGETS)})))")
     months = {target: last_items(f"days.{target}", MONTH_ROWS) for target in TARGETS}
-    means = {f"_{target}_mean": f"aggregate({month}, 0D, (s, x) -> s + x) / size({month})" for target, month in months.items()}
+    means = {
+        f"_{target}_mean": f"aggregate({month}, 0D, (s, x) -> s + x) / size({month})"
+        for target, month in months.items()
+    }
     columns = {"row_count": "bigint(size(days))", "last_date": "element_at(days, -1).sales_date"}
     for target, month in months.items():
         squares = f"aggregate({month}, 0D, (s, x) -> s + pow(x - _{target}_mean, 2))"

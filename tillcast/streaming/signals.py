@@ -19,7 +19,8 @@ def traffic_totals(traffic: DataFrame) -> LiveTable:
     """Traffic per shop and day, with the number of rows that were loaded later than the day after."""
     key = ("shop_id", "traffic_date")
     late_rows = "count_if(datediff(CAST(loaded_at AS DATE), traffic_date) > 1)"
-    return LiveTable(aggregate(traffic.where("traffic_date IS NOT NULL"), key, **TRAFFIC_TOTALS, late_rows=late_rows), key)
+    days = aggregate(traffic.where("traffic_date IS NOT NULL"), key, **TRAFFIC_TOTALS, late_rows=late_rows)
+    return LiveTable(days, key)
 
 
 def return_windows(returns: DataFrame, days: int = RETURN_WINDOW_DAYS) -> LiveTable:
