@@ -101,7 +101,7 @@ def test_the_latest_version_keeps_its_nulls(spark):
     assert column(latest_per_key(versions, ["key"], "version"), "value", "key") == [None, "only"]
 
 
-def test_exactly_one_earliest_copy_is_not_a_repeat(spark):
+def test_exactly_one_earliest_of_very_many_copies_is_not_a_repeat(spark, as_if_large):
     rows = project(spark.range(1000, numPartitions=7), content="nullif(id % 3, 0)", arrival="id % 5")
     marked = mark_repeats(rows, "arrival").toPandas()
     assert len(marked) == 1000

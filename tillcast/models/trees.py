@@ -69,7 +69,7 @@ def lay_out(matrix: TrainingMatrix, labels: DataFrame) -> DataFrame:
     """Checkpoint ``labels``, one row per row of the matrix, with that row's ``features`` vector, for many fits to read.
 
     MLlib draws its samples by partition and position. Both are fixed here by the rows' keys and number alone, so the
-    same data and seed give the same trees on any cluster, and after the loss of an executor.
+    same data and seed give the same samples on any cluster, and after the loss of an executor.
     """
     checkpoint_folder(labels.sparkSession)
     grain = matrix.series.grain

@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.literals import is_in, quoted
 from tillcast.operators.columns import aggregate, extend, project
-from tillcast.operators.sizes import fits_broadcast, fits_one_task, shuffle_partitions
-from tillcast.operators.sketches import heavy_hitters
-
-# A key is hot from this share of the facts on, so there are never more than a thousand hot keys.
-HOT_SHARE = 0.002
+from tillcast.operators.sizes import fits_broadcast, shuffle_partitions
+from tillcast.operators.sketches import hot_values
 
 
 def lookup(
@@ -26,37 +23,33 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key; ``how`` is ``left`` or ``inner``.
 
-    The dimension is broadcast if its size is under the session's broadcast threshold. Otherwise both sides are
-    shuffled, with the hot keys of the facts salted. Facts too small for skew to matter are joined as they are.
+    The dimension is broadcast if the tables it comes from are under the session's broadcast threshold. Otherwise both
+    sides are shuffled, with any hot keys of the facts salted.
 
     Finding the hot keys reads the key columns once. Where ``facts`` is costly to compute, pass the table that its
     keys come from as ``keys_from``. A stream is salted only if it is given such a table.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    keys = facts if keys_from is None else keys_from
-    if keys.isStreaming or fits_one_task(keys):
-        return facts.join(dimension, list(on), how)
-    return _salted_join(facts, dimension, on, how, keys)
+
+    # Keys are compared by hash, so that a null key can be hot too.
+    typed = (f"try_cast({quoted(name)} AS {facts.schema[name].dataType.simpleString()})" for name in on)
+    fingerprint = f"xxhash64({', '.join(typed)})"
+    hot = hot_values(facts if keys_from is None else keys_from, fingerprint)
+    if not hot:
+        return facts.join(dimension.hint("merge"), list(on), how)
+    return _salted_join(facts, dimension, on, how, is_hot=is_in(fingerprint, hot))
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, keys: DataFrame) -> DataFrame:
+def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, is_hot: str) -> DataFrame:
     """Spread each hot key's facts over many tasks, and copy only that key's dimension row to each of them.
 
     The salt is the input partition, which splits even identical rows and is the same when a lost task runs again.
-    Keys are compared by hash, so a null key can be hot too.
     """
-    typed = (f"try_cast({quoted(name)} AS {facts.schema[name].dataType.simpleString()})" for name in on)
-    fingerprint = f"xxhash64({', '.join(typed)})"
-    hot = [row["item"] for row in heavy_hitters(keys, fingerprint, HOT_SHARE).collect()]
-    if not hot:
-        return facts.join(dimension, list(on), how)
-
     salts = shuffle_partitions(facts)
-    is_hot = is_in(fingerprint, hot)
     spread = extend(facts, _salt=f"IF({is_hot}, spark_partition_id() % {salts}, 0)")
     copied = extend(dimension, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def count_both_sides(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

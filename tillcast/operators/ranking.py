@@ -11,6 +11,9 @@ from pyspark.sql.types import DoubleType
 from tillcast.functions.literals import quoted
 from tillcast.functions.numbers import comparable
 from tillcast.operators.columns import aggregate, extend, project
+from tillcast.operators.sketches import hot_values
+
+_FINAL_HEAT = "-1"
 
 
 def _order(groups: DataFrame, metric: str, labels: Sequence[str], lowest: bool) -> list[Column]:
@@ -42,11 +45,12 @@ def latest_per_key(frame: DataFrame, key: Sequence[str], version: str) -> DataFr
 def mark_repeats(frame: DataFrame, arrival: str) -> DataFrame:
     """Add ``is_repeat``: true on all but the earliest of the rows that differ only in ``arrival``.
 
-    Copies first compete within the input partition they came from, and only the winners meet, so a row that was
-    sent a billion times never lands in one task.
+    If some row has very many copies, copies first compete within the input partition they came from and only the
+    winners meet, so that they never all land in one task.
     """
     content = ", ".join(quoted(name) for name in frame.columns if name != arrival)
     is_first = f"row_number() OVER (PARTITION BY _hash, _heat, {content} ORDER BY {arrival}) = 1"
-    placed = extend(frame, _hash=f"xxhash64({content})", _heat="spark_partition_id()")
-    finalists = extend(placed, _heat=f"IF({is_first}, -1, _heat)")
-    return project(finalists, frame.columns, is_repeat=f"NOT (_heat = -1 AND {is_first})")
+    placed = extend(frame, _hash=f"xxhash64({content})", _heat=_FINAL_HEAT)
+    if hot_values(placed, "_hash"):
+        placed = extend(extend(placed, _heat="spark_partition_id()"), _heat=f"IF({is_first}, {_FINAL_HEAT}, _heat)")
+    return project(placed, frame.columns, is_repeat=f"NOT (_heat = {_FINAL_HEAT} AND {is_first})")

@@ -25,6 +25,8 @@ def fits_one_task(frame: DataFrame) -> bool:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _settings(frame).autoBroadcastJoinThreshold()
+    """Whether all of a frame's input is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Unlike Spark's estimate of the result, this is a measured size. It bounds any frame that does not multiply rows.
+    """
+    return input_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 
 from tillcast.functions.literals import literal
 from tillcast.operators.columns import aggregate, project
+from tillcast.operators.sizes import fits_one_task
 
 # A theta sketch of 2**14 hashes counts exactly up to that size and has a standard error of 0.8% beyond it.
 # It keeps the smallest hashes, so neither the order of the rows nor repeats change its estimate.
 DISTINCT_PRECISION = 14
 
+# A value is hot from this share of the rows on, so there are never more than a thousand hot values.
+HOT_SHARE = 0.002
+
 
 def distinct_sketch(value: str) -> str:
     """An aggregate: a mergeable sketch of the distinct non-null values."""
@@ -40,3 +44,13 @@ def heavy_hitters(frame: DataFrame, value: str, share: float) -> DataFrame:
     summary = aggregate(present, top=f"approx_top_k(item, {most}, {12 * most})", total="count(*)")
     counted = summary.selectExpr("inline(top) AS (item, estimate)", "total")
     return counted.where(f"estimate >= {literal(0.75 * share)} * total")
+
+
+def hot_values(frame: DataFrame, value: str) -> list:
+    """The values that would overload a task if the frame were shuffled by them.
+
+    A frame that one task could handle whole has none and is not read. Neither is a stream.
+    """
+    if frame.isStreaming or fits_one_task(frame):
+        return []
+    return [row["item"] for row in heavy_hitters(frame, value, HOT_SHARE).collect()]

@@ -108,6 +108,9 @@ class StoredTable(VersionedFolder):
     def read(self) -> DataFrame:
         return self._scan(self._required())
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        return self.read() if self.exists() else self.spark.createDataFrame([], schema).where("false")
+
     def read_label(self, label: str) -> DataFrame:
         """The rows that one write added."""
         return self._scan([version for version in self._required() if version.label == label])
