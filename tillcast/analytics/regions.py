@@ -30,8 +30,9 @@ def daily_category_sales(orders: DataFrame, lines: DataFrame, products: DataFram
         revenue=total(CHARGED_AMOUNT),
         cogs=total("quantity * cogs"),
     )
+    located = _located(standing_orders(orders), orders, zip_regions)
     return aggregate(
-        baskets.join(_located(standing_orders(orders), orders, zip_regions), "order_id"),
+        lookup(baskets, located, ["order_id"], "inner", keys_from=lines),
         ["region", "category", "order_date"],
         order_count="count(*)",
         revenue="sum(revenue)",
