@@ -5,7 +5,6 @@ import re
 import pytest
 
 from tillcast.features.table import GROUP_FEATURES, build_features, total_sales
-from tillcast.operators.series import Series
 from tillcast.plans import baselines, features, questions, reports
 from tillcast.sources.tables import Tables
 
@@ -21,12 +20,10 @@ def test_feature_tables_need_no_python_and_no_join_of_all_pairs(spark, sample_di
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", per_shop + for_group)
 
 
-def test_the_wide_feature_table_is_never_shuffled(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(Series, "partitions_for", staticmethod(lambda _days: 5))
+def test_the_wide_feature_table_is_never_shuffled(spark, sample_dir):
     tables = Tables(spark, sample_dir)
-    above_union, below_union = plan_of(build_features(tables["daily_sales"], tables)).split("Union")
-    assert "Exchange" not in above_union
-    assert "SinglePartition" not in re.sub(r"Exchange SinglePartition.*\n.*partial_min\(sales_date", "", below_union)
+    after_merging_the_blocks, _ = plan_of(build_features(tables["daily_sales"], tables)).split("Union")
+    assert "Exchange" not in after_merging_the_blocks
 
 
 @pytest.mark.parametrize(

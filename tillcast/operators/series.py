@@ -76,7 +76,8 @@ class Series:
     @staticmethod
     def partitions_for(days: DataFrame) -> int:
         """How many tasks should share feature work, which is heavier per byte than adaptive execution assumes."""
-        return min(1 + input_bytes(days) // _SPREAD_BYTES, shuffle_partitions(days))
+        cores = days.sparkSession.sparkContext.defaultParallelism
+        return min(max(cores, input_bytes(days) // _SPREAD_BYTES), shuffle_partitions(days))
 
     def spread(self, days: DataFrame, partitions: int | None = None) -> DataFrame:
         """Partition by series."""
