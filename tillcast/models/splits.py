@@ -64,11 +64,12 @@ def add_holdout_split(days: DataFrame, series: Series = PER_SHOP, periods: Perio
 
 
 def add_positions(rows: DataFrame, series: Series = PER_SHOP) -> DataFrame:
-    """Add ``row_no``, counted from 1, and the series' ``usable_rows`` and ``train_rows`` to a holdout split."""
+    """Number a holdout split's rows from 1 (``row_no`` of ``usable_rows``), and its training rows likewise."""
     return extend(
         rows,
         row_no=f"CAST({series.row_number} AS BIGINT)",
         usable_rows=f"count(*) {series.whole}",
+        train_no=f"count_if({IS_TRAIN}) {series.so_far}",
         train_rows=f"count_if({IS_TRAIN}) {series.whole}",
     )
 
@@ -81,7 +82,7 @@ def usable_days(sales: DataFrame, series: Series = PER_SHOP, periods: Periods =
 
 # Over the columns of ``add_positions``: tuning fits on the first four fifths of the training rows and scores the rest.
 _FIT_ROWS = "4 * train_rows DIV 5"
-TUNING_SIDE = f"CASE WHEN {IS_VALIDATION} THEN 'holdout' WHEN row_no <= {_FIT_ROWS} THEN 'fit' ELSE 'score' END"
+TUNING_SIDE = f"IF({IS_VALIDATION}, 'holdout', IF(train_no <= {_FIT_ROWS}, 'fit', 'score'))"
 HAS_FIT_ROWS = f"{_FIT_ROWS} > 0"
 
 # A series is modelled if its training rows alone would fill every cross-validation fold.

@@ -9,6 +9,8 @@ from tillcast.streaming.live_table import LiveTable, first_arrivals
 
 MAX_DAYS_TO_SHIP = 30
 
+_PERIOD_DAYS = 128
+
 
 def latest_orders(orders: DataFrame) -> LiveTable:
     """Each order as it was last loaded, with its number of versions. An older version never replaces a newer one."""
@@ -21,11 +23,18 @@ def shipped_orders(orders: DataFrame, shipments: DataFrame, max_days: int = MAX_
     """Each day on which an order shipped within ``max_days`` of being placed, whichever of the two arrived first.
 
     Both sides are reduced to distinct days per order before they meet, so repeats neither grow the join's state nor
-    multiply its matches.
+    multiply its matches. They meet per period of shipping, so that an order id that is used on very many days is not
+    compared across all of them.
     """
+
+    def period(day: str) -> str:
+        return f"floor(unix_date({day}) / {_PERIOD_DAYS})"
+
     placed = first_arrivals(project(orders, ["order_id", "order_date"]).dropna())
     shipped = first_arrivals(project(shipments, ["order_id", "ship_date"]).dropna())
-    waits = extend(placed.join(shipped, "order_id"), days_to_ship="datediff(ship_date, order_date)")
+    due = extend(placed, period=f"explode(sequence({period('order_date')}, {period(f'order_date + {max_days}')}))")
+    paired = due.join(extend(shipped, period=period("ship_date")), ["order_id", "period"]).drop("period")
+    waits = extend(paired, days_to_ship="datediff(ship_date, order_date)")
     return LiveTable(waits.where(f"days_to_ship BETWEEN 0 AND {max_days}"))
 
 
