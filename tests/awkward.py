@@ -45,8 +45,8 @@ def _sales(draw: random.Random) -> list[dict]:
     return long_running + constant + single_day + skips_a_year + barely_modelled + after_cutoff
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    draw = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    draw = random.Random(seed)
 
     def key(count: int) -> int:
         return 1 if draw.random() < 1 / 3 else draw.randint(1, count)

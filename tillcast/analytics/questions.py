@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillcast.analytics.orders import IS_CANCELLED, MEDIAN_GAP, gap_histogram
 from tillcast.functions.numbers import total
 from tillcast.operators.columns import aggregate, extend, project
-from tillcast.operators.joins import count_both_sides, lookup
+from tillcast.operators.joins import lookup
 from tillcast.operators.ranking import best, ranked
 
 # What an order line adds to its region. The regional ranking has always counted the unit price twice, whatever the
@@ -102,13 +102,9 @@ def return_rate_by_size(products: DataFrame, lines: DataFrame, returns: DataFram
     A line counts once for each return of its order and product, and once if there is none. The pairs are counted,
     never built.
     """
-    counts = count_both_sides(lines, returns, ["order_id", "product_id"]).where("left_rows > 0")
-    by_product = aggregate(
-        extend(counts, matches="IF(order_id IS NULL, 0, right_rows)"),
-        ["product_id"],
-        returned="sum(left_rows * matches)",
-        joined="sum(left_rows * greatest(matches, 1))",
-    )
+    pair = ["order_id", "product_id"]
+    matched = lookup(lines, aggregate(returns, pair, matches="count(*)"), pair)
+    by_product = aggregate(matched, ["product_id"], returned=total("matches"), joined="sum(coalesce(matches, 1))")
     by_size = aggregate(
         by_product.join(products, "product_id"),
         ["product_size"],

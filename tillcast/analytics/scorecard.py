@@ -6,28 +6,17 @@ from pyspark.sql import DataFrame
 
 from tillcast.analytics.orders import MEDIAN_GAP, current_orders, weighted_gaps
 from tillcast.functions.numbers import flag, total
-from tillcast.operators.columns import aggregate, extend, project, stack
+from tillcast.operators.columns import aggregate, extend
+from tillcast.operators.joins import lookup
 
-_LINE_COUNTS = ("lines", "promo_lines", "returned_lines")
+_LINE_COUNTS = {"lines": "count(*)", "promo_lines": "count(promo_id)", "returned_lines": "count(is_returned)"}
 
 
 def _lines_per_order(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """A line is returned if any return names its order and product."""
     pair = ["order_id", "product_id"]
-    both = stack(
-        [
-            project(lines, pair, lines="1", promo_lines=flag("promo_id IS NOT NULL")),
-            project(returns.dropna(subset=pair), pair, is_return="true"),
-        ]
-    )
-    per_product = aggregate(
-        both,
-        pair,
-        lines="sum(lines)",
-        promo_lines="sum(promo_lines)",
-        returned_lines="IF(bool_or(is_return), sum(lines), 0)",
-    )
-    return aggregate(per_product, ["order_id"], **{name: f"sum({name})" for name in _LINE_COUNTS})
+    returned = aggregate(returns, pair, is_returned="true")
+    return aggregate(lookup(lines, returned, pair), ["order_id"], **_LINE_COUNTS)
 
 
 def yearly_scorecard(orders: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tillcast.features.calendar import weekly_waves, yearly_waves
 from tillcast.features.table import feature_names
 from tillcast.functions.literals import array_of, choose, is_in, literal, literal_array, quoted
 from tillcast.functions.numbers import to_log
@@ -20,8 +19,16 @@ from tillcast.sources.stored import StoredTable
 TREND_INPUTS = (
     "trend_days",
     "trend_days_sq",
-    *yearly_waves(PER_SHOP.date),
-    *weekly_waves(PER_SHOP.date),
+    "sin_year_1",
+    "cos_year_1",
+    "sin_year_2",
+    "cos_year_2",
+    "sin_year_3",
+    "cos_year_3",
+    "sin_week_1",
+    "cos_week_1",
+    "sin_week_2",
+    "cos_week_2",
     "is_holiday",
     "is_pre_tet_rush",
     "is_tet_holiday",

@@ -105,6 +105,9 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
 # Dates that people typed. They are stored as text, and parsed when an export is loaded.
 TYPED_DATES = {"customers": ("signup_date",)}
 
+# Stored types that Spark reads as the declared type without loss.
+_READABLE_AS = {"bigint": ("int",), "double": ("float",), "timestamp_ntz": ("timestamp",)}
+
 
 class SchemaMismatch(ValueError):
     """A table does not have the columns that are declared for it."""
@@ -116,12 +119,12 @@ def table_schema(table: str) -> str:
 
 
 def check_schema(frame: DataFrame, table: str) -> None:
-    """Refuse a frame that lacks a declared column of ``table`` or has it with another type."""
+    """Refuse a frame that lacks a declared column of ``table`` or has it with a type that does not fit."""
     found = dict(frame.dtypes)
     faults = [
         f"{name} is {found.get(name, 'missing')}, expected {data_type}"
         for name, data_type in TABLE_COLUMNS[table].items()
-        if found.get(name) != data_type
+        if found.get(name) not in (data_type, *_READABLE_AS.get(data_type, ()))
     ]
     if faults:
         raise SchemaMismatch(f"{table}: " + "; ".join(faults))
