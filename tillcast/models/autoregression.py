@@ -35,15 +35,15 @@ def fit_autoregression(sales: DataFrame, series: Series = PER_SHOP) -> DataFrame
 
 def _start(batch: pa.RecordBatch) -> Step:
     models = batch["models"].flatten()
-    shape = (len(batch), len(TARGETS), -1)
-    intercepts, means, slopes = (numbers(part, -1).reshape(shape) for part in models.flatten())
+    bases = numbers(models.field("base")).reshape(len(batch), len(TARGETS))
+    slopes = numbers(models.field("slopes"), -1).reshape(len(batch), len(TARGETS), -1)
     waves = daily_numbers(batch["waves"])
     positions = -np.array(LAGS)
 
     def step(done: int, latest: np.ndarray) -> np.ndarray:
         lags = np.log1p(np.maximum(latest[..., positions], 0)).reshape(len(latest), -1)
         inputs = np.concatenate([lags, waves[:, done]], axis=1)[:, None]
-        return np.expm1(np.maximum(intercepts[..., 0] + ((inputs - means) * slopes).sum(axis=-1), 0))
+        return np.expm1(np.maximum(bases + (inputs * slopes).sum(axis=-1), 0))
 
     return step
 

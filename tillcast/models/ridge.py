@@ -23,14 +23,18 @@ from tillcast.operators.series import Series
 PENALTY = 500
 
 # The part of a model that predictions need.
-LINE = "struct(intercept, means, slopes)"
+LINE = "struct(base, slopes)"
 
 _MODEL = pa.schema(
     {
         "target": pa.string(),
         "penalty": pa.float64(),
+        "means": pa.list_(pa.float64()),
+        "deviations": pa.list_(pa.float64()),
         "intercept": pa.float64(),
-        **dict.fromkeys(("means", "deviations", "coefficients", "slopes"), pa.list_(pa.float64())),
+        "coefficients": pa.list_(pa.float64()),
+        "base": pa.float64(),
+        "slopes": pa.list_(pa.float64()),
     }
 )
 
@@ -44,7 +48,8 @@ def _solve(x: np.ndarray, y: np.ndarray, penalties: Sequence[float]) -> Iterator
     for penalty in penalties:
         solutions = np.linalg.solve(gram + penalty * np.eye(len(gram)), moments).T
         for target, intercept, coefficients in zip(LOG_TARGETS, intercepts, solutions):
-            model = (target, penalty, intercept, means, deviations, coefficients, coefficients * scales)
+            slopes = coefficients * scales
+            model = (target, penalty, means, deviations, intercept, coefficients, intercept - slopes @ means, slopes)
             yield dict(zip(_MODEL.names, model))
 
 
@@ -54,8 +59,8 @@ def fit_ridge(
     """Regress each log target on the standardised inputs, for every series and penalty.
 
     A fit minimises the summed squared errors plus the penalty times the summed squared ``coefficients``; the
-    ``intercept`` is free. An input that is constant in a series gets the coefficient 0. ``slopes`` are the coefficients
-    per unit of the raw input.
+    ``intercept`` is free. An input that is constant in a series gets the coefficient 0. ``base`` and ``slopes`` state
+    the same line for the raw inputs.
     """
     keys = list(series.keys)
 
@@ -78,8 +83,8 @@ def per_target(value: str) -> str:
 def ridge_prediction(inputs: Sequence[str], model: str | None = None) -> str:
     """The prediction for a row that is joined to its model, whose columns may sit in the struct ``model``."""
     at = f"{model}." if model else ""
-    terms = (f"{at}slopes[{place}] * ({quoted(name)} - {at}means[{place}])" for place, name in enumerate(inputs))
-    return "(" + " + ".join([f"{at}intercept", *terms]) + ")"
+    terms = (f"get({at}slopes, {place}) * {quoted(name)}" for place, name in enumerate(inputs))
+    return "(" + " + ".join([f"{at}base", *terms]) + ")"
 
 
 def list_coefficients(models: DataFrame, series: Series, inputs: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ def _aliased(expressions: Expressions) -> list[str]:
 
 def extend(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()}) if columns else frame
 
 
 def project(frame: DataFrame, keep: Iterable[str] = (), /, **columns: str) -> DataFrame:

@@ -57,9 +57,15 @@ def attach_signals(days: DataFrame, series: Series, *signals: Signal) -> DataFra
 
     result = merged.where("_day IS NOT NULL").selectExpr(*series.grain, "_day.*", *slots)
     for slot, signal in slots.items():
-        helpers = []
-        if signal.per_series is not None:
-            result = attach_per_series(result, signal.per_series, series)
-            helpers = [name for name in signal.per_series.columns if name not in series.keys]
-        result = extend(result.selectExpr(f"* EXCEPT ({slot})", f"{slot}.*"), **signal.fills).drop(*helpers)
+        result = _unpack(result, series, slot, signal)
     return result
+
+
+def _unpack(days: DataFrame, series: Series, slot: str, signal: Signal) -> DataFrame:
+    def filled(rows: DataFrame) -> DataFrame:
+        return extend(rows.selectExpr(f"* EXCEPT ({slot})", f"{slot}.*"), **signal.fills)
+
+    if signal.per_series is None:
+        return filled(days)
+    helpers = [name for name in signal.per_series.columns if name not in series.keys]
+    return filled(attach_per_series(days, signal.per_series, series)).drop(*helpers)

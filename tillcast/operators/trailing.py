@@ -39,9 +39,10 @@ def _moments(values: Sequence[str], deviating: Collection[str], over: str) -> di
     """What a piece holds for each value: its count, its mean and, if needed, its sum of squared deviations."""
     moments = {}
     for number, value in enumerate(values):
-        moments |= {f"n{number}": f"count({value}) {over}", f"mean{number}": f"avg({value}) {over}"}
+        count = f"count({value}) {over}"
+        moments |= {f"n{number}": count, f"mean{number}": f"try_divide(sum({value}) {over}, {count})"}
         if value in deviating:
-            moments[f"squares{number}"] = f"count({value}) {over} * var_pop({value}) {over}"
+            moments[f"squares{number}"] = f"regr_sxx({value}, {value}) {over}"
     return moments
 
 

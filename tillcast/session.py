@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # The feature table alone generates more than the default 100 classes, and later jobs reuse many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A generated method beyond this size is never JIT-compiled, and runs slower than the code that Spark falls back on.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams never drop a late row, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
