@@ -2,6 +2,7 @@ import pytest
 
 from tests.support import read_export
 from tillcast import cli
+from tillcast.sources.stored import StoredTable
 
 
 def test_every_job_has_help_text(capsys):
@@ -15,3 +16,15 @@ def test_a_job_runs_with_its_options_and_exports_its_result(spark, awkward_dir,
     dates = ["--cutoff", "2020-01-01", "--forecast-end", "2020-01-10"]
     cli.main(["horizon_known_features", "--data-dir", awkward_dir, *dates, "--export", str(tmp_path)])
     assert read_export(tmp_path).groupby("shop_id").size().to_dict() == {"1": 10, "3": 10, "4": 10}
+
+
+def test_features_can_use_other_sources_and_later_tet_dates(spark, awkward_dir, tmp_path):
+    folders = ["--data-dir", awkward_dir, "--output-dir", str(tmp_path), "--export", f"{tmp_path}/csv"]
+    choices = ["--cutoff", "2026-01-01", "--sources", "affiliate", "--lunar-new-years", "2025-01-29"]
+    cli.main(["daily_feature_table", *folders, *choices])
+
+    table = StoredTable(spark, f"{tmp_path}/daily_features")
+    assert len(table.notes()["features"]) == 140 + 2
+    assert not table.read().where("wt_src_affiliate > 0").isEmpty()
+    assert table.read().where("sales_date = DATE '2025-01-01'").first().days_to_tet == 28
+    assert len(read_export(tmp_path / "csv")) == table.read().count()

@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillcast.features.holidays import TET_DATES, Holidays
 from tillcast.models.tuning import QUICK, THOROUGH
 from tillcast.plans import (
     baselines,
@@ -91,20 +92,31 @@ def build_parser() -> argparse.ArgumentParser:
         if "periods" in parameters:
             for field, default in asdict(PERIODS).items():
                 command.add_argument(_flag(field), type=date.fromisoformat, default=default, help=f"default: {default}")
+        if "options" in parameters:
+            usual = parameters["options"].default
+            command.add_argument("--sources", nargs="+", default=usual.sources, help="traffic sources to keep apart")
+            command.add_argument("--lunar-new-years", nargs="+", type=date.fromisoformat, default=[], help="after 2024")
         command.add_argument("--master", help="Spark master; by default the one given to spark-submit")
         command.add_argument("--export", metavar="FOLDER", help="export the result as CSV instead of showing its top")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, master, export = jobs()[options.pop("job")], options.pop("master"), options.pop("export")
-    if "effort" in options:
-        options["effort"] = _EFFORTS[options["effort"]]
-    if "periods" in inspect.signature(job).parameters:
-        options["periods"] = Periods(**{field: options.pop(field) for field in asdict(PERIODS)})
+    given = vars(build_parser().parse_args(arguments))
+    job, master, export = jobs()[given.pop("job")], given.pop("master"), given.pop("export")
+    parameters = inspect.signature(job).parameters
+    if "effort" in parameters:
+        given["effort"] = _EFFORTS[given["effort"]]
+    if "periods" in parameters:
+        given["periods"] = Periods(**{field: given.pop(field) for field in asdict(PERIODS)})
+    if "options" in parameters:
+        given["options"] = replace(
+            parameters["options"].default,
+            sources=tuple(given.pop("sources")),
+            holidays=Holidays((*TET_DATES, *given.pop("lunar_new_years"))),
+        )
 
-    result = job(build_session(master), **options)
+    result = job(build_session(master), **given)
     if export:
         print(export_csv(result, export))
     else:

@@ -43,9 +43,18 @@ class History:
     def has_cost_ratio(self) -> bool:
         return {"revenue", "cogs"} <= set(self.targets)
 
+    @property
+    def blocks(self) -> dict[str, tuple[str, ...]]:
+        return {
+            "target_lag_features": tuple(self.lag_columns()),
+            "target_yoy_features": tuple(self.yoy_columns()),
+            "target_rolling_features": tuple(self.trailing()),
+            "target_ewm_features": tuple(self.means()),
+        }
+
     @property
     def names(self) -> list[str]:
-        return [*self.lag_columns(), *self.yoy_columns(), *self.trailing(), *self.means()]
+        return [name for block in self.blocks.values() for name in block]
 
     def lag_columns(self, series: Series = PER_SHOP) -> dict[str, str]:
         columns = {}

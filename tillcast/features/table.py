@@ -18,7 +18,7 @@ from tillcast.features.promotions import PROMOTION_FEATURES, promotion_signal
 from tillcast.features.returns import RETURN_FEATURES, daily_returns, return_signal
 from tillcast.features.reviews import REVIEW_FEATURES, review_signal
 from tillcast.features.shipments import SHIPMENT_FEATURES, shipment_signal
-from tillcast.features.traffic import TRAFFIC_FEATURES, TRAFFIC_SOURCES, traffic_signal
+from tillcast.features.traffic import TRAFFIC_SOURCES, TRAFFIC_TOTALS, traffic_feature_names, traffic_signal
 from tillcast.functions.dates import each_day
 from tillcast.functions.literals import array_of, literal
 from tillcast.operators.columns import aggregate, extend, project, stack
@@ -40,38 +40,13 @@ FEATURE_INPUTS = (
     "zip_regions",
 )
 
-HISTORY_BLOCKS = {
-    "target_lag_features": tuple(HISTORY.lag_columns()),
-    "target_yoy_features": tuple(HISTORY.yoy_columns()),
-    "target_rolling_features": tuple(HISTORY.trailing()),
-    "target_ewm_features": tuple(HISTORY.means()),
-}
-
-# The 152 features that the default options give, by block and in their fixed order.
-FEATURE_BLOCKS = {
-    "calendar_features": CALENDAR_FEATURES,
-    "holiday_features": HOLIDAY_FEATURES,
-    **HISTORY_BLOCKS,
-    "traffic_features": TRAFFIC_FEATURES,
-    "promotion_features": PROMOTION_FEATURES,
-    "inventory_features": INVENTORY_FEATURES,
-    "review_features": REVIEW_FEATURES,
-    "shipment_features": SHIPMENT_FEATURES,
-    "return_features": RETURN_FEATURES,
-    "geography_features": GEOGRAPHY_FEATURES,
-}
-FEATURES = tuple(name for block in FEATURE_BLOCKS.values() for name in block)
-
-# The features that do not depend on the targets, and so are known for a day before it is forecast.
-KNOWN_FEATURES = tuple(name for block, names in FEATURE_BLOCKS.items() if block not in HISTORY_BLOCKS for name in names)
-
 # Tells the days that have happened from the days to forecast, where a frame holds both.
 BOOKED = "is_booked"
 
 
 @dataclass(frozen=True)
 class FeatureOptions:
-    """What the series are, and the settings of the feature blocks that have any."""
+    """What the series are, and the settings of the feature blocks that have any. The defaults give 152 features."""
 
     series: Series = PER_SHOP
     history: History = HISTORY
@@ -79,10 +54,39 @@ class FeatureOptions:
     sources: tuple[str, ...] = TRAFFIC_SOURCES
     top_cities: tuple[str, ...] = TOP_CITIES
 
+    @property
+    def blocks(self) -> dict[str, tuple[str, ...]]:
+        """The names of the features by block, in their fixed order."""
+        return {
+            "calendar_features": CALENDAR_FEATURES,
+            "holiday_features": HOLIDAY_FEATURES,
+            **self.history.blocks,
+            "traffic_features": traffic_feature_names(self.sources),
+            "promotion_features": PROMOTION_FEATURES,
+            "inventory_features": INVENTORY_FEATURES,
+            "review_features": REVIEW_FEATURES,
+            "shipment_features": SHIPMENT_FEATURES,
+            "return_features": RETURN_FEATURES,
+            "geography_features": GEOGRAPHY_FEATURES,
+        }
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return tuple(name for block in self.blocks.values() for name in block)
+
+    @property
+    def known_ahead(self) -> set[str]:
+        """The features that do not depend on the targets, and so are known for a day before it is forecast."""
+        return set(self.names).difference(self.history.names)
+
 
 SHOP_FEATURES = FeatureOptions()
 GROUP_FEATURES = FeatureOptions(series=WHOLE_GROUP)
 
+FEATURES = SHOP_FEATURES.names
+FEATURE_BLOCKS = SHOP_FEATURES.blocks
+HISTORY_BLOCKS = HISTORY.blocks
+
 
 class InvalidSales(ValueError):
     """Sales that are not a daily series, and on which lags would silently be wrong."""
@@ -121,9 +125,9 @@ def with_forecast_days(sales: DataFrame, future: DataFrame) -> DataFrame:
 
 
 def build_features(
-    sales: DataFrame, tables: Tables, options: FeatureOptions = SHOP_FEATURES, wanted: Collection[str] = FEATURES
+    sales: DataFrame, tables: Tables, options: FeatureOptions = SHOP_FEATURES, wanted: Collection[str] | None = None
 ) -> DataFrame:
-    """Add the calendar and every block that has a ``wanted`` feature. No block adds or removes a row.
+    """Add all features, or only the calendar and the blocks that have a ``wanted`` one. The rows stay as they are.
 
     Each side table is first reduced to days, which spreads even one dominant shop over all tasks.
     """
@@ -146,18 +150,14 @@ def build_features(
         (RETURN_FEATURES, lambda: return_signal(daily_returns(tables["product_returns"], series), series)),
         (PROMOTION_FEATURES, lambda: promotion_signal(tables["promotions"], sales, series)),
         (INVENTORY_FEATURES, lambda: inventory_signal(tables["inventory"], series)),
-        (TRAFFIC_FEATURES, lambda: traffic_signal(tables["web_traffic"], series, options.sources)),
+        (TRAFFIC_TOTALS, lambda: traffic_signal(tables["web_traffic"], series, options.sources)),
         (HOLIDAY_FEATURES, lambda: of_sales(add_holiday_features, holidays=options.holidays, booked=booked)),
-        (HISTORY.names, lambda: of_sales(add_history_features, history=options.history)),
+        (options.history.names, lambda: of_sales(add_history_features, history=options.history)),
     ]
-    signals = [build() for names, build in blocks if any(name in wanted for name in names)]
+    signals = [build() for names, build in blocks if wanted is None or any(name in wanted for name in names)]
     featured = add_calendar_features(attach_signals(sales, series, *signals), series)
-    return project(featured, [*sales.columns, *in_fixed_order(set(featured.columns) - set(sales.columns))])
-
-
-def in_fixed_order(names: set[str]) -> list[str]:
-    """Feature names in the order of the default blocks, followed by any others alphabetically."""
-    return [name for name in FEATURES if name in names] + sorted(names.difference(FEATURES))
+    built = set(featured.columns)
+    return project(featured, [*sales.columns, *(name for name in options.names if name in built)])
 
 
 def feature_names(table: DataFrame, series: Series = PER_SHOP, targets: Sequence[str] = TARGETS) -> list[str]:

@@ -41,7 +41,8 @@ def _features(series: Series, sources: Sequence[str]) -> dict[str, str]:
     }
 
 
-TRAFFIC_FEATURES = tuple(_features(PER_SHOP, TRAFFIC_SOURCES))
+def traffic_feature_names(sources: Sequence[str]) -> tuple[str, ...]:
+    return tuple(_features(PER_SHOP, sources))
 
 
 def find_sources(traffic: DataFrame) -> tuple[str, ...]:

@@ -7,14 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillcast.features.matrix import TrainingMatrix, to_matrix
-from tillcast.features.table import (
-    BOOKED,
-    KNOWN_FEATURES,
-    SHOP_FEATURES,
-    FeatureOptions,
-    build_features,
-    with_forecast_days,
-)
+from tillcast.features.table import BOOKED, SHOP_FEATURES, FeatureOptions, build_features, with_forecast_days
 from tillcast.settings import PERIODS, Periods
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Tables
@@ -46,4 +39,4 @@ def future_features(
 ) -> DataFrame:
     """The known features of days that follow ``sales``, for forecasting without training."""
     days = with_forecast_days(sales, future_days)
-    return build_features(days, tables, options, KNOWN_FEATURES).where(f"NOT {BOOKED}")
+    return build_features(days, tables, options, options.known_ahead).where(f"NOT {BOOKED}")

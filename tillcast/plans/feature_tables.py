@@ -10,6 +10,8 @@ from tillcast.features.matrix import LOG_TARGETS, correlate_features, describe_f
 from tillcast.features.table import (
     FEATURE_INPUTS,
     GROUP_FEATURES,
+    SHOP_FEATURES,
+    FeatureOptions,
     build_features,
     check_sales,
     pack_blocks,
@@ -31,18 +33,24 @@ def checked_history(tables: Tables, cutoff: date) -> DataFrame:
     return sales
 
 
-def _shop_features(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+def _shop_features(
+    spark: SparkSession, data_dir: str, cutoff: date, options: FeatureOptions = SHOP_FEATURES
+) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return build_features(checked_history(tables, cutoff), tables)
+    return build_features(checked_history(tables, cutoff), tables, options)
 
 
 def daily_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = PERIODS.cutoff
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = PERIODS.cutoff,
+    options: FeatureOptions = SHOP_FEATURES,
 ) -> DataFrame:
     """Store each shop's 152 daily features, one column each, and return them packed by block."""
     output_dir = output_dir or scratch_folder(spark, "features")
-    stored = store_features(_shop_features(spark, data_dir, cutoff), f"{output_dir}/daily_features")
-    return pack_blocks(stored, [*PER_SHOP.grain, *TARGETS])
+    stored = store_features(_shop_features(spark, data_dir, cutoff, options), f"{output_dir}/daily_features")
+    return pack_blocks(stored, [*PER_SHOP.grain, *TARGETS], options.blocks)
 
 
 def group_feature_table(

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.operators.columns import extend
+from tillcast.operators.columns import extend, project
 from tillcast.operators.ranking import latest_per_key
 from tillcast.sources.files import Folder, write_parquet
 
@@ -124,7 +124,7 @@ class StoredTable(VersionedFolder):
     def _scan(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
         schema = schema or StructType.fromJson(self._description(versions[-1])["schema"])
         rows = self.spark.read.schema(schema).parquet(*(self.folder / version.name for version in versions))
-        return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
+        return rows if rows.columns == schema.names else project(rows, schema.names)
 
     def _write(
         self, frame: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = (), notes: object = None
@@ -157,8 +157,8 @@ class KeyedTable(StoredTable):
         rows = self._scan(versions)
         if len(versions) == 1:
             return rows.drop("_version")
-        return latest_per_key(rows, self.key, "_version").selectExpr(*rows.columns[:-1])
+        return project(latest_per_key(rows, self.key, "_version"), rows.columns[:-1])
 
     def _merge(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         both = extend(stored, _version="0").unionByName(extend(changed, _version="1"))
-        return latest_per_key(both, self.key, "_version").selectExpr(*changed.columns)
+        return project(latest_per_key(both, self.key, "_version"), changed.columns)
