@@ -137,3 +137,10 @@ def test_attributions_add_up_and_rank_the_features(spark, awkward_dir, tmp_path)
         ranked = ranking[ranking.target == target]
         assert (list(ranked.feature_name), set(ranked.row_count)) == (list(leaders.index), {len(rows)})
         assert leaders.iloc[0] > 0
+
+
+def test_attributions_can_be_taken_from_a_sample_of_each_shop_s_days(spark, awkward_dir, tmp_path):
+    ranking = training.feature_attribution(spark, awkward_dir, str(tmp_path), sample_size=20).toPandas()
+    explained = StoredTable(spark, f"{tmp_path}/contributions").read().toPandas()
+    assert explained.groupby("shop_id").sales_date.nunique().to_dict() == {1: 20, 5: 11}
+    assert set(ranking.row_count) == {31}
