@@ -19,9 +19,21 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(inputs.apply(position).stats().sizeInBytes() for position in range(inputs.size()))
 
 
+def task_bytes(frame: DataFrame) -> int:
+    """How much input Spark gives to a single task."""
+    return _settings(frame).filesMaxPartitionBytes()
+
+
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether all of a frame's input is no larger than what Spark gives to a single task."""
-    return input_bytes(frame) <= _settings(frame).filesMaxPartitionBytes()
+    return input_bytes(frame) <= task_bytes(frame)
+
+
+def tasks_for(frame: DataFrame) -> int:
+    """How many tasks should share a frame's input: the shuffle partitions, or more if those would be too large."""
+    size = input_bytes(frame)
+    is_known = size < _settings(frame).defaultSizeInBytes()
+    return max(shuffle_partitions(frame), size // task_bytes(frame) if is_known else 0)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
