@@ -14,6 +14,7 @@ from tillcast.llm.documents import read_benchmark, read_documents
 from tillcast.llm.feistel import Feistel
 from tillcast.llm.line_dedup import dedup_lines
 from tillcast.llm.mixing import Mix, Recipe, Source
+from tillcast.llm.near_duplicates import Likeness, near_duplicate_groups
 from tillcast.llm.pseudonyms import pseudonym_edits, pseudonymize
 from tillcast.llm.quality import assess_quality
 from tillcast.llm.secret_ledger import BASE_RULES, SecretLedger
@@ -105,6 +106,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mix(read_documents(spark, data_dir), weights_in_turn, MIX_RECIPE).usage()
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by four-word shingles, and whether it is the one kept."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Likeness(shingle_words=4))
+
+
 def secret_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The secrets in each document. With the same ``output_dir`` again, only new texts and rules are scanned."""
 

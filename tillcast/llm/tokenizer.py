@@ -39,7 +39,7 @@ _IS_STOP = _byte_set(b".,;:!?")
 _MAY_START_SPACE = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 
 # Texts around a cut, on which a tokenizer must give the same ids whole and in pieces.
-_PROBE_WORDS = ("a", "Word", "it's", "12", "é", "é", "ΟΣ", "字", ".", "?!", "'", " ", "")
+_PROBE_WORDS = ("a", "Word", "it's", "12", "é", "e\u0301", "ΟΣ", "字", ".", "?!", "'", "\xa0", "")
 _PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n", "\r\n", "\t", ". ", ",")
 
 
