@@ -51,13 +51,15 @@ def test_no_link_is_lost_in_crowded_regions(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    copies = [(2000, altered(prose(905, 40_000), 100, 0)), (None, prose(907, 90)), (2001, prose(909, 30)), (2002, "ONE")]
+    near_copy = altered(prose(905, 40_000), 100, 0)
+    copies = [(2000, near_copy), (None, prose(907, 90)), (2001, prose(909, 30)), (2002, "ONE")]
     assert filtered_rows(drop_near_duplicates(documents(spark, ODD_ROWS + copies))) == in_any_order(set(ODD_ROWS))
 
 
 def test_sets_share_regions_as_often_as_their_similarity_says():
     forest, members = Forest(), np.random.default_rng(0).integers(0, 2**64, (500, 100), np.uint64)
-    ones, others = (forest.paths(list(part)).flatten().field("region").to_numpy() for part in (members[:, :90], members[:, 10:]))
+    halves = members[:, :90], members[:, 10:]
+    ones, others = (forest.paths(list(sets)).flatten().field("region").to_numpy() for sets in halves)
     assert (ones == others).mean() == pytest.approx(0.8**forest.least_depth, abs=0.02)
     assert (ones == others).reshape(-1, forest.trees).any(axis=1).all()
 

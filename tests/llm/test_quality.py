@@ -5,7 +5,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.llm.support import ODD_ROWS, collected, documents, filtered_rows, in_any_order, prose, rows_of, run_sql, words_of
+from tests.llm.support import (
+    ODD_ROWS,
+    collected,
+    documents,
+    filtered_rows,
+    in_any_order,
+    prose,
+    rows_of,
+    run_sql,
+    words_of,
+)
 from tillcast.llm import quantiles, queries
 from tillcast.llm.quality import COUNTS, assess_quality, filter_quality
 

@@ -48,7 +48,8 @@ def test_only_new_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     ledger, leak = SecretLedger(spark, str(tmp_path)), "password: abcdef12"
 
     def scan(history, rules):
-        found = ledger.scan(spark.createDataFrame(history, "path string, commit int, text string"), ["path", "commit"], rules)
+        versions = spark.createDataFrame(history, "path string, commit int, text string")
+        found = ledger.scan(versions, ["path", "commit"], rules)
         pairs_so_far = ledger.read().selectExpr("sum(size(rules))").first()[0]
         return {tuple(row.place): [span.kind for span in row.spans] for row in found.collect()}, pairs_so_far
 

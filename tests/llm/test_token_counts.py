@@ -62,7 +62,8 @@ def test_odd_edits(spark):
         (2, text, None),
         (3, None, [Edit(0, 0, "new")]),
     ]
-    result = recount(build_trees(documents(spark, rows_of(text, text, text, None)), shared), revisions(spark, changes), shared)
+    trees = build_trees(documents(spark, rows_of(text, text, text, None)), shared)
+    result = recount(trees, revisions(spark, changes), shared)
     assert collected(result, "doc_id", "text", "n_edits", "n_tokens_before", "n_tokens") == [
         (0, " 2!", 3, 3, count(" 2!")),
         (1, None, 0, 3, 3),

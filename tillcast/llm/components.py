@@ -24,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
 
     In a round, every node hooks onto its smallest neighbour, the trees that result are flattened by pointer jumping,
     and each tree shrinks to its root. Rounds and jumps both grow only with the logarithm of a component's size, even
-    for a chain. Every step is stored, which cuts the lineage and lets Spark split the joins on a giant component's root.
+    for a chain. Every step is stored, which cuts the lineage and lets Spark split a join on a giant component's root.
     """
     edges = materialize(_ordered(links), "links")
     tasks = max(links.sparkSession.sparkContext.defaultParallelism, input_bytes(edges) // task_bytes(edges))

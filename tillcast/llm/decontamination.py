@@ -25,7 +25,7 @@ from tillcast.functions.literals import literal
 from tillcast.llm.batches import arrow_schema, lists_of, offsets_of, raw_bytes, text_function, text_slices
 from tillcast.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, unpack
 from tillcast.llm.wand import BlockMaxIndex
-from tillcast.llm.words import Words, split_words, window_hashes
+from tillcast.llm.words import split_words, window_hashes
 from tillcast.operators.columns import aggregate, extend, project, stack
 from tillcast.sources.scratch import materialize
 
@@ -93,7 +93,8 @@ def _items(benchmark: DataFrame, screening: Screening) -> DataFrame:
     parts = {"question": "question", "answer": "answer"} if has_answers else {"question": "text", "answer": "''"}
     given = project(benchmark, ["item_id"], **parts).distinct()
     hashes = text_function(word_hashes, "array<bigint>")
-    worded = extend(given, item="xxhash64(item_id, question, answer)").withColumns({name: hashes(name) for name in parts})
+    identified = extend(given, item="xxhash64(item_id, question, answer)")
+    worded = identified.withColumns({name: hashes(name) for name in parts})
     n_question = "size(question)" if has_answers else "size(question) DIV 2"
     items = project(worded, ["item_id", "item"], words="concat(question, answer)", n_question=n_question)
     return materialize(items.where(f"size(words) >= {max(screening.run_words, 2)}"), "benchmark-items")

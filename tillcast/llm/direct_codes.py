@@ -97,7 +97,8 @@ def encode(values: np.ndarray, widths: Sequence[int] | None = None) -> list[Leve
         goes_on = higher > 0
         bitmap = np.packbits(_padded(goes_on, 64 * RANK_WORDS), bitorder="little").view(_WORD)
         ones = np.bitwise_count(bitmap).reshape(-1, RANK_WORDS).sum(axis=1)
-        levels.append(Level(width, _pack(rest & (1 << width) - 1, width), bitmap, (ones.cumsum() - ones).astype(_COUNT)))
+        ranks = (ones.cumsum() - ones).astype(_COUNT)
+        levels.append(Level(width, _pack(rest & (1 << width) - 1, width), bitmap, ranks))
         rest = higher.compress(goes_on)
     if int(rest.max(initial=0)) >> last:
         raise ValueError(f"Some values need more than {sum(inner) + last} bits")

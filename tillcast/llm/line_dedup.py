@@ -45,7 +45,7 @@ def line_hashes(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
 
 
 class LineRuns(VersionedFolder):
-    """The sorted runs of line hashes in one folder. A batch's run and any compaction take effect together or not at all.
+    """The sorted runs of line hashes in one folder. A batch's run and any compaction take effect in a single step.
 
     The number of ``buckets`` is fixed by the first batch, by default at the session's shuffle partitions.
     """
@@ -108,7 +108,8 @@ class LineRuns(VersionedFolder):
 
     def _write(self, rows: DataFrame, run: str) -> None:
         with self._external_table() as table:
-            rows.write.bucketBy(self.buckets, *_HASH).sortBy(*_HASH).saveAsTable(table, "parquet", path=self.folder / run)
+            writer = rows.write.bucketBy(self.buckets, *_HASH).sortBy(*_HASH)
+            writer.saveAsTable(table, "parquet", path=self.folder / run)
 
     def _read(self, run: str) -> DataFrame:
         with self._external_table() as table:
@@ -132,7 +133,7 @@ def _without_lines(docs: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def dedup_batch(docs: DataFrame, runs: LineRuns, label: str, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """Clean one delivery against all that ``runs`` has seen, and add its lines. The result is as for ``dedup_lines``."""
+    """Clean one delivery against all that ``runs`` has seen and add its lines. The result is as for ``dedup_lines``."""
     return _without_lines(docs, runs.admit(materialize(line_hashes(docs, least_chars), "line-hashes"), label))
 
 

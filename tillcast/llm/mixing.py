@@ -85,7 +85,7 @@ def _deal(random: np.random.Generator, counts: np.ndarray, draws: int) -> np.nda
 
 
 def shard_draws(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per source, the first draw that belongs to a shard and how many do. Shards differ in size by one block at most."""
+    """Per source, the first draw that belongs to a shard and how many do. Shards differ by one block at most."""
     total, firsts, counts = int(quotas.sum()), np.zeros_like(quotas), quotas
     low, high = 0, shards
     while high - low > 1:
@@ -99,7 +99,7 @@ def shard_draws(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple
 
 
 def permuted(numbers: np.ndarray, size: int, seed: Sequence[int]) -> np.ndarray:
-    """Where a seeded permutation of ``range(size)`` sends the numbers: a Feistel network, walked until it is in range."""
+    """Where a seeded permutation of ``range(size)`` sends the numbers: a Feistel network, repeated until in range."""
     half = ((size - 1).bit_length() + 1) // 2
     mask, keys = (1 << half) - 1, np.random.SeedSequence(seed).generate_state(4, np.uint64)
     result, outside = numbers.astype(np.uint64), np.arange(len(numbers))
@@ -134,7 +134,8 @@ class Mix:
     def __init__(self, docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()):
         self._docs, self._recipe = docs, recipe
         labelled = project(docs, ["doc_id", "text"], key=KEY, origin=_ORIGIN)
-        sized = materialize(labelled.withColumn("size", text_function(_count_words, "bigint")("text")).drop("text"), "mix-sizes")
+        counted = labelled.withColumn("size", text_function(_count_words, "bigint")("text"))
+        sized = materialize(counted.drop("text"), "mix-sizes")
 
         found = aggregate(sized, ["origin"], size="sum(size)").limit(MOST_SOURCES + 1).collect()
         if len(found) > MOST_SOURCES:
@@ -154,7 +155,8 @@ class Mix:
                 "target": pa.array(targets, pa.float64()),
             }
         )
-        self._sized = sized.join(F.broadcast(extend(docs.sparkSession.createDataFrame(sources), origin=_ORIGIN)), "origin")
+        listed = extend(docs.sparkSession.createDataFrame(sources), origin=_ORIGIN)
+        self._sized = sized.join(F.broadcast(listed), "origin")
 
     def _blocks(self) -> DataFrame:
         """The ``shard`` of every ``block`` of every source."""
@@ -166,7 +168,8 @@ class Mix:
                 drawn = np.flatnonzero(counts)
                 blocks = [permuted(firsts[n] + np.arange(counts[n]), int(quotas[n]), [seed, n]) for n in drawn]
                 sources = np.repeat(drawn, counts[drawn])
-                yield pa.record_batch({"source_no": sources, "block": np.concatenate(blocks), "shard": np.full_like(sources, shard)})
+                columns = [sources, np.concatenate(blocks), np.full_like(sources, shard)]
+                yield pa.record_batch(columns, ["source_no", "block", "shard"])
 
         numbers = self._docs.sparkSession.range(shards)
         return numbers.mapInArrow(draw, "source_no bigint, block bigint, shard bigint")
@@ -188,15 +191,16 @@ class Mix:
         return extend(placed, middle=f"before + {through} - words / 2")
 
     def placements(self) -> DataFrame:
-        """One row per use of a document: its ``key`` and ``origin``, the ``epoch``, its ``shard`` and its ``turn`` there."""
+        """One row per use of a document: its ``key`` and ``origin``, the ``epoch``, its ``shard`` and its ``turn``."""
         recipe = self._recipe
         uses = extend(self._laid_out(), epoch=f"explode(sequence(0, {math.ceil(recipe.most_epochs) - 1}))")
         taken = extend(uses, position="epoch * source_size + middle").where("position < target")
-        sharded = extend(taken, block=f"floor(position / {recipe.block_words})").join(self._blocks(), ["source_no", "block"])
+        blocked = extend(taken, block=f"floor(position / {recipe.block_words})")
+        sharded = blocked.join(self._blocks(), ["source_no", "block"])
         return project(sharded, [*_PLACE, "epoch", "shard"], turn=f"xxhash64({recipe.seed}, shard, epoch, key, origin)")
 
     def usage(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, its source's ``target``, the words ``taken``, and its ``shards``."""
+        """Per row: its ``size``, its source's size and ``target``, the words ``taken``, and into which ``shards``."""
         used = aggregate(self.placements(), _PLACE, shards="sort_array(collect_list(shard))")
         joined = extend(self._sized.join(used, _PLACE, "left"), shards="coalesce(shards, array())")
         counted = extend(joined, taken="size * size(shards)")

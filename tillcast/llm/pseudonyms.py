@@ -81,12 +81,16 @@ def _ssn(value: str, cipher: Feistel) -> str | None:
 def _date(value: str, cipher: Feistel) -> str | None:
     """Reads year first, else day first with dots and month first with slashes. All three name the same days."""
     separator = re.search("[-./]", value)[0]
-    order = ("year", "month", "day") if value[:4].isdigit() else {".": ("day", "month", "year"), "/": ("month", "day", "year")}[separator]
-    parts = dict(zip(order, map(int, value.split(separator))))
+    numbers = [int(part) for part in value.split(separator)]
     # A slashed date whose first number cannot be a month is day first, and so must its pseudonym be.
-    is_swapped = order[0] == "month" and parts["month"] > 12
-    if is_swapped:
-        order, parts = ("day", "month", "year"), {**parts, "month": parts["day"], "day": parts["month"]}
+    is_swapped = value[2] == "/" and numbers[0] > 12
+    if value[2] != separator:
+        order = ("year", "month", "day")
+    elif separator == "." or is_swapped:
+        order = ("day", "month", "year")
+    else:
+        order = ("month", "day", "year")
+    parts = dict(zip(order, numbers))
     try:
         day = date(**parts)
     except ValueError:

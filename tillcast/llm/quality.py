@@ -36,7 +36,7 @@ _GROUP = {"language": "to_json(array(lang))", "group": "to_json(array(lang, sour
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of the counts. Quartiles closer than ``least_spread``, as when most values are 0, count as that far apart."""
+    """A ratio of the counts. Its quartiles count as at least ``least_spread`` apart, even if most values are 0."""
 
     name: str
     ratio: str

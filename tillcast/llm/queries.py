@@ -118,9 +118,10 @@ def secret_scan(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     kinds = [rule.kind for rule in BASE_RULES]
-    counts = {f"n_{kind}": f"CAST(size(filter(spans, span -> span.kind = {literal(kind)})) AS BIGINT)" for kind in kinds}
+    counts = {f"n_{kind}": f"bigint(size(filter(spans, span -> span.kind = {literal(kind)})))" for kind in kinds}
     base = listed(f"filter(spans, span -> {is_in('span.kind', kinds)})")
-    found = SecretLedger(spark, output_dir or scratch_folder(spark, "secret-ledger")).scan(read_documents(spark, data_dir))
+    ledger = SecretLedger(spark, output_dir or scratch_folder(spark, "secret-ledger"))
+    found = ledger.scan(read_documents(spark, data_dir))
     return project(found, doc_id="place.doc_id", **counts, base_sha256=f"sha2({base}, 256)", spans=listed("spans"))
 
 

@@ -75,7 +75,7 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _findings(rule: Rule) -> str:
-    """A rule's matches in ``text``. A match ends at the summed lengths of the matches so far and the gaps before them."""
+    """A rule's matches in ``text``. Each ends at the summed lengths of the matches so far and the gaps before them."""
     pattern = literal(rule.pattern)
     matches = (
         f"zip_with(regexp_extract_all(text, {pattern}, 0), regexp_extract_all(text, {pattern}, {rule.group}), "
@@ -92,7 +92,9 @@ def _findings(rule: Rule) -> str:
 class SecretLedger(StoredTable):
     """The ledger in one folder: a row per blob and scan, with the ``rules`` that were run and their ``findings``."""
 
-    def scan(self, versions: DataFrame, identity: Sequence[str] = ("doc_id",), rules: Sequence[Rule] = RULES) -> DataFrame:
+    def scan(
+        self, versions: DataFrame, identity: Sequence[str] = ("doc_id",), rules: Sequence[Rule] = RULES
+    ) -> DataFrame:
         """Bring the ledger up to date with the ``text`` of all rows, and report on each of them.
 
         ``identity`` names the columns that tell where a text is from, such as a path and a commit. The result has them
@@ -123,7 +125,7 @@ class SecretLedger(StoredTable):
     def _spans(self, rules: Sequence[Rule]) -> DataFrame:
         """The findings of the given rules, for the blobs that have any."""
         findings = self.read_or_empty(_ENTRY).selectExpr("blob", "inline(findings)")
-        ranked = extend(findings, rank=f"CAST(array_position({literal_array(rule.version for rule in rules)}, rule) AS INT)")
+        ranked = extend(findings, rank=f"int(array_position({literal_array(rule.version for rule in rules)}, rule))")
         kind = f"element_at({literal_array(rule.kind for rule in rules)}, span.rank)"
         ordered = "sort_array(collect_list(struct(start, rank, end)))"
         spans = f"transform({ordered}, span -> struct({kind} AS kind, span.start AS start, span.end AS end))"

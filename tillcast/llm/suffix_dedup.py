@@ -1,7 +1,7 @@
 """Removing every long passage that occurs more than once, by sorting suffixes across the cluster.
 
 1. Each task sorts the suffixes that begin at its anchors (see ``anchors``) into runs. A suffix reaches to the end of
-   the last window that chose its anchor, and its payload holds the bytes back to the start of the first one.
+   the last window that chose its anchor, and its lead holds the bytes back to the start of the first one.
 2. Runs are cut at common splitters, front-coded and exchanged. A task merges the pieces of one range with a loser
    tree (see ``suffix_runs``). With more ranges than ``fan_out`` this takes several levels, so pieces never get tiny.
 3. The merge yields the suffixes in order with their common prefixes. Two suffixes mark a repeat if what they share
@@ -67,7 +67,7 @@ class Sorting:
 
 
 def _suffixes(batch: pa.RecordBatch, length: int, is_frequent: np.ndarray) -> Iterator[list[tuple[bytes, bytes]]]:
-    """Each anchor's suffix and payload, a stretch at a time. The payload is the bytes before it, reversed, and its place.
+    """Each anchor's suffix and payload, a stretch at a time. The payload is its lead, reversed, and its place.
 
     Stretches overlap by one byte less than a window, so each window is in just one, however long its text is.
     """
@@ -125,7 +125,7 @@ def _meet(group: list[list], others: list[list], after: int, length: int) -> lis
 
 
 def _repeats(run: Iterable[Item], length: int) -> Iterator[Span]:
-    """The repeated span around each anchor that has one, by a bottom-up walk of the suffix tree that the run implies."""
+    """The repeated span around each anchor that has one, by a bottom-up walk of the run's implied suffix tree."""
     core = core_length(length)
     open_nodes: list[tuple[int, list[list]]] = []
     previous = None
@@ -161,7 +161,8 @@ class _MergeSort:
         """Cut a run into the ranges of a level. On the last one, all pieces of a range go to one merger."""
         splitters, fan_out, spans = self.splitters.value, self.sorting.fan_out, []
         width, merger = fan_out**level, number // fan_out if level else 0
-        for place, items in groupby(_without_copies(run, spans), lambda item: bisect_right(splitters, item[1]) // width):
+        distinct = _without_copies(run, spans)
+        for place, items in groupby(distinct, lambda item: bisect_right(splitters, item[1]) // width):
             yield self._rows(_PIECE, [(place, merger, suffix_runs.pack(list(items)))])
         yield self._rows(_SPAN, spans)
 
@@ -207,12 +208,13 @@ def _frequent_cores(sample: DataFrame, length: int, sorting: Sorting) -> np.ndar
             yield pa.record_batch(list(np.unique(both, return_counts=True)), ["core", "times"])
 
     counts = aggregate(sample.mapInArrow(count, "core bigint, times bigint"), ["core"], times="sum(times)")
-    top = counts.where(f"times >= {sorting.frequent_from}").orderBy(F.desc("times"), "core").limit(sorting.most_frequent)
+    frequent = counts.where(f"times >= {sorting.frequent_from}")
+    top = frequent.orderBy(F.desc("times"), "core").limit(sorting.most_frequent)
     return top.select("core").toArrow()["core"].to_numpy().astype(np.uint32)
 
 
 def _splitters(sample: DataFrame, length: int, frequent: Broadcast, ranges: int) -> list[bytes]:
-    """Up to ``ranges - 1`` strings that cut the suffixes evenly. None is longer than a core, so none parts equal cores."""
+    """Up to ``ranges - 1`` strings that cut the suffixes evenly. No longer than a core, they never part equal cores."""
     size = min(core_length(length), 16)
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,8 +271,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, sorting: Sorting = Sortin
     any other row, even one with the same id. No occurrence is spared, and a cut may fall inside a character. A null
     text is empty, and texts shorter than ``length`` stay whole.
     """
-    spans = aggregate(repeated_spans(docs, length, sorting), ["key"], spans="sort_array(collect_set(struct(start, end)))")
+    found = repeated_spans(docs, length, sorting)
+    spans = aggregate(found, ["key"], spans="sort_array(collect_set(struct(start, end)))")
     marked = project(keyed_texts(docs).join(spans, "key", "left"), ["text", "spans"], doc_id="CAST(doc_id AS BIGINT)")
-    cleaned = marked.mapInArrow(_cut_out, "doc_id bigint, kept binary, removed array<struct<start: bigint, end: bigint>>")
+    schema = "doc_id bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
+    cleaned = marked.mapInArrow(_cut_out, schema)
     counted = extend(cleaned, n_removed="aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return extend(counted, n_bytes="length(kept) + n_removed")

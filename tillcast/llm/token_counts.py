@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillcast.llm.batches import arrow_schema, offsets_of, text_function, text_slices
-from tillcast.llm.documents import KEY, TEXT, keyed_texts
+from tillcast.llm.documents import KEY, KEY_TYPE, TEXT, keyed_texts
 from tillcast.llm.edits import Edit, edited
 from tillcast.llm.tokenizer import CUT_CONTEXT, PieceEncoder, SharedTokenizer
 from tillcast.operators.columns import aggregate, extend, project
@@ -25,7 +25,7 @@ LEAF_PIECES = 32
 
 _CHARS, _TOKENS = 0, 1
 _TREE = "array<bigint>"
-_RECOUNTED = f"doc_id bigint, old_key struct<id: bigint, variant: bigint>, tree {_TREE}, text string, n_edits bigint, n_chars_encoded bigint"
+_RECOUNTED = f"doc_id bigint, old_key {KEY_TYPE}, tree {_TREE}, text string, n_edits bigint, n_chars_encoded bigint"
 
 
 class CountTree:

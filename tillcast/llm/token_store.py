@@ -25,7 +25,9 @@ from tillcast.sources.stored import VersionedFolder
 
 SEGMENT_TOKENS = 1 << 18
 
-_SEGMENT = f"part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, levels array<{LEVEL_TYPE}>"
+_SEGMENT = f"""
+    part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, levels array<{LEVEL_TYPE}>
+"""
 _PART = "part int, part_start bigint"
 
 # Small row groups bound what a reader holds; by default the writer would look at their size every hundred rows.
@@ -88,28 +90,27 @@ class TokenStore(VersionedFolder):
                 ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
                 lengths = encoded.value_lengths().to_numpy().astype(np.int64) + 1
                 offsets = offsets_of(lengths)
-                segments = [
-                    {
+                for rows in slice_bounds(lengths, segment_tokens):
+                    own = ids[offsets[rows.start] : offsets[rows.stop]]
+                    segment = {
                         "part": batch["part"][0].as_py(),
-                        "offset": written + offsets[rows.start],
-                        "n_tokens": lengths[rows].sum(),
+                        "offset": written,
+                        "n_tokens": len(own),
                         "doc_ids": batch["doc_id"][rows].to_pylist(),
                         "lengths": lengths[rows],
-                        "levels": [
-                            level.to_row() for level in direct_codes.encode(ids[offsets[rows.start] : offsets[rows.stop]])
-                        ],
+                        "levels": [level.to_row() for level in direct_codes.encode(own)],
                     }
-                    for rows in slice_bounds(lengths, segment_tokens)
-                ]
-                written += len(ids)
-                yield pa.RecordBatch.from_pylist(segments, schema)
+                    written += len(own)
+                    yield pa.RecordBatch.from_pylist([segment], schema)
 
-        ordered = keyed_texts(docs).repartitionByRange(tasks_for(docs), "key.id", "key.variant")
-        parted = project(ordered.sortWithinPartitions("key.id", "key.variant"), ["doc_id", "text"], part="spark_partition_id()")
+        order = ["key.id", "key.variant"]
+        ordered = keyed_texts(docs).repartitionByRange(tasks_for(docs), *order).sortWithinPartitions(*order)
+        parted = project(ordered, ["doc_id", "text"], part="spark_partition_id()")
         with self.new_version() as version:
             path = self.folder / version.name
             parted.mapInArrow(encode_part, _SEGMENT).write.options(**_FILE_OPTIONS).parquet(f"{path}/segments")
-            sizes = aggregate(self.spark.read.schema(_SEGMENT).parquet(f"{path}/segments"), ["part"], size="sum(n_tokens)")
+            segments = self.spark.read.schema(_SEGMENT).parquet(f"{path}/segments")
+            sizes = aggregate(segments, ["part"], size="sum(n_tokens)")
             project(sizes, ["part"], part_start="sum(size) OVER (ORDER BY part) - size").write.parquet(f"{path}/parts")
 
     def segments(self) -> DataFrame:
@@ -120,7 +121,7 @@ class TokenStore(VersionedFolder):
         return project(placed, ["n_tokens", "doc_ids", "lengths", "levels"], start="part_start + offset")
 
     def documents(self) -> DataFrame:
-        """Every document's ``doc_id``, ``start``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers."""
+        """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids`` as little-endian unsigned 32-bit integers."""
         return self.segments().mapInArrow(_decode_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
@@ -133,4 +134,4 @@ class TokenStore(VersionedFolder):
         )
         inside = near.where("position >= start AND position < start + n_tokens")
         asked = segments.join(aggregate(inside, ["start"], positions="collect_list(position)"), "start")
-        return asked.select("start", "levels", "positions").mapInArrow(_read_positions, "position bigint, token_id bigint")
+        return asked.drop("doc_ids", "lengths").mapInArrow(_read_positions, "position bigint, token_id bigint")

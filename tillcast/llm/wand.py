@@ -76,7 +76,7 @@ class BlockMaxIndex:
         return np.searchsorted(self.keys, self.keys[cursors] - self.entries[cursors] + np.minimum(targets, self.end))
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
-        """Every query, entry and score at or above a positive threshold, given distinct pairs of query and term number."""
+        """Every query, entry and score from a positive threshold on, given distinct pairs of query and term number."""
         least, found = int(threshold * SCALE), []
         cursors = self.list_starts[terms]
         while len(cursors):
@@ -97,7 +97,7 @@ class BlockMaxIndex:
             own = _run_numbers(starts, len(queries))
             cursors[behind] = self._seek(cursors[behind], pivots[behind])
 
-            # The blocks around the pivot bound it more tightly. If they fall short, so does all up to the first one's end.
+            # The blocks at the pivot bound it more tightly. If they fall short, so does all until the first one ends.
             is_promising = np.add.reduceat(self.block_max[cursors] * behind, starts) >= least
             scored = np.flatnonzero(is_promising[own] & (self.entries[cursors] == pivots))
             scores = np.bincount(own[scored], self.weights[cursors[scored]], len(starts))
