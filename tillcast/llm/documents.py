@@ -19,8 +19,10 @@ LAST_ID = 2**63 - 1
 
 TEXT = "coalesce(text, '')"
 RANK = f"coalesce(CAST(doc_id AS BIGINT), {LAST_ID})"
-KEY = f"named_struct('id', {RANK}, 'variant', xxhash64({TEXT}))"
 KEY_TYPE = "struct<id: bigint, variant: bigint>"
+# The cast gives the fields the nullable type that they have once stored. A join would otherwise add its own, and then
+# a grouping by the key could not reuse the join's partitioning.
+KEY = f"CAST(struct({RANK}, xxhash64({TEXT})) AS {KEY_TYPE})"
 
 # All columns as one value, out of the way of an operator's own; ``unpack`` brings them back.
 WHOLE_ROW = "struct(*)"
