@@ -10,21 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.literals import literal, quoted
 from tillcast.operators.columns import aggregate, extend, project
 from tillcast.operators.concurrency import in_parallel
+from tillcast.sources.csv_records import DIALECT, FILE, read_fields, read_header
 from tillcast.sources.files import Folder
 from tillcast.sources.schemas import TABLE_COLUMNS, TYPED_DATES
 
 SUFFIX = ".csv"
 
-# RFC 4180: a quote is escaped by doubling it, and white space belongs to the field.
-DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DAY_OR_MIDNIGHT = r"^ *[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T]00:00(:00(\.0+)?)?)? *\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
@@ -64,19 +57,37 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV part files, each with a header. Nulls and empty texts become empty fields."""
-    frame.write.options(**DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    writer = frame.write.options(**DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.csv(path, header=True)
+
+
+def typed_field(field: str, data_type: str) -> str:
+    """A column of ``read_fields`` as the given type. A field that is not empty and cannot be read ends the job.
+
+    Whole numbers may be written like ``3.0``, as tools do that hold a column with gaps as floating point.
+    """
+    if data_type == "string":
+        return field
+    without_zeros = f"IF(contains({field}, '.'), regexp_replace({field}, '[.]0*$', ''), {field})"
+    forms = {
+        "int": without_zeros,
+        "bigint": without_zeros,
+        "date": f"IF({field} RLIKE {literal(_DAY_OR_MIDNIGHT)}, {field}, NULL)",
+    }
+    refusal = f"raise_error(concat('Cannot read ', {field}, {literal(f' as the {data_type} {field} in ')}, {FILE}))"
+    return f"IF({field} IS NULL, NULL, coalesce(try_cast({forms.get(data_type, field)} AS {data_type}), {refusal}))"
 
 
 def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read an export whose header must name the declared columns. Empty and unreadable fields become null."""
-    # Only text can hold a line break, so the files of a table without text can be split between tasks.
-    reader = spark.read.options(**DIALECT, enforceSchema=False, multiLine="string" in columns.values())
-    return reader.schema(", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())).csv(path)
+    """Read an export whose header must name the declared columns. Empty fields are null and unreadable ones refused."""
+    fields = read_fields(spark, [path], list(columns), has_text="string" in columns.values())
+    return project(fields, **{name: typed_field(quoted(name), data_type) for name, data_type in columns.items()})
 
 
 def read_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an export with the columns that its header names, all as text."""
-    return spark.read.options(**DIALECT, multiLine=True).csv(path)
+    names = read_header(spark, [path])
+    return read_fields(spark, [path], names).drop(FILE) if names else spark.range(0).select()
 
 
 def typed_day(text: str) -> str:

@@ -52,7 +52,7 @@ class LoadedFeeds:
 
     def load(self, tables: Tables) -> None:
         """Check the feeds' schemas, then sort their rows into the two areas, in place of any earlier load."""
-        tables.check(FEEDS)
+        tables.check(FEEDS, needs_load_time=True)
 
         def load_one(feed: str) -> None:
             judged = add_outcome(tables[feed], FEEDS[feed])

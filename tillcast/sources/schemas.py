@@ -102,6 +102,11 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+LOAD_TIME = "loaded_at"
+
+# Daily totals as the tills send them in. A day may come again with corrected amounts, and the latest load counts.
+FEED_COLUMNS = {"sales_feed": TABLE_COLUMNS["daily_sales"] | {LOAD_TIME: "timestamp_ntz"}}
+
 # Dates that people typed. They are stored as text, and parsed when an export is loaded.
 TYPED_DATES = {"customers": ("signup_date",)}
 
@@ -115,12 +120,13 @@ class SchemaMismatch(ValueError):
 
 def table_schema(table: str) -> str:
     """A table's declared schema as a DDL string."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in TABLE_COLUMNS[table].items())
+    return ", ".join(f"{name} {data_type}" for name, data_type in (TABLE_COLUMNS | FEED_COLUMNS)[table].items())
 
 
-def check_schema(frame: DataFrame, table: str) -> None:
+def check_schema(frame: DataFrame, table: str, needs_load_time: bool = False) -> None:
     """Refuse a frame that lacks a declared column of ``table`` or has it with a type that does not fit."""
-    found = dict(frame.dtypes)
+    found = ({} if needs_load_time else {LOAD_TIME: "timestamp_ntz"}) | dict(frame.dtypes)
+    found |= {name: "string" for name in TYPED_DATES.get(table, ()) if found.get(name) == "date"}
     faults = [
         f"{name} is {found.get(name, 'missing')}, expected {data_type}"
         for name, data_type in TABLE_COLUMNS[table].items()

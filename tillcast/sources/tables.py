@@ -6,25 +6,34 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.operators.columns import project
 from tillcast.operators.concurrency import in_parallel
+from tillcast.operators.joins import lookup
 from tillcast.sources.csv_files import read_declared
 from tillcast.sources.files import Folder
-from tillcast.sources.schemas import TABLE_COLUMNS, check_schema, table_schema
+from tillcast.sources.schemas import TABLE_COLUMNS, TYPED_DATES, check_schema, table_schema
 
 
 class Tables:
     """Reads ``<table>.parquet``, or else ``<table>.csv``, with the table's declared schema: ``tables["reviews"]``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, shops: DataFrame | None = None):
         self.spark = spark
         self.folder = Folder(spark, data_dir)
+        self._shops = shops
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            rows = self._open(table)
+            is_narrowed = self._shops is not None and "shop_id" in rows.columns
+            self._opened[table] = lookup(rows, self._shops, ["shop_id"], "inner") if is_narrowed else rows
         return self._opened[table]
 
+    def of_shops(self, shops: DataFrame) -> Tables:
+        """The same tables without the rows of other shops than these, which lists each ``shop_id`` once."""
+        return Tables(self.spark, self.folder.path, shops)
+
     def all(self) -> dict[str, DataFrame]:
         return {table: self[table] for table in TABLE_COLUMNS}
 
@@ -34,9 +43,14 @@ class Tables:
     def _open(self, table: str) -> DataFrame:
         if self._is_csv(table):
             return read_declared(self.spark, self.folder / f"{table}.csv", TABLE_COLUMNS[table])
-        return self.spark.read.schema(table_schema(table)).parquet(self.folder / f"{table}.parquet")
-
-    def check(self, tables: Iterable[str]) -> None:
+        path = self.folder / f"{table}.parquet"
+        if table in TYPED_DATES:
+            # An import stores these dates parsed.
+            declared = {name: f"CAST({name} AS {data_type})" for name, data_type in TABLE_COLUMNS[table].items()}
+            return project(self.spark.read.parquet(path), **declared)
+        return self.spark.read.schema(table_schema(table)).parquet(path)
+
+    def check(self, tables: Iterable[str], needs_load_time: bool = False) -> None:
         """Refuse Parquet tables that lack a declared column, which would otherwise be read as nulls.
 
         The header of a CSV table is checked whenever it is read.
@@ -44,6 +58,6 @@ class Tables:
 
         def check_one(table: str) -> None:
             if not self._is_csv(table):
-                check_schema(self.spark.read.parquet(self.folder / f"{table}.parquet"), table)
+                check_schema(self.spark.read.parquet(self.folder / f"{table}.parquet"), table, needs_load_time)
 
         in_parallel(self.spark, check_one, tables)
