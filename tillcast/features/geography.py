@@ -57,7 +57,9 @@ def add_customer_region(rows: DataFrame, regions: DataFrame, keys_from: DataFram
 def reviews_by_region(reviews: DataFrame, regions: DataFrame, series: Series = PER_SHOP) -> DataFrame:
     """The ``review_count`` per series, day and region. Reviews count with or without a rating."""
     by_region = Series((*series.keys, "region"), series.date)
-    counts = reduce_to_days(add_customer_region(reviews, regions), by_region, "review_date", review_count="count(*)")
+    # A filter cannot pass the salt of a lookup on its way to the scan, so it comes first.
+    dated = add_customer_region(reviews.where("review_date IS NOT NULL"), regions)
+    counts = reduce_to_days(dated, by_region, "review_date", review_count="count(*)")
     return project(counts, [*series.grain, "region", "review_count"])
 
 

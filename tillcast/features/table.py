@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,13 @@ from tillcast.features.promotions import PROMOTION_FEATURES, promotion_signal
 from tillcast.features.returns import RETURN_FEATURES, daily_returns, return_signal
 from tillcast.features.reviews import REVIEW_FEATURES, review_signal
 from tillcast.features.shipments import SHIPMENT_FEATURES, shipment_signal
-from tillcast.features.traffic import TRAFFIC_SOURCES, TRAFFIC_TOTALS, traffic_feature_names, traffic_signal
+from tillcast.features.traffic import (
+    TRAFFIC_SOURCES,
+    TRAFFIC_TOTALS,
+    find_sources,
+    traffic_feature_names,
+    traffic_signal,
+)
 from tillcast.functions.dates import each_day
 from tillcast.functions.literals import array_of, literal
 from tillcast.operators.columns import aggregate, extend, project, stack
@@ -46,14 +52,29 @@ BOOKED = "is_booked"
 
 @dataclass(frozen=True)
 class FeatureOptions:
-    """What the series are, and the settings of the feature blocks that have any. The defaults give 152 features."""
+    """What the series are, and the settings of the feature blocks that have any. The defaults give 152 features.
+
+    With ``sources`` set to ``None``, every traffic source in the data gets its columns.
+    """
 
     series: Series = PER_SHOP
     history: History = HISTORY
     holidays: Holidays = HOLIDAYS
-    sources: tuple[str, ...] = TRAFFIC_SOURCES
+    sources: tuple[str, ...] | None = TRAFFIC_SOURCES
     top_cities: tuple[str, ...] = TOP_CITIES
 
+    def with_sources(self, tables: Tables, record: str | None = None) -> FeatureOptions:
+        """These options with the sources named. With a ``record`` folder, all runs get those that the first found."""
+        if self.sources is not None:
+            return self
+        stored = record and StoredTable(tables.spark, record)
+        if stored and stored.exists():
+            return replace(self, sources=tuple(stored.notes()))
+        sources = find_sources(tables["web_traffic"])
+        if stored:
+            stored.replace(tables.spark.createDataFrame(zip(sources), "traffic_source string"), notes=sources)
+        return replace(self, sources=sources)
+
     @property
     def blocks(self) -> dict[str, tuple[str, ...]]:
         """The names of the features by block, in their fixed order."""
@@ -74,6 +95,12 @@ class FeatureOptions:
     def names(self) -> tuple[str, ...]:
         return tuple(name for block in self.blocks.values() for name in block)
 
+    @property
+    def side_names(self) -> tuple[str, ...]:
+        """The features that come from other tables than the sales."""
+        own = {*CALENDAR_FEATURES, *HOLIDAY_FEATURES, *self.history.names}
+        return tuple(name for name in self.names if name not in own)
+
     @property
     def known_ahead(self) -> set[str]:
         """The features that do not depend on the targets, and so are known for a day before it is forecast."""
@@ -131,12 +158,16 @@ def build_features(
 
     Each side table is first reduced to days, which spreads even one dominant shop over all tasks.
     """
-    series = options.series
-    booked = BOOKED if BOOKED in sales.columns else "true"
+    options, series = options.with_sources(tables), options.series
+
+    def is_wanted(names: Iterable[str]) -> bool:
+        return wanted is None or any(name in wanted for name in names)
 
-    def of_sales(add_features: Callable[..., DataFrame], **settings: object) -> Signal:
-        given = [name for name in sales.columns if name not in series.grain]
-        return Signal(sales, lambda rows: add_features(rows, series, **settings).drop(*given))
+    def add_own_features(days: DataFrame) -> DataFrame:
+        if is_wanted(HOLIDAY_FEATURES):
+            booked = BOOKED if BOOKED in sales.columns else "true"
+            days = add_holiday_features(days, series, options.holidays, booked=booked)
+        return add_history_features(days, series, options.history) if is_wanted(options.history.names) else days
 
     def geography() -> Signal:
         regions = customer_regions(tables["customers"], tables["zip_regions"])
@@ -151,11 +182,9 @@ def build_features(
         (PROMOTION_FEATURES, lambda: promotion_signal(tables["promotions"], sales, series)),
         (INVENTORY_FEATURES, lambda: inventory_signal(tables["inventory"], series)),
         (TRAFFIC_TOTALS, lambda: traffic_signal(tables["web_traffic"], series, options.sources)),
-        (HOLIDAY_FEATURES, lambda: of_sales(add_holiday_features, holidays=options.holidays, booked=booked)),
-        (options.history.names, lambda: of_sales(add_history_features, history=options.history)),
     ]
-    signals = [build() for names, build in blocks if wanted is None or any(name in wanted for name in names)]
-    featured = add_calendar_features(attach_signals(sales, series, *signals), series)
+    signals = [build() for names, build in blocks if is_wanted(names)]
+    featured = add_calendar_features(attach_signals(sales, series, *signals, enrich=add_own_features), series)
     built = set(featured.columns)
     return project(featured, [*sales.columns, *(name for name in options.names if name in built)])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from tillcast.operators.signals import Signal, windows
 # The sources that get a column of their own. Other and missing sources count only in the totals.
 TRAFFIC_SOURCES = ("direct", "email", "organic search", "paid search", "referral", "social")
 
+# Each source takes two columns, and a table cannot be arbitrarily wide.
 MOST_SOURCES = 500
 
 TRAFFIC_TOTALS = {
@@ -25,11 +27,25 @@ TRAFFIC_TOTALS = {
 }
 
 
+def source_name(source: str) -> str:
+    return "wt_src_" + source.replace(" ", "_")
+
+
+def source_columns(sources: Sequence[str]) -> dict[str, str]:
+    """Each source's column. Where names would clash, even by case alone, the later ones are numbered."""
+    columns, taken = {}, set()
+    for source in sources:
+        names = chain([source_name(source)], (f"{source_name(source)}_{number}" for number in count(2)))
+        columns[source] = next(name for name in names if taken.isdisjoint({name.lower(), f"{name.lower()}_roll7"}))
+        taken |= {columns[source].lower(), f"{columns[source].lower()}_roll7"}
+    return columns
+
+
 def _measures(sources: Sequence[str]) -> dict[str, str]:
     """A source's sessions are null on a day without a row from it."""
     return TRAFFIC_TOTALS | {
-        "wt_src_" + source.replace(" ", "_"): f"sum(IF(traffic_source = {literal(source)}, nvl(sessions, 0), NULL))"
-        for source in sources
+        column: f"sum(IF(traffic_source = {literal(source)}, nvl(sessions, 0), NULL))"
+        for source, column in source_columns(sources).items()
     }
 
 
@@ -46,8 +62,9 @@ def traffic_feature_names(sources: Sequence[str]) -> tuple[str, ...]:
 
 
 def find_sources(traffic: DataFrame) -> tuple[str, ...]:
-    """The sources that occur in the data, sorted, for when they are not known in advance."""
-    found = traffic.select("traffic_source").dropna().distinct().take(MOST_SOURCES + 1)
+    """The sources that occur on dated rows, sorted, for when they are not known in advance."""
+    named = traffic.dropna(subset=["traffic_date", "traffic_source"])
+    found = named.select("traffic_source").distinct().take(MOST_SOURCES + 1)
     if len(found) > MOST_SOURCES:
         raise ValueError(f"More than {MOST_SOURCES} traffic sources: name the ones that should get a column")
     return tuple(sorted(source for (source,) in found))

@@ -37,12 +37,15 @@ def defaults(values: Mapping[str, int | float]) -> Expressions:
     return {name: f"coalesce({name}, {literal(value)})" for name, value in values.items()}
 
 
-def attach_signals(days: DataFrame, series: Series, *signals: Signal) -> DataFrame:
+def attach_signals(
+    days: DataFrame, series: Series, *signals: Signal, enrich: Callable[[DataFrame], DataFrame] = lambda days: days
+) -> DataFrame:
     """Add the signals' features to ``days``, which has one row per series and day and keeps exactly those rows.
 
     The days and the daily rows of every signal are shuffled once, by series and while they are still narrow. In the
     one stage that follows, each signal derives its features and packs them into a struct, and the rows of a day are
-    merged by grouping. The wide result is thus never shuffled, and nothing is broadcast.
+    merged by grouping. The wide result is thus never shuffled, and nothing is broadcast. ``enrich`` may add features
+    that the days give themselves in that stage, which spares reading them again.
     """
     partitions = series.partitions_for(days)
 
@@ -52,13 +55,16 @@ def attach_signals(days: DataFrame, series: Series, *signals: Signal) -> DataFra
 
     slots = {f"_signal{number}": signal for number, signal in enumerate(signals)}
     parts = [packed(signal.derive(series.spread(signal.daily, partitions)), slot) for slot, signal in slots.items()]
-    timeline = stack([packed(series.spread(days, partitions), "_day"), *parts])
-    merged = aggregate(timeline, series.grain, **{slot: f"first({slot}, true)" for slot in ("_day", *slots)})
+    enriched = enrich(series.spread(days, partitions))
+    given = [name for name in days.columns if name not in series.grain]
+    own = [name for name in enriched.columns if name not in days.columns]
+    timeline = stack([project(enriched, series.grain, _day=struct_of(given), _own=struct_of(own)), *parts])
+    merged = aggregate(timeline, series.grain, **{slot: f"first({slot}, true)" for slot in ("_day", "_own", *slots)})
 
-    result = merged.where("_day IS NOT NULL").selectExpr(*series.grain, "_day.*", *slots)
+    result = merged.where("_day IS NOT NULL").selectExpr(*series.grain, "_day.*", "_own", *slots)
     for slot, signal in slots.items():
         result = _unpack(result, series, slot, signal)
-    return result
+    return result.selectExpr("* EXCEPT (_own)", "_own.*")
 
 
 def _unpack(days: DataFrame, series: Series, slot: str, signal: Signal) -> DataFrame:

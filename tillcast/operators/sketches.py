@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 
 from tillcast.functions.literals import literal
 from tillcast.operators.columns import aggregate, project
-from tillcast.operators.sizes import fits_one_task
+from tillcast.operators.sizes import fits_one_task, input_bytes, task_bytes
 
 # A theta sketch of 2**14 hashes counts exactly up to that size and has a standard error of 0.8% beyond it.
 # It keeps the smallest hashes, so neither the order of the rows nor repeats change its estimate.
 DISTINCT_PRECISION = 14
 
-# A value is hot from this share of the rows on, so there are never more than a thousand hot values.
-HOT_SHARE = 0.002
+# A value is hot if its rows would fill a task. As a share of all rows, that is held between these two, so there are
+# never more than 20,000 hot values. Any smaller ones that are still too large are left to adaptive execution.
+LEAST_HOT_SHARE, MOST_HOT_SHARE = 0.0001, 0.002
 
 
 def distinct_sketch(value: str) -> str:
@@ -53,4 +54,5 @@ def hot_values(frame: DataFrame, value: str) -> list:
     """
     if frame.isStreaming or fits_one_task(frame):
         return []
-    return [row["item"] for row in heavy_hitters(frame, value, HOT_SHARE).collect()]
+    share = min(max(task_bytes(frame) / input_bytes(frame), LEAST_HOT_SHARE), MOST_HOT_SHARE)
+    return [row["item"] for row in heavy_hitters(frame, value, share).collect()]

@@ -9,11 +9,13 @@ from tillcast.features.returns import daily_returns, return_signal
 from tillcast.features.reviews import review_signal
 from tillcast.features.shipments import shipment_signal
 from tillcast.features.table import forecast_days, sales_before
-from tillcast.functions.literals import literal
-from tillcast.operators.columns import extend, project
+from tillcast.functions.literals import literal, quoted
+from tillcast.operators.columns import extend, fan_out, project
 from tillcast.operators.series import PER_SHOP, Series
 from tillcast.operators.signals import Signal, attach_signals
 from tillcast.settings import PERIODS, TARGETS, Periods
+from tillcast.sources.scratch import scratch_folder
+from tillcast.sources.stored import StoredTable
 from tillcast.sources.tables import Tables
 
 _TRAFFIC_DAYS = Series(PER_SHOP.keys, "traffic_date")
@@ -89,6 +91,26 @@ def traffic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_sales_days(tables, traffic.traffic_signal(tables["web_traffic"]))
 
 
+def discovered_source_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store lagged and trailing sessions for every traffic source in the data, and return them one source per row.
+
+    The stored table has two columns per source. Its notes list the sources in order, with those columns.
+    """
+    output_dir = output_dir or scratch_folder(spark, "features")
+    tables = Tables(spark, data_dir)
+    sources = traffic.find_sources(tables["web_traffic"])
+    columns = {source: (name, f"{name}_roll7") for source, name in traffic.source_columns(sources).items()}
+    featured = _on_sales_days(tables, traffic.traffic_signal(tables["web_traffic"], sources=sources))
+    wide = project(featured, [*PER_SHOP.grain, *(name for pair in columns.values() for name in pair)])
+    notes = {"sources": [{"traffic_source": source, "columns": pair} for source, pair in columns.items()]}
+    stored = StoredTable(spark, f"{output_dir}/source_features").replace(wide, notes=notes)
+
+    names = ("traffic_source", "feature_name", "sessions_lag1", "sessions_roll7")
+    rows = [(literal(one), literal(traffic.source_name(one)), *map(quoted, pair)) for one, pair in columns.items()]
+    variants = (dict(zip(names, row)) for row in rows or [("''", "''", "0D", "0D")])
+    return fan_out(stored if rows else stored.where("false"), PER_SHOP.grain, variants)
+
+
 def promo_effective_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every promotion's discount as a rate, whether it is a percentage or a fixed amount."""
     rated = promotions.add_effective_rate(Tables(spark, data_dir)["promotions"])

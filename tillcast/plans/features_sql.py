@@ -349,3 +349,19 @@ FROM (
     GROUP BY ALL
 ) USING (shop_id, sales_date)
 """
+
+DISCOVERED_SOURCE_FEATURES = f"""
+WITH dated AS (SELECT *, traffic_date AS sales_date FROM web_traffic WHERE traffic_date IS NOT NULL),
+sources AS (SELECT DISTINCT traffic_source FROM dated WHERE traffic_source IS NOT NULL),
+daily AS (SELECT shop_id, sales_date, traffic_source, sum(coalesce(sessions, 0)) AS sessions FROM dated GROUP BY ALL),
+lagged AS (
+    SELECT shop_id, sales_date, traffic_source,
+           (lag(sessions) OVER series)::DOUBLE AS sessions_lag1, avg(sessions) {_previous(7)} AS sessions_roll7
+    FROM (SELECT DISTINCT shop_id, sales_date FROM dated) CROSS JOIN sources
+    LEFT JOIN daily USING (shop_id, sales_date, traffic_source)
+    WINDOW series AS (PARTITION BY shop_id, traffic_source ORDER BY sales_date)
+)
+SELECT shop_id, sales_date, traffic_source, 'wt_src_' || replace(traffic_source, ' ', '_') AS feature_name,
+       sessions_lag1, sessions_roll7
+FROM daily_sales CROSS JOIN sources LEFT JOIN lagged USING (shop_id, sales_date, traffic_source)
+"""
