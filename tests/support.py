@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -12,7 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.schemas import TABLE_COLUMNS
+from tillcast.models.trees import TreeSettings
+from tillcast.models.tuning import Effort
+from tillcast.sources.schemas import FEED_COLUMNS, TABLE_COLUMNS
+
+FEW_TREES = Effort(trials=2, tree_counts=(2, 3), fixed=TreeSettings(tree_count=4, learning_rate=0.5, max_depth=4))
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -31,7 +37,8 @@ def day(number: int) -> date:
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """An input table from rows that name only the columns they care about; the others are null."""
-    schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in TABLE_COLUMNS[table].items()])
+    columns = (TABLE_COLUMNS | FEED_COLUMNS)[table]
+    schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in columns.items()])
     return pa.Table.from_pylist(rows, schema)
 
 
@@ -49,6 +56,16 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def shuffled_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_COLUMNS:

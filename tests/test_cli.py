@@ -1,7 +1,8 @@
 import pytest
 
-from tests.support import read_export
+from tests.support import day, read_export, write_tables
 from tillcast import cli
+from tillcast.models.tuning import Effort
 from tillcast.sources.stored import StoredTable
 
 
@@ -28,3 +29,40 @@ def test_features_can_use_other_sources_and_later_tet_dates(spark, awkward_dir,
     assert not table.read().where("wt_src_affiliate > 0").isEmpty()
     assert table.read().where("sales_date = DATE '2025-01-01'").first().days_to_tet == 28
     assert len(read_export(tmp_path / "csv")) == table.read().count()
+
+
+def test_traffic_sources_are_taken_from_the_data_even_if_their_names_clash(spark, tmp_path):
+    sources = {"organic search": 1, "organic_search": 2, "Mail.ru": 3, "mail.ru": 4}
+    sales = [{"shop_id": 1, "sales_date": day(number), "revenue": 1, "cogs": 1} for number in (1, 2)]
+    traffic = [
+        {"shop_id": 1, "traffic_date": day(number), "traffic_source": source, "sessions": sessions}
+        for number in (1, 2)
+        for source, sessions in sources.items()
+    ]
+    data_dir = write_tables(tmp_path / "data", {"daily_sales": sales, "web_traffic": traffic})
+    cli.main(["daily_feature_table", "--data-dir", data_dir, "--output-dir", str(tmp_path)])
+
+    second_day = StoredTable(spark, f"{tmp_path}/daily_features").read().where("revenue_lag1 = 1").first()
+    columns = ["wt_src_organic_search", "wt_src_organic_search_2", "wt_src_Mail.ru", "wt_src_mail.ru_2"]
+    assert [second_day[name] for name in columns] == [1, 2, 3, 4]
+
+
+def test_training_has_the_same_defaults_as_in_python_and_takes_other_counts(spark, monkeypatch):
+    def job(spark, effort=Effort()):
+        """Records its effort."""
+        efforts.append(effort)
+        return spark.range(0)
+
+    efforts = []
+    monkeypatch.setattr(cli, "jobs", lambda: {"job": job})
+    cli.main(["job"])
+    cli.main(["job", "--trials", "7", "--folds", "5", "--tree-counts", "20", "40"])
+    assert efforts == [Effort(), Effort(trials=7, folds=5, tree_counts=(20, 40))]
+
+
+def test_the_leak_guard_stores_inputs_and_targets_apart(spark, awkward_dir, tmp_path):
+    cli.main(["leak_guard_split", "--data-dir", awkward_dir, "--output-dir", str(tmp_path)])
+    for side in ("train", "validation"):
+        inputs, targets = (StoredTable(spark, f"{tmp_path}/{side}_{part}").read() for part in ("inputs", "targets"))
+        assert (inputs.columns, targets.columns) == (["shop_id", "sales_date"], [*inputs.columns, "revenue", "cogs"])
+        assert inputs.count() == targets.count() > 0

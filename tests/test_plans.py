@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tillcast.features.table import GROUP_FEATURES, build_features, total_sales
+from tillcast.models import hybrid
+from tillcast.models.inputs import prepare_inputs
+from tillcast.models.splits import Folds
 from tillcast.plans import baselines, features, questions, reports
 from tillcast.sources.tables import Tables
 
@@ -51,3 +54,29 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "PushedFilters: [EqualNullSafe(order_status,cancelled)]" in plan
     assert "ReadSchema: struct<order_status:string,payment_method:string>" in plan
     assert "review_text" not in plan_of(features.geography_features(spark, sample_dir))
+
+
+def test_filters_reach_the_scan_where_a_lookup_is_salted(spark, sample_dir, as_if_large):
+    plan = plan_of(features.geography_features(spark, sample_dir))
+    assert "_salt" in plan and "PushedFilters: [IsNotNull(review_date)]" in plan
+
+
+def test_the_feature_table_reads_the_sales_amounts_once(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    scans = re.findall(r"ReadSchema: struct<(.*sales_date.*)>", plan_of(build_features(tables["daily_sales"], tables)))
+    assert len([scan for scan in scans if scan != "sales_date:date"]) == 1
+
+
+def test_side_tables_can_be_narrowed_to_some_shops_before_they_are_aggregated(spark, sample_dir):
+    tables = Tables(spark, sample_dir).of_shops(spark.range(2, 3).toDF("shop_id"))
+    assert tables["reviews"].select("shop_id").distinct().collect() == [(2,)]
+    assert not re.search(r"\bExchange ", plan_of(tables["reviews"]))
+
+
+def test_training_rows_are_shuffled_once_and_not_copied_per_fold(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(hybrid, "lay_out", lambda rows, series: rows)
+    tables, folds = Tables(spark, awkward_dir), Folds(5)
+    rows = hybrid.TrainingSet.prepare(prepare_inputs(tables, tables["daily_sales"]).matrix, folds.numbers, folds).rows
+    assert [name for name in rows.columns if name.startswith("cogs_trend")] == [f"cogs_trend_{n}" for n in range(1, 6)]
+    # The other shuffle is that of the ridge lines.
+    assert (plan_of(rows).count("Exchange "), plan_of(rows).count("Generate")) == (2, 0)

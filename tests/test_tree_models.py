@@ -9,13 +9,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import run_sql, sorted_pandas
+from tests.support import FEW_TREES, run_sql, sorted_pandas
 from tillcast.features.matrix import TrainingMatrix
 from tillcast.features.table import FEATURES
 from tillcast.models import tuning
 from tillcast.models.attribution import Explainer
-from tillcast.models.forest import to_forest
-from tillcast.models.trees import TreeSettings, add_tree_prediction, coarsen, fit_trees, lay_out
+from tillcast.models.early_stopping import Growth, errors_by_tree, grow_trees, trees_since_best
+from tillcast.models.forest import load_forest, to_forest
+from tillcast.models.trees import TreeSettings, add_tree_prediction, fit_trees, lay_out, pack_features
 from tillcast.operators.series import Series
 from tillcast.plans import training
 from tillcast.plans.feature_tables_sql import USABLE_FEATURES
@@ -32,9 +33,13 @@ def examples() -> pd.DataFrame:
     return rows.assign(y=rows.a * rows.b + np.sin(3 * rows.c) + (rows.d > 0))
 
 
+def prepared(spark, examples, partitions=1):
+    matrix = TrainingMatrix(spark.createDataFrame(examples).repartition(partitions), tuple(INPUTS), Series((), "id"))
+    return lay_out(pack_features(matrix, ["id", "y"], 1), matrix.series)
+
+
 def train(spark, examples, partitions):
-    rows = spark.createDataFrame(examples).repartition(partitions)
-    laid_out = lay_out(TrainingMatrix(rows, tuple(INPUTS), Series((), "id")), rows.select("id", "y"))
+    laid_out = prepared(spark, examples, partitions)
     assert laid_out.rdd.getNumPartitions() == 1
     model = fit_trees(laid_out, "y", SETTINGS)
     return model, sorted_pandas(add_tree_prediction(laid_out, "output", model).drop("features"), "id").output
@@ -52,7 +57,7 @@ def test_the_same_rows_give_the_same_trees_however_they_are_split(spark, example
 
 def test_a_forest_predicts_what_its_model_predicts(examples, fitted):
     forest, outputs = fitted
-    np.testing.assert_allclose(forest.predict(coarsen(examples[INPUTS].to_numpy())), outputs, atol=1e-12)
+    np.testing.assert_allclose(forest.predict(examples[INPUTS].to_numpy(np.float32)), outputs, atol=1e-12)
 
 
 def shapley_by_enumeration(forest, row):
@@ -81,7 +86,7 @@ def shapley_by_enumeration(forest, row):
 @pytest.mark.parametrize("batch_rows", [4, 600])
 def test_contributions_are_shapley_values(examples, fitted, batch_rows):
     forest, outputs = fitted
-    inputs, explainer = coarsen(examples[INPUTS].to_numpy())[:batch_rows], Explainer(forest)
+    inputs, explainer = examples[INPUTS].to_numpy(np.float32)[:batch_rows], Explainer(forest)
     contributions = explainer.contributions(inputs)
     enumerated = [shapley_by_enumeration(forest, row) for row in inputs[:4]]
     np.testing.assert_allclose(contributions[:4], enumerated, atol=1e-12)
@@ -89,22 +94,58 @@ def test_contributions_are_shapley_values(examples, fitted, batch_rows):
 
 
 def test_a_full_search_draws_fifty_different_settings_within_the_ranges():
-    drawn = pd.DataFrame(tuning.draw_settings(tuning.THOROUGH))
+    drawn = pd.DataFrame(tuning.draw_settings(tuning.Effort()))
     assert len(drawn.drop_duplicates()) == 50
     assert (drawn.min() >= [400, 0.005, 3, 10, 0.4, 0.4]).all()
     assert (drawn.max() <= [2000, 0.1, 10, 80, 1, 1]).all()
-    assert tuning.draw_settings(tuning.THOROUGH) != tuning.draw_settings(replace(tuning.THOROUGH, seed=1))
+    assert tuning.draw_settings(tuning.Effort()) != tuning.draw_settings(tuning.Effort(seed=1))
+
+
+@pytest.mark.parametrize("patience", [1, 3])
+def test_growth_ends_as_soon_as_patience_runs_out(spark, examples, patience):
+    rows = prepared(spark, examples)
+    growth = grow_trees(rows, "y", "id >= 100", replace(SETTINGS, tree_count=500, max_depth=3), patience)
+    errors = growth.score_errors
+    waits = [trees_since_best(errors[:count]) for count in range(1, len(errors) + 1)]
+    assert waits[-1] == patience > max(waits[:-1])
+    assert growth.model.getNumTrees == len(errors) == growth.best_count + patience
+    assert errors_by_tree(growth.model, rows.where("id >= 100"), "y") == pytest.approx(errors)
+    assert errors_by_tree(growth.best_model(), rows.where("id >= 100"), "y")[-1] == pytest.approx(min(errors))
+
+
+def test_only_the_best_third_of_the_trials_gets_more_trees(spark, monkeypatch):
+    def pretend(rows, label, is_scored, settings, patience, seed):
+        return Growth(None, [settings.learning_rate / count for count in range(1, settings.tree_count + 1)])
+
+    monkeypatch.setattr(tuning, "grow_trees", pretend)
+    trials = tuning.run_trials(
+        spark.sql("SELECT 'train' AS split_name, 5 AS train_rows"), tuning.Effort(trials=9, tree_counts=(90, 90))
+    )
+    by_rate = sorted((trial.settings.learning_rate, trial.settings.tree_count) for trial in trials[:9])
+    assert [count for _, count in by_rate] == [90, 30, 30, *[10] * 6]
+    assert {settings.tree_count for settings in tuning.best_settings(trials, FEW_TREES).values()} == {90}
+
 
+def test_later_trees_lower_the_errors_and_the_best_model_is_saved(spark, sample_dir, tmp_path):
+    effort = replace(FEW_TREES, patience=1, fixed=TreeSettings(tree_count=20, learning_rate=0.3, max_depth=4))
+    curves = sorted_pandas(training.early_stopped_tree_fit(spark, sample_dir, str(tmp_path), effort), "tree_no")
+    for target in ("revenue", "cogs"):
+        curve = curves[curves.target == target]
+        (best,) = curve[curve.is_best].itertuples()
+        assert curve.fit_rmse.is_monotonic_decreasing and best.fit_rmse < curve.fit_rmse.iloc[0]
+        assert best.score_rmse == curve.score_rmse.min() < curve.score_rmse.iloc[0]
+        assert len(curve) == min(best.tree_no + 1, 20)
 
-def test_a_trial_is_scored_where_patience_runs_out():
-    errors = [5.0, 3.0, 4.0, 3.0, 1.0]
-    assert (tuning.stopped_error(errors, patience=2), tuning.stopped_error(errors, patience=3)) == (3.0, 1.0)
+        saved = next(tmp_path.glob(f"early_stopped_{target}/*"))
+        description = json.loads((saved / "model.json").read_text())
+        assert len(load_forest(spark, f"{saved}/trees", description["tree_weights"]).roots) == best.tree_no
+        assert tuple(description["features"]) == FEATURES
 
 
 def test_the_search_exports_each_target_s_best_trial(spark, awkward_dir, tmp_path):
-    trials = training.tree_parameter_search(spark, awkward_dir, str(tmp_path)).toPandas()
+    trials = training.tree_parameter_search(spark, awkward_dir, str(tmp_path), FEW_TREES).toPandas()
     exported = json.loads(next(tmp_path.glob("best_settings/*/settings.json")).read_text())
-    assert len(trials) == 2 * tuning.QUICK.trials
+    assert len(trials) == 2 * FEW_TREES.trials
     for target, tried in trials.groupby("target"):
         assert list(tried.index[tried.is_best]) == [tried.log_rmse.idxmin()]
         assert exported[target] == tried.loc[tried.log_rmse.idxmin(), list(exported[target])].to_dict()
@@ -116,20 +157,20 @@ def test_trees_alone_beat_each_shop_s_mean(spark, sample_dir):
         f"""SELECT shop_id, unnest(['revenue', 'cogs']) AS target, unnest([avg(log_revenue), avg(log_cogs)]) AS level
             FROM ({USABLE_FEATURES}) WHERE split_name = 'train' GROUP BY shop_id""",
     )
-    rows = training.boosted_tree_holdout(spark, sample_dir).toPandas().merge(means.to_pandas())
+    rows = training.boosted_tree_holdout(spark, sample_dir, FEW_TREES).toPandas().merge(means.to_pandas())
     actual = np.log1p(rows.actual.clip(0))
     assert (rows.predicted_log - actual).abs().median() < (rows.level - actual).abs().median()
 
 
 def test_trees_improve_on_the_trend(spark, sample_dir):
-    rows = training.hybrid_holdout_predictions(spark, sample_dir).toPandas()
+    rows = training.hybrid_holdout_predictions(spark, sample_dir, FEW_TREES).toPandas()
     missed = np.log1p(rows.actual.clip(0)) - rows.trend_log
     assert (missed - rows.residual_log).abs().median() < missed.abs().median()
     np.testing.assert_allclose(rows.predicted, np.expm1((rows.trend_log + rows.residual_log).clip(0)))
 
 
 def test_attributions_add_up_and_rank_the_features(spark, awkward_dir, tmp_path):
-    ranking = sorted_pandas(training.feature_attribution(spark, awkward_dir, str(tmp_path)), "rank_no")
+    ranking = sorted_pandas(training.feature_attribution(spark, awkward_dir, str(tmp_path), FEW_TREES), "rank_no")
     for target, rows in StoredTable(spark, f"{tmp_path}/contributions").read().toPandas().groupby("target"):
         contributions = pd.DataFrame(list(rows.contributions), columns=FEATURES)
         np.testing.assert_allclose(contributions.sum(axis=1), rows.prediction - rows.expected, atol=1e-12)
@@ -140,7 +181,7 @@ def test_attributions_add_up_and_rank_the_features(spark, awkward_dir, tmp_path)
 
 
 def test_attributions_can_be_taken_from_a_sample_of_each_shop_s_days(spark, awkward_dir, tmp_path):
-    ranking = training.feature_attribution(spark, awkward_dir, str(tmp_path), sample_size=20).toPandas()
+    ranking = training.feature_attribution(spark, awkward_dir, str(tmp_path), FEW_TREES, sample_size=20).toPandas()
     explained = StoredTable(spark, f"{tmp_path}/contributions").read().toPandas()
     assert explained.groupby("shop_id").sales_date.nunique().to_dict() == {1: 20, 5: 11}
     assert set(ranking.row_count) == {31}

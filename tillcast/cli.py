@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillcast.features.holidays import TET_DATES, Holidays
-from tillcast.models.tuning import QUICK, THOROUGH
+from tillcast.models.trees import TreeSettings
+from tillcast.models.tuning import Effort
 from tillcast.plans import (
     baselines,
     estimates,
@@ -42,7 +43,15 @@ _TOPICS = (
     forecasting,
     streams,
 )
-_EFFORTS = {"quick": QUICK, "thorough": THOROUGH}
+
+# The counts of a training run, and the settings of its untuned trees, that can be given as options.
+_EFFORT_COUNTS = {
+    "trials": "settings to try per target",
+    "patience": "trees without improvement that end a fit",
+    "halvings": "times that poor trials are dropped early",
+    "folds": "cross-validation folds",
+}
+_FIXED_SETTINGS = ("tree_count", "learning_rate", "max_depth")
 
 # The job parameters that can be given as options: how each is read, and what it means.
 _OPTIONS = {
@@ -53,6 +62,8 @@ _OPTIONS = {
     "validation_start": (date.fromisoformat, "first day of the validation set"),
     "until": (date.fromisoformat, "last day to forecast in this run"),
     "sample_size": (int, "explain only this many holdout days per shop"),
+    "folds": (int, "number of cross-validation folds"),
+    "upper_limit": (float, "amount to which a forecast that runs away is cut"),
     "line_measure": (str, "SQL expression for what an order line is worth"),
 }
 
@@ -74,6 +85,23 @@ def _flag(parameter: str) -> str:
     return "--" + parameter.replace("_", "-")
 
 
+def _add_effort(command: argparse.ArgumentParser, usual: Effort) -> None:
+    def add(name: str, default: object, meaning: str, **how: object) -> None:
+        command.add_argument(_flag(name), default=default, help=f"{meaning}; default: {default}", **how)
+
+    for name, meaning in _EFFORT_COUNTS.items():
+        add(name, getattr(usual, name), meaning, type=int)
+    add("tree_counts", usual.tree_counts, "fewest and most trees to try", type=int, nargs=2)
+    for name in _FIXED_SETTINGS:
+        add(name, getattr(usual.fixed, name), "of the untuned model", type=type(getattr(usual.fixed, name)))
+
+
+def _take_effort(given: dict) -> Effort:
+    fixed = TreeSettings(**{name: given.pop(name) for name in _FIXED_SETTINGS})
+    counts = {name: given.pop(name) for name in _EFFORT_COUNTS}
+    return Effort(**counts, tree_counts=tuple(given.pop("tree_counts")), fixed=fixed)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Retail analytics and sales forecasting on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -88,13 +116,12 @@ def build_parser() -> argparse.ArgumentParser:
                     _flag(parameter), type=read, required=is_required, default=argparse.SUPPRESS, help=meaning
                 )
         if "effort" in parameters:
-            command.add_argument("--effort", choices=_EFFORTS, default="thorough", help="default: %(default)s")
+            _add_effort(command, parameters["effort"].default)
         if "periods" in parameters:
             for field, default in asdict(PERIODS).items():
                 command.add_argument(_flag(field), type=date.fromisoformat, default=default, help=f"default: {default}")
         if "options" in parameters:
-            usual = parameters["options"].default
-            command.add_argument("--sources", nargs="+", default=usual.sources, help="traffic sources to keep apart")
+            command.add_argument("--sources", nargs="+", help="traffic sources to keep apart; default: all in the data")
             command.add_argument("--lunar-new-years", nargs="+", type=date.fromisoformat, default=[], help="after 2024")
         command.add_argument("--master", help="Spark master; by default the one given to spark-submit")
         command.add_argument("--export", metavar="FOLDER", help="export the result as CSV instead of showing its top")
@@ -106,13 +133,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, master, export = jobs()[given.pop("job")], given.pop("master"), given.pop("export")
     parameters = inspect.signature(job).parameters
     if "effort" in parameters:
-        given["effort"] = _EFFORTS[given["effort"]]
+        given["effort"] = _take_effort(given)
     if "periods" in parameters:
         given["periods"] = Periods(**{field: given.pop(field) for field in asdict(PERIODS)})
     if "options" in parameters:
         given["options"] = replace(
             parameters["options"].default,
-            sources=tuple(given.pop("sources")),
+            sources=tuple(given.pop("sources") or ()) or None,
             holidays=Holidays((*TET_DATES, *given.pop("lunar_new_years"))),
         )
 

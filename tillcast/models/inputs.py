@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +15,15 @@ from tillcast.sources.tables import Tables
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """The training ``matrix`` of the history, and the ``future`` days with their known features."""
+    """The training ``matrix`` of the history, the ``future`` days with their known features, and how both were made."""
 
     matrix: TrainingMatrix
     future: DataFrame
+    options: FeatureOptions
+    periods: Periods
+
+    def with_rows(self, rows: DataFrame) -> ModelInputs:
+        return replace(self, matrix=self.matrix.with_rows(rows))
 
 
 def prepare_inputs(
@@ -29,9 +34,11 @@ def prepare_inputs(
     periods: Periods = PERIODS,
 ) -> ModelInputs:
     """Build the features of the history and of any future days together, and keep them in the working space."""
+    options = options.with_sources(tables)
     days = with_forecast_days(sales, sales.limit(0) if future_days is None else future_days)
     table = materialize(build_features(days, tables, options), "features")
-    return ModelInputs(to_matrix(table.where(BOOKED), options.series, periods), table.where(f"NOT {BOOKED}"))
+    matrix = to_matrix(table.where(BOOKED), options.series, periods)
+    return ModelInputs(matrix, table.where(f"NOT {BOOKED}"), options, periods)
 
 
 def future_features(

@@ -6,7 +6,7 @@ closed form by the task that holds its series, which has at most one row per day
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -54,24 +54,34 @@ def _solve(x: np.ndarray, y: np.ndarray, penalties: Sequence[float]) -> Iterator
 
 
 def fit_ridge(
-    rows: DataFrame, series: Series, inputs: Sequence[str], penalties: Sequence[float] = (PENALTY,)
+    rows: DataFrame,
+    series: Series,
+    inputs: Sequence[str],
+    penalties: Sequence[float] = (PENALTY,),
+    folds: Mapping[int, str] | None = None,
 ) -> DataFrame:
     """Regress each log target on the standardised inputs, for every series and penalty.
 
     A fit minimises the summed squared errors plus the penalty times the summed squared ``coefficients``; the
     ``intercept`` is free. An input that is constant in a series gets the coefficient 0. ``base`` and ``slopes`` state
-    the same line for the raw inputs.
+    the same line for the raw inputs. With ``folds``, a series has a model per ``fold_no``, on the rows that meet the
+    fold's condition.
     """
-    keys = list(series.keys)
+    keys, conditions = list(series.keys), folds or {0: "true"}
+    fields = [*([pa.field("fold_no", pa.int32())] if folds else []), *_MODEL]
 
     def fit_series(days: pa.Table) -> pa.Table:
         days = days.sort_by("day")
         (owner,) = days.select([*keys, "day"]).slice(0, 1).to_pylist()
-        models = [owner | model for model in _solve(numbers(days["x"], -1), numbers(days["y"], -1), penalties)]
-        return pa.Table.from_pylist(models, pa.schema([*map(days.field, keys), *_MODEL]))
-
-    packed = project(rows, keys, day=series.date, x=array_of(inputs), y=array_of(LOG_TARGETS.values()))
-    schema = StructType([*(packed.schema[key] for key in keys), *from_arrow_schema(_MODEL)])
+        x, y = numbers(days["x"], -1), numbers(days["y"], -1)
+        subsets = [(fold, used) for fold, used in zip(conditions, numbers(days["used"], -1).T) if used.any()]
+        fits = ((fold, fit) for fold, used in subsets for fit in _solve(x[used], y[used], penalties))
+        models = [{"fold_no": fold} | owner | fit for fold, fit in fits]
+        return pa.Table.from_pylist(models, pa.schema([*map(days.field, keys), *fields]))
+
+    used = f"array({', '.join(conditions.values())})"
+    packed = project(rows, keys, day=series.date, x=array_of(inputs), y=array_of(LOG_TARGETS.values()), used=used)
+    schema = StructType([*(packed.schema[key] for key in keys), *from_arrow_schema(pa.schema(fields))])
     return packed.groupBy(*keys).applyInArrow(fit_series, schema)
 
 

@@ -83,10 +83,8 @@ def usable_days(sales: DataFrame, series: Series = PER_SHOP, periods: Periods =
 # Over the columns of ``add_positions``: tuning fits on the first four fifths of the training rows and scores the rest.
 _FIT_ROWS = "4 * train_rows DIV 5"
 TUNING_SIDE = f"IF({IS_VALIDATION}, 'holdout', IF(train_no <= {_FIT_ROWS}, 'fit', 'score'))"
-HAS_FIT_ROWS = f"{_FIT_ROWS} > 0"
-
-# A series is modelled if its training rows alone would fill every cross-validation fold.
-IS_MODELLED = f"train_rows > {FOLD_COUNT}"
+IN_TUNING = f"{IS_TRAIN} AND {_FIT_ROWS} > 0"
+IS_SCORED = f"{TUNING_SIDE} = 'score'"
 
 
 @dataclass(frozen=True)
@@ -112,6 +110,11 @@ class Folds:
         """Whether the series is long enough to give every fold a test row."""
         return f"{self.test_rows} > 0"
 
+    @property
+    def is_modelled(self) -> str:
+        """Whether the series' training rows alone would fill every fold."""
+        return f"train_rows > {self.count}"
+
     @property
     def tested_in(self) -> str:
         """The fold that tests the row, or null."""

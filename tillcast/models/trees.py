@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark import SparkContext
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.features.matrix import TrainingMatrix
-from tillcast.functions.literals import array_of, literal
-from tillcast.operators.columns import aggregate, extend, project, stack
+from tillcast.functions.literals import array_of
+from tillcast.operators.columns import extend, project
+from tillcast.operators.concurrency import Item, Result, in_parallel
+from tillcast.operators.series import Series
 from tillcast.settings import SEED
 from tillcast.sources.scratch import checkpoint_folder
 
 ROWS_PER_PARTITION = 50_000
 
-# Veltkamp's splitting with this factor keeps the top 7 of a double's 53 bits, by arithmetic alone.
-_SPLITTER = 2.0**46 + 1
-_EXACT_BELOW = 4096
+# MLlib ends a fit at a tree that gains less than this share of the error. With 0 it would go on after a tie.
+_LEAST_GAIN = 1e-15
 
 
 @dataclass(frozen=True)
@@ -48,50 +50,64 @@ class TreeSettings:
         )
 
 
-def tree_inputs(features: Sequence[str]) -> str:
-    """The features as the trees see them: small whole numbers as they are, all others to seven significant bits.
+def partitions_for(matrix: TrainingMatrix) -> int:
+    return max(1, math.ceil(matrix.rows.count() / ROWS_PER_PARTITION))
 
-    MLlib sorts each feature into 32 bins, which is far coarser still. It finds those bins several times faster when
-    there are few distinct values, and the last digits, which vary with the order of sums, can no longer change a tree.
-    """
-    shifted = f"x * {literal(_SPLITTER)}"
-    coarse = f"IF(x = rint(x) AND abs(x) < {_EXACT_BELOW}, x, {shifted} - ({shifted} - x))"
-    return f"transform(CAST({array_of(features, 'FLOAT')} AS ARRAY<DOUBLE>), x -> {coarse})"
+
+def pack_features(matrix: TrainingMatrix, keep: Sequence[str], partitions: int) -> DataFrame:
+    """The ``keep`` columns and all ``features`` as one array of floats, with each series in one of the partitions."""
+    rows = project(matrix.rows, keep, features=array_of(matrix.features, "FLOAT"))
+    return rows.repartition(partitions, *matrix.series.keys) if matrix.series.keys else rows.repartition(1)
 
 
-def coarsen(features: np.ndarray) -> np.ndarray:
-    """What ``tree_inputs`` does, for features that are computed inside a task."""
-    x = features.astype(np.float32).astype(float)
-    return np.where((x == np.rint(x)) & (abs(x) < _EXACT_BELOW), x, x * _SPLITTER - (x * _SPLITTER - x))
+def lay_out(rows: DataFrame, series: Series) -> DataFrame:
+    """Checkpoint rows from ``pack_features`` for many fits to read.
+
+    MLlib draws its samples by partition and position. Both are fixed by the rows' keys and number alone, so the same
+    data and seed give the same samples on any cluster, and after the loss of an executor.
+    """
+    checkpoint_folder(rows.sparkSession)
+    ordered = rows.sortWithinPartitions(*series.grain)
+    return ordered.withColumn("features", array_to_vector(F.col("features"))).checkpoint()
 
 
-def lay_out(matrix: TrainingMatrix, labels: DataFrame) -> DataFrame:
-    """Checkpoint ``labels``, one row per row of the matrix, with that row's ``features`` vector, for many fits to read.
+def fit_trees(
+    rows: DataFrame, label: str, settings: TreeSettings, seed: int = SEED, is_scored: str | None = None
+) -> GBTRegressionModel | None:
+    """Fit the expression ``label`` on rows from ``lay_out``. Without rows there is no model.
 
-    MLlib draws its samples by partition and position. Both are fixed here by the rows' keys and number alone, so the
-    same data and seed give the same samples on any cluster, and after the loss of an executor.
+    Rows for which ``is_scored`` holds are left out, and the fit ends before the first tree that does not help on them.
     """
-    checkpoint_folder(labels.sparkSession)
-    grain = matrix.series.grain
-    partitions = max(1, math.ceil(matrix.rows.count() / ROWS_PER_PARTITION))
-    inputs = project(matrix.rows, grain, features=tree_inputs(matrix.features))
-    # A join would choose its own number of partitions, so the two halves of each row are paired by grouping.
-    halves = stack([labels, inputs]).repartition(partitions, *grain)
-    rows = aggregate(halves, grain, **{name: f"first({name}, true)" for name in halves.columns if name not in grain})
-    return rows.sortWithinPartitions(*grain).withColumn("features", array_to_vector(F.col("features"))).checkpoint()
-
-
-def fit_trees(rows: DataFrame, label: str, settings: TreeSettings, seed: int = SEED) -> GBTRegressionModel | None:
-    """Fit the expression ``label`` on rows from ``lay_out``. Without rows there is no model."""
-    examples = project(rows, ["features"], label=f"CAST({label} AS FLOAT)")
+    examples = project(rows, ["features"], label=f"CAST({label} AS FLOAT)", is_scored=is_scored or "false")
+    regressor = settings.regressor(seed)
+    if is_scored:
+        regressor.setParams(validationIndicatorCol="is_scored", validationTol=_LEAST_GAIN)
     try:
-        return settings.regressor(seed).fit(examples)
+        return regressor.fit(examples)
     except IllegalArgumentException:
-        if examples.isEmpty():
+        if examples.where("NOT is_scored").isEmpty():
             return None
         raise
 
 
+def fit_each(rows: DataFrame, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run fits on the same rows side by side. Each caches a binned copy, so only as many start as the cores serve."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    at_once = math.ceil(2 * cores / max(rows.rdd.getNumPartitions(), 2))
+    return in_parallel(rows.sparkSession, fit, items, at_once)
+
+
+def model_of(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
+    """The weighted sum of fitted trees as one model, which MLlib's Python API has no call for."""
+    gateway = SparkContext.getOrCreate()._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    factors = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        members[place], factors[place] = tree._java_obj, float(weight)
+    return GBTRegressionModel(regression.GBTRegressionModel(uuid.uuid4().hex, members, factors, trees[0].numFeatures))
+
+
 def add_tree_prediction(rows: DataFrame, name: str, model: GBTRegressionModel | None) -> DataFrame:
     """Add a model's output as the column ``name``; a missing model predicts 0."""
     if model is None:

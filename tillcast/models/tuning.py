@@ -9,10 +9,9 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.features.matrix import LOG_TARGETS
-from tillcast.models.splits import HAS_FIT_ROWS, TUNING_SIDE
-from tillcast.models.trees import TreeSettings, fit_trees
-from tillcast.operators.columns import project
-from tillcast.operators.concurrency import in_parallel
+from tillcast.models.early_stopping import PATIENCE, grow_trees
+from tillcast.models.splits import FOLD_COUNT, IN_TUNING, IS_SCORED
+from tillcast.models.trees import TreeSettings, fit_each
 from tillcast.settings import SEED, TARGETS
 from tillcast.sources.exports import export_json
 
@@ -23,47 +22,53 @@ MAX_DEPTHS = (3, 10)
 MIN_LEAF_ROWS = (10, 80)
 FRACTIONS = (0.4, 1.0)
 
-# A trial is scored as if boosting had stopped after this many trees without improvement.
-PATIENCE = 50
+# In successive halving, one in so many trials goes on, with so many times the trees.
+THINNING = 3
 
 
 @dataclass(frozen=True)
 class Effort:
-    """How much training a run may do.
+    """How a run trains.
 
-    ``fixed`` are the settings of the untuned model. The search makes ``trials`` draws and grows ``tree_share`` of each
-    draw's trees; without trials, or without rows to score them on, the tuned model takes the ``fallback`` settings.
+    ``fixed`` are the settings of the untuned model. The search makes ``trials`` draws with ``tree_counts`` from the
+    lowest to the highest, and ends a trial after ``patience`` trees without improvement. Up to ``halvings`` times it
+    first tries all remaining draws with a part of their trees and drops the poor ones. Cross-validation has ``folds``.
     """
 
     trials: int = 50
-    tree_share: float = 1.0
+    tree_counts: tuple[int, int] = TREE_COUNTS
+    patience: int = PATIENCE
+    halvings: int = 2
+    folds: int = FOLD_COUNT
     fixed: TreeSettings = TreeSettings()
-    fallback: TreeSettings = TreeSettings(min_leaf_rows=20)
     seed: int = SEED
 
+    def __post_init__(self):
+        if min(self.trials, self.patience, self.folds, *self.tree_counts) < 1:
+            raise ValueError("Trials, trees, patience and folds must each be at least 1")
 
-THOROUGH = Effort()
-QUICK = Effort(
-    trials=2,
-    tree_share=0.001,
-    fixed=TreeSettings(tree_count=4, learning_rate=0.5, max_depth=4),
-    fallback=TreeSettings(tree_count=3, learning_rate=0.5, max_depth=5, min_leaf_rows=20),
-)
+    @property
+    def fallback(self) -> TreeSettings:
+        """The settings of the tuned model if there are no rows to tune on."""
+        return replace(self.fixed, min_leaf_rows=20)
 
 
 @dataclass(frozen=True)
 class Trial:
+    """A draw as it was last tried. It ``has_stopped`` if patience ended its fit, so that more trees would not help."""
+
     target: str
     number: int
     settings: TreeSettings
-    log_rmse: float | None = None
+    log_rmse: float
+    has_stopped: bool
 
 
 def draw_settings(effort: Effort) -> list[TreeSettings]:
     draw = random.Random(effort.seed)
     return [
         TreeSettings(
-            tree_count=math.ceil(draw.randint(*TREE_COUNTS) * effort.tree_share),
+            tree_count=draw.randint(*effort.tree_counts),
             learning_rate=math.exp(draw.uniform(*map(math.log, LEARNING_RATES))),
             max_depth=draw.randint(*MAX_DEPTHS),
             min_leaf_rows=draw.randint(*MIN_LEAF_ROWS),
@@ -74,33 +79,28 @@ def draw_settings(effort: Effort) -> list[TreeSettings]:
     ]
 
 
-def stopped_error(errors: list[float], patience: int = PATIENCE) -> float:
-    """The lowest of the errors after each tree, up to where ``patience`` trees in a row bring no improvement."""
-    best = 0
-    for position, error in enumerate(errors):
-        if error < errors[best]:
-            best = position
-        elif position - best >= patience:
-            break
-    return errors[best]
-
-
 def run_trials(rows: DataFrame, effort: Effort) -> list[Trial]:
     """Fit each drawn setting to each log target, side by side, on rows from ``lay_out`` that have their positions."""
-    fitting = rows.where(f"{TUNING_SIDE} = 'fit'")
-    scoring = rows.where(f"{TUNING_SIDE} = 'score' AND {HAS_FIT_ROWS}")
-
-    def run(trial: Trial) -> Trial:
-        label = LOG_TARGETS[trial.target]
-        model = fit_trees(fitting, label, trial.settings, effort.seed)
-        if model is None:
-            return trial
-        errors = model.evaluateEachIteration(project(scoring, ["features"], label=label), "squared")
-        return replace(trial, log_rmse=math.sqrt(stopped_error(list(errors))))
-
-    drawn = list(enumerate(draw_settings(effort), start=1))
-    planned = [Trial(target, number, settings) for target in TARGETS for number, settings in drawn]
-    return [trial for trial in in_parallel(rows.sparkSession, run, planned) if trial.log_rmse is not None]
+    rows, drawn = rows.where(IN_TUNING), dict(enumerate(draw_settings(effort), start=1))
+    trials: dict[tuple[str, int], Trial] = {}
+
+    def run(attempt: tuple[str, int, int]) -> None:
+        target, number, rung = attempt
+        settings = replace(drawn[number], tree_count=math.ceil(drawn[number].tree_count / THINNING**rung))
+        growth = grow_trees(rows, LOG_TARGETS[target], IS_SCORED, settings, effort.patience, effort.seed)
+        if growth:
+            has_stopped = len(growth.score_errors) < settings.tree_count
+            used = drawn[number] if has_stopped else settings
+            trials[target, number] = Trial(target, number, used, min(growth.score_errors), has_stopped)
+
+    going, survivors = [(target, number) for target in TARGETS for number in drawn], effort.trials
+    for rung in reversed([rung for rung in range(effort.halvings + 1) if THINNING**rung <= effort.trials]):
+        fit_each(rows, run, [(*draw, rung) for draw in going])
+        survivors = math.ceil(survivors / THINNING)
+        ranking = sorted(trials, key=lambda draw: (trials[draw].log_rmse, draw))
+        leaders = (draw for target in TARGETS for draw in [draw for draw in ranking if draw[0] == target][:survivors])
+        going = [draw for draw in leaders if not trials[draw].has_stopped]
+    return [trials[draw] for draw in sorted(trials)]
 
 
 def best_trials(trials: list[Trial]) -> dict[str, Trial]:

@@ -15,9 +15,11 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 12
 
 
-def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run ``job`` for every item, so that one job's tasks fill the cores that another leaves idle between stages."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         # Each job gets its own copy of the caller's job group and scheduler pool.
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -11,10 +11,12 @@ from tillcast.functions.literals import literal
 from tillcast.models import baselines, splits
 from tillcast.models.autoregression import autoregressive_forecast
 from tillcast.operators.columns import project, stack
+from tillcast.operators.concurrency import in_parallel
 from tillcast.operators.series import PER_SHOP
 from tillcast.settings import PERIODS, TARGETS, Periods
 from tillcast.sources.exports import export_csv, export_forecast
 from tillcast.sources.scratch import materialize, scratch_folder
+from tillcast.sources.stored import StoredTable
 from tillcast.sources.tables import Tables
 
 
@@ -23,16 +25,23 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_guard_split(
-    spark: SparkSession, data_dir: str, cutoff: date = PERIODS.cutoff, validation_start: date = splits.LAST_YEAR_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = PERIODS.cutoff,
+    validation_start: date = splits.LAST_YEAR_START,
 ) -> DataFrame:
-    """The targets of the training set and of its last year, which serves for validation."""
+    """Store the inputs and targets of the training set and of its last year, which validates; return the targets."""
+    output_dir = output_dir or scratch_folder(spark, "splits")
     sides = splits.split_at_cutoff(_sales(spark, data_dir), cutoff, validation_start)
+    datasets = {f"{name}_{part}": rows for name, side in sides.items() for part, rows in vars(side).items()}
+    in_parallel(spark, lambda name: StoredTable(spark, f"{output_dir}/{name}").replace(datasets[name]), datasets)
     return stack(side.targets.selectExpr(f"{literal(name)} AS split_name", "*") for name, side in sides.items())
 
 
-def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's three cross-validation folds, none of which trains on the future."""
-    return splits.describe_folds(splits.usable_days(_sales(spark, data_dir)))
+def expanding_folds(spark: SparkSession, data_dir: str, folds: int = splits.FOLD_COUNT) -> DataFrame:
+    """Each shop's cross-validation folds, none of which trains on the future."""
+    return splits.describe_folds(splits.usable_days(_sales(spark, data_dir)), folds=splits.Folds(folds))
 
 
 def tuning_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,14 @@ from tillcast.features.table import (
     FeatureOptions,
     build_features,
     check_sales,
+    forecast_days,
     pack_blocks,
     sales_before,
     store_features,
     total_sales,
+    with_forecast_days,
 )
+from tillcast.models.assessment import feature_drift
 from tillcast.operators.concurrency import together
 from tillcast.operators.series import PER_SHOP, WHOLE_GROUP
 from tillcast.settings import PERIODS, TARGETS, Periods
@@ -49,6 +52,7 @@ def daily_feature_table(
 ) -> DataFrame:
     """Store each shop's 152 daily features, one column each, and return them packed by block."""
     output_dir = output_dir or scratch_folder(spark, "features")
+    options = options.with_sources(Tables(spark, data_dir))
     stored = store_features(_shop_features(spark, data_dir, cutoff, options), f"{output_dir}/daily_features")
     return pack_blocks(stored, [*PER_SHOP.grain, *TARGETS], options.blocks)
 
@@ -82,3 +86,13 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's correlation with log revenue, per shop, in training and in the holdout."""
     return correlate_features(to_matrix(_shop_features(spark, data_dir, PERIODS.cutoff)))
+
+
+def horizon_feature_drift(
+    spark: SparkSession, data_dir: str, periods: Periods = PERIODS, options: FeatureOptions = SHOP_FEATURES
+) -> DataFrame:
+    """Which side signals that the models learned from go missing or leave their training range on the forecast days."""
+    tables = Tables(spark, data_dir)
+    sales, options = checked_history(tables, periods.cutoff), options.with_sources(tables)
+    days = with_forecast_days(sales, forecast_days(sales, periods.cutoff, periods.forecast_end))
+    return feature_drift(build_features(days, tables, options, options.side_names), options.side_names, periods=periods)

@@ -93,3 +93,29 @@ SELECT shop_id, split_name, feature_name, count(*) AS row_count,
 FROM (SELECT * REPLACE (coalesce(x, 0) AS x) FROM ({_CELLS}))
 GROUP BY shop_id, split_name, feature_name
 """
+
+_SIDE_BLOCKS = [block for block in _BLOCKS if not block.startswith(("calendar", "holiday", "target"))]
+_SIDE_FEATURES = [name for block in _SIDE_BLOCKS for name in FEATURE_BLOCKS[block]]
+
+_WITH_HORIZON = f"""
+{_HISTORY}
+UNION ALL BY NAME
+SELECT shop_id, DATE '2023-01-01' + unnest(range(548))::INT AS sales_date FROM (SELECT DISTINCT shop_id {_HISTORY})
+"""
+
+HORIZON_FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT shop_id, sales_date, unnest({_SIDE_FEATURES}) AS feature_name, unnest({_listed(_SIDE_FEATURES)}) AS given
+    FROM ({_with_tables(_joined(_SIDE_BLOCKS), daily_sales=_WITH_HORIZON)})
+    QUALIFY row_number() OVER (PARTITION BY shop_id ORDER BY sales_date) > 365
+),
+filled AS (SELECT *, coalesce(given, 0) AS x FROM cells),
+learned AS (
+    SELECT shop_id, feature_name, min(x) AS train_min, max(x) AS train_max, avg(x) AS train_mean
+    FROM filled WHERE sales_date < DATE '2021-07-01' GROUP BY ALL HAVING count(*) >= 4
+)
+SELECT shop_id, feature_name, train_min, train_max, train_mean, avg(x) AS horizon_mean,
+       count(*) - count(given) AS null_days,
+       count(*) FILTER (x < train_min - 1e-6 OR x > train_max + 1e-6) AS outside_days
+FROM filled JOIN learned USING (shop_id, feature_name) WHERE sales_date >= DATE '2023-01-01' GROUP BY ALL
+"""

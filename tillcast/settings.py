@@ -1,9 +1,10 @@
-"""Defaults that the feature, training and forecasting jobs share."""
+"""Defaults that the feature, training and forecasting jobs share, and saving settings as JSON."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass
 from datetime import date
+from typing import Any, get_args, get_type_hints
 
 TARGETS = ("revenue", "cogs")
 SEED = 42
@@ -27,3 +28,21 @@ class Periods:
 
 
 PERIODS = Periods()
+
+
+def to_document(settings: Any) -> Any:
+    """Nested settings in the types that JSON has."""
+    if is_dataclass(settings):
+        return {name: to_document(value) for name, value in vars(settings).items()}
+    if isinstance(settings, tuple):
+        return list(map(to_document, settings))
+    return settings.isoformat() if isinstance(settings, date) else settings
+
+
+def from_document(kind: Any, document: Any) -> Any:
+    """The settings of the given type that ``to_document`` was called with."""
+    if is_dataclass(kind):
+        return kind(**{name: from_document(hint, document[name]) for name, hint in get_type_hints(kind).items()})
+    if isinstance(document, list):
+        return tuple(from_document(get_args(kind)[0], item) for item in document)
+    return date.fromisoformat(document) if kind is date else document
