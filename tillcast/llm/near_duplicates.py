@@ -126,14 +126,22 @@ def _able_to_link(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _block_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Groups of two blocks each, such that any two nodes of a region meet unless both are of its main component.
 
-    The nodes outside that component fill the first ``strays`` of the region's ``blocks``.
+    The nodes outside that component fill the first ``strays`` of the region's ``blocks``. Several trees often have a
+    region with the very same nodes, and then one of those stands for all.
     """
-    costs = aggregate(members, ["region", "label"], cost=f"sum({likeness.node_cost})")
+    costs = aggregate(members, ["region", "label"], cost=f"sum({likeness.node_cost})", nodes="bit_xor(xxhash64(node))")
     strays = f"ceil((sum(cost) - max(cost)) / {likeness.block_shingles})"
-    blocks = f"{strays} + ceil(max(cost) / {likeness.block_shingles})"
-    regions = aggregate(costs, ["region"], main="max(struct(cost, label)).label", strays=strays, blocks=blocks)
+    regions = aggregate(
+        costs,
+        ["region"],
+        nodes="bit_xor(nodes)",
+        main="max(struct(cost, label)).label",
+        strays=strays,
+        blocks=f"{strays} + ceil(max(cost) / {likeness.block_shingles})",
+    )
+    distinct = aggregate(regions.where("strays > 0"), ["nodes", "main", "strays", "blocks"], region="min(region)")
     placed = extend(
-        lookup(members, materialize(regions.where("strays > 0"), "regions"), ["region"], "inner"),
+        lookup(members, materialize(distinct.drop("nodes"), "regions"), ["region"], "inner"),
         block="IF(label = main, strays + pmod(xxhash64(node), blocks - strays), pmod(xxhash64(node), strays))",
     )
     paired = extend(placed, partner="explode(sequence(0, IF(block < strays, blocks, strays) - 1))")
