@@ -44,13 +44,14 @@ _TOPICS = (
     streams,
 )
 
-# The counts of a training run, and the settings of its untuned trees, that can be given as options.
+# The counts and ranges of a training run, and the settings of its untuned trees, that can be given as options.
 _EFFORT_COUNTS = {
     "trials": "settings to try per target",
     "patience": "trees without improvement that end a fit",
     "halvings": "times that poor trials are dropped early",
     "folds": "cross-validation folds",
 }
+_SEARCH_RANGES = ("tree_counts", "learning_rates")
 _FIXED_SETTINGS = ("tree_count", "learning_rate", "max_depth")
 
 # The job parameters that can be given as options: how each is read, and what it means.
@@ -91,7 +92,8 @@ def _add_effort(command: argparse.ArgumentParser, usual: Effort) -> None:
 
     for name, meaning in _EFFORT_COUNTS.items():
         add(name, getattr(usual, name), meaning, type=int)
-    add("tree_counts", usual.tree_counts, "fewest and most trees to try", type=int, nargs=2)
+    for name in _SEARCH_RANGES:
+        add(name, getattr(usual, name), "lowest and highest to try", type=type(getattr(usual, name)[0]), nargs=2)
     for name in _FIXED_SETTINGS:
         add(name, getattr(usual.fixed, name), "of the untuned model", type=type(getattr(usual.fixed, name)))
 
@@ -99,7 +101,7 @@ def _add_effort(command: argparse.ArgumentParser, usual: Effort) -> None:
 def _take_effort(given: dict) -> Effort:
     fixed = TreeSettings(**{name: given.pop(name) for name in _FIXED_SETTINGS})
     counts = {name: given.pop(name) for name in _EFFORT_COUNTS}
-    return Effort(**counts, tree_counts=tuple(given.pop("tree_counts")), fixed=fixed)
+    return Effort(**counts, **{name: tuple(given.pop(name)) for name in _SEARCH_RANGES}, fixed=fixed)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -30,13 +30,15 @@ THINNING = 3
 class Effort:
     """How a run trains.
 
-    ``fixed`` are the settings of the untuned model. The search makes ``trials`` draws with ``tree_counts`` from the
-    lowest to the highest, and ends a trial after ``patience`` trees without improvement. Up to ``halvings`` times it
-    first tries all remaining draws with a part of their trees and drops the poor ones. Cross-validation has ``folds``.
+    ``fixed`` are the settings of the untuned model. The search makes ``trials`` draws, with ``tree_counts`` and
+    ``learning_rates`` from the lowest to the highest, and ends a trial after ``patience`` trees without improvement. Up
+    to ``halvings`` times it first tries all remaining draws with a part of their trees and drops the poor ones.
+    Cross-validation has ``folds``.
     """
 
     trials: int = 50
     tree_counts: tuple[int, int] = TREE_COUNTS
+    learning_rates: tuple[float, float] = LEARNING_RATES
     patience: int = PATIENCE
     halvings: int = 2
     folds: int = FOLD_COUNT
@@ -69,7 +71,7 @@ def draw_settings(effort: Effort) -> list[TreeSettings]:
     return [
         TreeSettings(
             tree_count=draw.randint(*effort.tree_counts),
-            learning_rate=math.exp(draw.uniform(*map(math.log, LEARNING_RATES))),
+            learning_rate=math.exp(draw.uniform(*map(math.log, effort.learning_rates))),
             max_depth=draw.randint(*MAX_DEPTHS),
             min_leaf_rows=draw.randint(*MIN_LEAF_ROWS),
             feature_fraction=draw.uniform(*FRACTIONS),
