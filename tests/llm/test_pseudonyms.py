@@ -66,6 +66,10 @@ def test_look_alikes_stay(text):
     assert masked(text) == text
 
 
+def test_a_look_alike_does_not_hide_a_value_that_begins_inside_it():
+    assert masked("2024 4111 1111 1111 1111") == "2024 " + masked("4111 1111 1111 1111")
+
+
 def test_a_value_keeps_its_pseudonym_however_it_is_written():
     assert masked("4111 1111 1111 1111").replace(" ", "") == masked("4111111111111111")
     assert f"{date.fromisoformat(masked('1999-12-31')):%d.%m.%Y %m/%d/%Y}" == masked("31.12.1999 12/31/1999")

@@ -153,10 +153,13 @@ _WORTH_A_LOOK = re.compile("[0-9@]")
 
 def find_pseudonyms(text: str, cipher: Feistel) -> Iterator[Edit]:
     """An edit for each valid value, from left to right. A pseudonym is as long as its value."""
-    for match in _CANDIDATE.finditer(text) if _WORTH_A_LOOK.search(text) else ():
+    match = _WORTH_A_LOOK.search(text) and _CANDIDATE.search(text)
+    while match:
         pseudonym = KINDS[match.lastgroup][1](match[0], cipher)
-        if pseudonym is not None:
+        if pseudonym:
             yield Edit(match.start(), match.end(), pseudonym, match.lastgroup)
+        # A valid value may begin inside a look-alike, as a card does that follows a year.
+        match = _CANDIDATE.search(text, match.end() if pseudonym else match.start() + 1)
 
 
 def pseudonym_edits(docs: DataFrame, cipher: Feistel) -> DataFrame:
