@@ -242,7 +242,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, sorting: Sorting = Sortin
     levels = next(count for count in range(1, 64) if sorting.fan_out**count > len(splitters))
     sort = _MergeSort(length, sorting, frequent, context.broadcast(splitters), levels, arrow_schema(_ROW))
 
-    rows = texts.mapInArrow(sort.first_runs, _ROW)
+    # A task that runs again must make the same runs, also if its rows then arrive in another order.
+    rows = texts.sortWithinPartitions("id", "variant").mapInArrow(sort.first_runs, _ROW)
     for level in reversed(range(levels)):
         task = f"CAST(pmod(coalesce(range * {sorting.fan_out**level} + merger, xxhash64(id, start)), {ranges}) AS INT)"
         arrived = rows.repartitionById(ranges, F.expr(task)).sortWithinPartitions("range", "merger")
