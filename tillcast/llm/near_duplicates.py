@@ -88,7 +88,9 @@ def _confirm(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
                 firsts = [low + _first_linked(sets[low:high], likeness.percent) for low, high in zip(bounds, ends)]
                 yield pa.record_batch({"node": labels, "other": labels.take(np.concatenate(firsts))})
 
-    gathered = aggregate(members.join(texts, "node"), ["group"], members="collect_list(struct(label, text))")
+    # Spark would broadcast either side by an estimate that knows neither the groups nor how well copies compress.
+    fetched = members.join(texts.hint("merge"), "node")
+    gathered = aggregate(fetched, ["group"], members="collect_list(struct(label, text))")
     return gathered.select("members").mapInArrow(link, f"node {KEY_TYPE}, other {KEY_TYPE}")
 
 
