@@ -17,8 +17,8 @@ import math
 import struct
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain, groupby
+from dataclasses import dataclass, replace
+from itertools import chain, count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -200,14 +200,14 @@ def _frequent_cores(sample: DataFrame, length: int, sorting: Sorting) -> np.ndar
     """The hashes of the cores that the sample holds most often."""
     core = core_length(length)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4 * _STRETCH_BYTES):
             data, _ = raw_bytes(batch["text"])
             # The hash of the reversed bytes tells cores apart whose own 32 bits are equal.
             both = core_hashes(data[::-1], core)[::-1].astype(np.int64) << 32 | core_hashes(data, core)
             yield pa.record_batch(list(np.unique(both, return_counts=True)), ["core", "times"])
 
-    counts = aggregate(sample.mapInArrow(count, "core bigint, times bigint"), ["core"], times="sum(times)")
+    counts = aggregate(sample.mapInArrow(tally, "core bigint, times bigint"), ["core"], times="sum(times)")
     frequent = counts.where(f"times >= {sorting.frequent_from}")
     top = frequent.orderBy(F.desc("times"), "core").limit(sorting.most_frequent)
     return top.select("core").toArrow()["core"].to_numpy().astype(np.uint32)
@@ -239,7 +239,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, sorting: Sorting = Sortin
 
     frequent = context.broadcast(_frequent_cores(sample, length, sorting))
     splitters = _splitters(sample, length, frequent, ranges)
-    levels = next(count for count in range(1, 64) if sorting.fan_out**count > len(splitters))
+    levels = next(depth for depth in count(1) if sorting.fan_out**depth > len(splitters))
+    # With the same fan-out on every level, each merge has about as much to do as a run holds.
+    sorting = replace(sorting, fan_out=next(width for width in count(2) if width**levels > len(splitters)))
     sort = _MergeSort(length, sorting, frequent, context.broadcast(splitters), levels, arrow_schema(_ROW))
 
     # A task that runs again must make the same runs, also if its rows then arrive in another order.
