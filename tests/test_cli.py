@@ -54,7 +54,7 @@ def test_training_has_the_same_defaults_as_in_python_and_takes_other_counts(spar
         return spark.range(0)
 
     efforts = []
-    monkeypatch.setattr(cli, "jobs", lambda: {"job": job})
+    monkeypatch.setattr(cli, "jobs", lambda topics: {"job": job})
     cli.main(["job"])
     cli.main(["job", "--trials", "7", "--folds", "5", "--tree-counts", "20", "40"])
     assert efforts == [Effort(), Effort(trials=7, folds=5, tree_counts=(20, 40))]

@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -69,11 +70,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``tillcast.plans`` that start from a session, by name."""
+def jobs(topics: Sequence[ModuleType] = _TOPICS) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the given modules that start from a session, by name."""
     return {
         name: function
-        for topic in _TOPICS
+        for topic in topics
         for name, function in vars(topic).items()
         if inspect.isfunction(function)
         and function.__module__ == topic.__name__
@@ -104,10 +105,10 @@ def _take_effort(given: dict) -> Effort:
     return Effort(**counts, **{name: tuple(given.pop(name)) for name in _SEARCH_RANGES}, fixed=fixed)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillcast", description="Retail analytics and sales forecasting on Spark.")
+def build_parser(topics: Sequence[ModuleType] = _TOPICS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillcast", description="Run a query or job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(topics).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         parameters = inspect.signature(job).parameters
@@ -130,9 +131,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(arguments))
-    job, master, export = jobs()[given.pop("job")], given.pop("master"), given.pop("export")
+def main(arguments: Sequence[str] | None = None, topics: Sequence[ModuleType] = _TOPICS) -> None:
+    given = vars(build_parser(topics).parse_args(arguments))
+    job, master, export = jobs(topics)[given.pop("job")], given.pop("master"), given.pop("export")
     parameters = inspect.signature(job).parameters
     if "effort" in parameters:
         given["effort"] = _take_effort(given)
