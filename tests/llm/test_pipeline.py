@@ -2,7 +2,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS, documents, filtered_rows, prose, rows_of
+from tests.llm.support import ODD_ROWS, collected, documents, filtered_rows, prose, rows_of
+from tillcast import cli
+from tillcast.llm import queries
+from tillcast.llm.token_store import TokenStore
 from tillcast.sources.scratch import materialize
 
 # A benchmark item that is made up for the test.
@@ -37,3 +40,9 @@ def test_an_empty_corpus(spark, tmp_path):
     write_benchmark(tmp_path)
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, rows_of("one two", "three")).write.parquet(f"{tmp_path}/documents.parquet")
+    cli.main(["token_files", "--data-dir", str(tmp_path), "--output-dir", f"{tmp_path}/tokens"], [queries])
+    assert collected(TokenStore(spark, f"{tmp_path}/tokens").documents(), "start", "n_tokens") == [(0, 3), (3, 2)]

@@ -66,8 +66,8 @@ def test_windows_that_reach_beyond_a_frequent_passage_are_anchored_outside_it():
     ("length", "sorting"),
     [
         (400, Sorting()),
-        (400, Sorting(run_bytes=30_000, fan_out=3, sample_share=0.9)),
-        (19, Sorting(run_bytes=100_000, fan_out=4, sample_share=0.5)),
+        (400, Sorting(run_suffixes=150, fan_out=3, sample_share=0.9)),
+        (19, Sorting(run_suffixes=3000, fan_out=4, sample_share=0.5)),
     ],
 )
 def test_just_the_bytes_of_repeated_windows_go(spark, length, sorting):
@@ -95,5 +95,11 @@ def test_digests_of_the_sample_documents(spark, sample_dir):
     ]
 
 
+def test_the_texts_are_shuffled_only_once(spark, sample_dir):
+    result = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    result.collect()
+    assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -196,7 +196,8 @@ class Mix:
         uses = extend(self._laid_out(), epoch=f"explode(sequence(0, {math.ceil(recipe.most_epochs) - 1}))")
         taken = extend(uses, position="epoch * source_size + middle").where("position < target")
         blocked = extend(taken, block=f"floor(position / {recipe.block_words})")
-        sharded = blocked.join(self._blocks(), ["source_no", "block"])
+        # Spark would estimate the blocks by the number of shards, and broadcast them.
+        sharded = blocked.join(self._blocks().hint("merge"), ["source_no", "block"])
         return project(sharded, [*_PLACE, "epoch", "shard"], turn=f"xxhash64({recipe.seed}, shard, epoch, key, origin)")
 
     def usage(self) -> DataFrame:

@@ -1,13 +1,15 @@
 """Removing every long passage that occurs more than once, by sorting suffixes across the cluster.
 
-1. Each task sorts the suffixes that begin at its anchors (see ``anchors``) into runs. A suffix reaches to the end of
-   the last window that chose its anchor, and its lead holds the bytes back to the start of the first one.
-2. Runs are cut at common splitters, front-coded and exchanged. A task merges the pieces of one range with a loser
-   tree (see ``suffix_runs``). With more ranges than ``fan_out`` this takes several levels, so pieces never get tiny.
+1. Only the suffixes that begin at anchors (see ``anchors``) are needed, and of those only the ones whose core occurs
+   again, which an exchange of hashes tells. A suffix reaches to the end of the last window that chose its anchor, and
+   its lead holds the bytes back to the start of the first one.
+2. Each task sorts its suffixes into runs, which are cut at common splitters, front-coded and exchanged. A task merges
+   the pieces of one range with a loser tree (see ``suffix_runs``). With more ranges than ``fan_out`` this takes
+   several levels, so pieces never get tiny.
 3. The merge yields the suffixes in order with their common prefixes. Two suffixes mark a repeat if what they share
    after their anchors and before them adds up to the length sought.
 
-Bytes are compared, never hashes, so the result is exact. A sample decides the splitters and which cores count as
+A hash only ever rules a repeat out, so the result is exact. A sample decides the splitters and which cores count as
 frequent; it affects only how evenly the work is spread.
 """
 
@@ -18,10 +20,11 @@ import struct
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, count, groupby
+from itertools import chain, count, groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +42,8 @@ from tillcast.sources.scratch import materialize
 _PLACE = "<qqq"
 _PLACE_BYTES = struct.calcsize(_PLACE)
 
+_ANCHOR = "core bigint, id bigint, variant bigint, position bigint, before int, after int, head binary"
+
 # A row is either a piece of a run, to be merged within its ``range`` by one ``merger``, or a repeated span.
 _PIECE = ["range", "merger", "block"]
 _SPAN = ["id", "variant", "start", "end"]
@@ -47,6 +52,9 @@ _ROW = "range bigint, merger bigint, block binary, id bigint, variant bigint, st
 # Anchors are sought in stretches of this many bytes, whose arrays fit the processor's cache.
 _STRETCH_BYTES = 1 << 17
 
+# A splitter is the head of a core, so it never parts suffixes whose cores are equal.
+_SPLITTER_BYTES = 16
+
 Span = tuple[int, int, int, int]
 
 
@@ -54,35 +62,55 @@ Span = tuple[int, int, int, int]
 class Sorting:
     """How the sort is spread over the cluster. None of this changes the result.
 
-    A run and a range each hold the suffixes of about ``run_bytes`` of text, and take some six times that in memory.
+    A run and a range each hold about ``run_suffixes``, and a suffix takes some three times the length sought in memory.
     A run is cut into at most ``fan_out`` pieces. The sample takes ``sample_share`` of the documents, and of the cores
     that it holds ``frequent_from`` times or more, the ``most_frequent`` are sent to all tasks.
     """
 
-    run_bytes: int = 8 << 20
+    run_suffixes: int = 50_000
     fan_out: int = 256
     sample_share: float = 1 / 256
     frequent_from: int = 4
     most_frequent: int = 1_000_000
 
 
-def _suffixes(batch: pa.RecordBatch, length: int, is_frequent: np.ndarray) -> Iterator[list[tuple[bytes, bytes]]]:
-    """Each anchor's suffix and payload, a stretch at a time. The payload is its lead, reversed, and its place.
+def _anchors(texts: DataFrame, length: int, frequent: Broadcast) -> DataFrame:
+    """Each anchor's place, how far its windows reach ``before`` and ``after`` it, and its core's hash and ``head``.
 
     Stretches overlap by one byte less than a window, so each window is in just one, however long its text is.
     """
-    data, offsets = raw_bytes(batch["text"])
-    ids, variants = batch["id"].to_pylist(), batch["variant"].to_pylist()
-    for first in range(0, len(data) - length + 1, _STRETCH_BYTES):
-        stretch = data[first : first + _STRETCH_BYTES + length - 1]
-        low, high = np.searchsorted(offsets, first, "right") - 1, np.searchsorted(offsets, first + len(stretch))
-        anchors = find_anchors(stretch, offsets[low : high + 1] - first, length, is_frequent)
-        texts, content = anchors.text + low, stretch.tobytes()
-        columns = (texts, first + anchors.position - offsets[texts], anchors.position, anchors.start, anchors.end)
-        yield [
-            (content[at:end], content[start:at][::-1] + struct.pack(_PLACE, ids[text], variants[text], position))
-            for text, position, at, start, end in zip(*(column.tolist() for column in columns))
-        ]
+    core, schema = core_length(length), arrow_schema(_ANCHOR)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_frequent = frequent_slots(frequent.value)
+        for batch in batches:
+            data, offsets = raw_bytes(batch["text"])
+            for first in range(0, len(data) - length + 1, _STRETCH_BYTES):
+                stretch = data[first : first + _STRETCH_BYTES + length - 1]
+                low, high = np.searchsorted(offsets, first, "right") - 1, np.searchsorted(offsets, first + len(stretch))
+                found = find_anchors(stretch, offsets[low : high + 1] - first, length, is_frequent)
+                rows, content = found.text + low, stretch.tobytes()
+                cores = [content[at : at + core] for at in found.position.tolist()]
+                columns = {
+                    "core": np.fromiter(map(xxhash.xxh3_64_intdigest, cores), np.uint64).view(np.int64),
+                    "id": batch["id"].take(rows),
+                    "variant": batch["variant"].take(rows),
+                    "position": first + found.position.astype(np.int64) - offsets[rows],
+                    "before": found.position - found.start,
+                    "after": found.end - found.position,
+                    "head": [whole[:_SPLITTER_BYTES] for whole in cores],
+                }
+                yield pa.record_batch(columns, schema)
+
+    return texts.select("key.*", "text").mapInArrow(find, _ANCHOR)
+
+
+def _suffixes(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes]]:
+    """The suffix and payload of each of the texts' ``anchors``. The payload is the lead, reversed, and the place."""
+    for key, text, anchors in zip(batch["key"].to_pylist(), batch["text"].cast(pa.binary()), batch["anchors"]):
+        content = text.as_py()
+        for at, before, after in zip(*(column.to_numpy().tolist() for column in anchors.values.flatten())):
+            yield content[at : at + after], content[at - before : at][::-1] + struct.pack(_PLACE, *key.values(), at)
 
 
 def _span(payload: bytes, before: int, after: int) -> Span:
@@ -148,7 +176,6 @@ class _MergeSort:
 
     length: int
     sorting: Sorting
-    frequent: Broadcast
     splitters: Broadcast
     levels: int
     schema: pa.Schema
@@ -167,16 +194,11 @@ class _MergeSort:
         yield self._rows(_SPAN, spans)
 
     def first_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_frequent, pending, gathered = frequent_slots(self.frequent.value), [], 0
-        stretches = (found for batch in batches for found in _suffixes(batch, self.length, is_frequent))
-        for found in chain(stretches, [None]):
-            pending += found or []
-            gathered += _STRETCH_BYTES
-            if pending and (found is None or gathered >= self.sorting.run_bytes):
-                # Runs are about as many as ranges. A number from the content is the same when a task runs again.
-                number = hash(struct.unpack(_PLACE, pending[0][1][-_PLACE_BYTES:])) % (len(self.splitters.value) + 1)
-                yield from self._send(suffix_runs.sorted_run(pending), number, self.levels - 1)
-                pending, gathered = [], 0
+        suffixes = chain.from_iterable(map(_suffixes, batches))
+        while pending := list(islice(suffixes, self.sorting.run_suffixes)):
+            # Runs are about as many as ranges. A number from the content is the same when a task runs again.
+            number = xxhash.xxh3_64_intdigest(pending[0][1]) % (len(self.splitters.value) + 1)
+            yield from self._send(suffix_runs.sorted_run(pending), number, self.levels - 1)
 
     def merge(self, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Merge the pieces of each range and merger, which arrive together, after passing on the spans found so far."""
@@ -213,16 +235,9 @@ def _frequent_cores(sample: DataFrame, length: int, sorting: Sorting) -> np.ndar
     return top.select("core").toArrow()["core"].to_numpy().astype(np.uint32)
 
 
-def _splitters(sample: DataFrame, length: int, frequent: Broadcast, ranges: int) -> list[bytes]:
-    """Up to ``ranges - 1`` strings that cut the suffixes evenly. No longer than a core, they never part equal cores."""
-    size = min(core_length(length), 16)
-
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_frequent = frequent_slots(frequent.value)
-        for found in (found for batch in batches for found in _suffixes(batch, length, is_frequent)):
-            yield pa.record_batch({"head": pa.array([suffix[:size] for suffix, _ in found], pa.binary())})
-
-    dealt = sample.mapInArrow(heads, "head binary").distinct().repartitionByRange(ranges, "head")
+def _splitters(anchors: DataFrame, ranges: int) -> list[bytes]:
+    """Up to ``ranges - 1`` strings that cut the suffixes of some anchors evenly."""
+    dealt = anchors.select("head").distinct().repartitionByRange(ranges, "head")
     firsts = aggregate(extend(dealt, part="spark_partition_id()"), ["part"], head="min(head)")
     return sorted(firsts.select("head").toArrow()["head"].to_pylist())[1:]
 
@@ -232,20 +247,25 @@ def repeated_spans(docs: DataFrame, length: int = 400, sorting: Sorting = Sortin
     if length < 1 or sorting.fan_out < 2:
         raise ValueError("The length must be at least 1 and the fan-out at least 2")
     context = docs.sparkSession.sparkContext
-    texts = keyed_texts(docs).where(f"octet_length(text) >= {length}").select("key.*", "text")
+    texts = keyed_texts(docs)
     sample = materialize(texts.sample(sorting.sample_share, seed=0), "suffix-sample")
-    text_bytes = (sample.select(F.sum(F.octet_length("text"))).first()[0] or 0) / sorting.sample_share
-    ranges = max(math.ceil(text_bytes / sorting.run_bytes), shuffle_partitions(docs))
-
     frequent = context.broadcast(_frequent_cores(sample, length, sorting))
-    splitters = _splitters(sample, length, frequent, ranges)
+
+    anchors = materialize(_anchors(texts, length, frequent).drop("head"), "anchors")
+    shared = materialize(aggregate(anchors, ["core"], times="count(*)").where("times > 1"), "shared-cores")
+    n_suffixes = shared.select(F.sum("times")).first()[0] or 0
+    ranges = max(math.ceil(n_suffixes / sorting.run_suffixes), shuffle_partitions(docs))
+    splitters = _splitters(_anchors(sample, length, frequent).join(shared, "core", "semi"), ranges)
+
     levels = next(depth for depth in count(1) if sorting.fan_out**depth > len(splitters))
     # With the same fan-out on every level, each merge has about as much to do as a run holds.
     sorting = replace(sorting, fan_out=next(width for width in count(2) if width**levels > len(splitters)))
-    sort = _MergeSort(length, sorting, frequent, context.broadcast(splitters), levels, arrow_schema(_ROW))
+    sort = _MergeSort(length, sorting, context.broadcast(splitters), levels, arrow_schema(_ROW))
 
+    needed = extend(anchors.join(shared, "core", "semi"), key="struct(id, variant)")
+    listed = aggregate(needed, ["key"], anchors="sort_array(collect_set(struct(position, before, after)))")
     # A task that runs again must make the same runs, also if its rows then arrive in another order.
-    rows = texts.sortWithinPartitions("id", "variant").mapInArrow(sort.first_runs, _ROW)
+    rows = texts.join(listed.hint("merge"), "key").sortWithinPartitions("key").mapInArrow(sort.first_runs, _ROW)
     for level in reversed(range(levels)):
         task = f"CAST(pmod(coalesce(range * {sorting.fan_out**level} + merger, xxhash64(id, start)), {ranges}) AS INT)"
         arrived = rows.repartitionById(ranges, F.expr(task)).sortWithinPartitions("range", "merger")
@@ -276,7 +296,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, sorting: Sorting = Sortin
     """
     found = repeated_spans(docs, length, sorting)
     spans = aggregate(found, ["key"], spans="sort_array(collect_set(struct(start, end)))")
-    marked = project(keyed_texts(docs).join(spans, "key", "left"), ["text", "spans"], doc_id="CAST(doc_id AS BIGINT)")
+    # This join reads the same shuffle of the texts as the one that fetched the suffixes.
+    marked = extend(keyed_texts(docs).join(spans.hint("merge"), "key", "left"), doc_id="CAST(doc_id AS BIGINT)")
     schema = "doc_id bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
     cleaned = marked.mapInArrow(_cut_out, schema)
     counted = extend(cleaned, n_removed="aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
