@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from tillcast.llm.batches import byte_lengths, slice_bounds, structs_of, text_function, text_slices
 from tillcast.llm.components import components, relabel
 from tillcast.llm.documents import KEY_TYPE, LAST_ID, keyed_rows, keyed_texts, unpack
+from tillcast.llm.key_filter import split_by_keys
 from tillcast.llm.lsh_forest import PATHS_TYPE, Forest
 from tillcast.llm.shingles import intersection_sizes, shingle_sets
 from tillcast.operators.columns import aggregate, extend, project
@@ -155,7 +156,8 @@ def _labels(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Each node that is linked to a smaller one, directly or not, with the smallest as its ``label``."""
     neighbourhoods = materialize(likeness.forest.neighbourhoods(nodes), "neighbourhoods")
     wanted = nodes.select("node", "n_shingles").join(neighbourhoods, "node", "semi")
-    fetched = project(keyed_texts(docs), ["text"], node="key").join(wanted, "node")
+    possible, _ = split_by_keys(keyed_texts(docs), project(neighbourhoods, key="node"))
+    fetched = project(possible, ["text"], node="key").join(wanted, "node")
     texts = materialize(fetched.dropDuplicates(["node"]), "candidate-texts")
     first = components(_confirm(_best_pairs(neighbourhoods, likeness), texts, likeness))
 
@@ -189,5 +191,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each group, with all its columns: the one that ``near_duplicate_groups`` keeps, and only once."""
-    dropped = _grouped(docs, likeness).where("key <> label").select("key")
-    return unpack(keyed_rows(docs).join(dropped, "key", "left_anti").dropDuplicates(["key"]))
+    verdicts = aggregate(_grouped(docs, likeness), ["key"], n_rows="count(*)", kept="bool_and(key = label)")
+    losing = materialize(verdicts.where("n_rows > 1 OR NOT kept"), "losing-keys")
+    possible, untouched = split_by_keys(keyed_rows(docs), losing)
+    staying = possible.dropDuplicates(["key"]).join(losing.where("NOT kept"), "key", "left_anti")
+    return unpack(untouched.unionByName(staying))
