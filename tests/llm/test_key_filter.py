@@ -1,6 +1,6 @@
 import pytest
 
-from tillcast.llm.key_filter import FILTER_WORDS, split_by_keys
+from tillcast.llm.key_filter import FILTER_WORDS, split_by_keys, without_keys
 
 
 @pytest.mark.parametrize(("words", "most_through"), [(FILTER_WORDS, 500), (64, 750), (1, 5000)])
@@ -15,3 +15,8 @@ def test_every_row_lands_on_one_side_and_no_match_is_missed(spark, words, most_t
 def test_without_keys_no_row_may_match(spark):
     possible, others = split_by_keys(spark.range(3).toDF("key"), spark.range(0).toDF("key"))
     assert (possible.count(), others.count()) == (0, 3)
+
+
+def test_rows_are_dropped_by_keys_too_many_to_broadcast(spark, as_if_large):
+    left = without_keys(spark.range(100).toDF("key"), spark.range(0, 200, 2).toDF("key"))
+    assert sorted(row.key for row in left.collect()) == list(range(1, 100, 2))

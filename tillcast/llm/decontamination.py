@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.literals import literal
 from tillcast.llm.batches import arrow_schema, lists_of, offsets_of, raw_bytes, text_function, text_slices
 from tillcast.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, unpack
+from tillcast.llm.key_filter import without_keys
 from tillcast.llm.wand import BlockMaxIndex
 from tillcast.llm.words import split_words, window_hashes
 from tillcast.operators.columns import aggregate, extend, project, stack
@@ -231,4 +232,4 @@ def screen(docs: DataFrame, benchmark: DataFrame, screening: Screening = Screeni
 def decontaminate(docs: DataFrame, benchmark: DataFrame, screening: Screening = Screening()) -> DataFrame:
     """The rows that ``screen`` finds clean, with all their columns."""
     leaking = materialize(find_leaks(docs, benchmark, screening).select("key").distinct(), "leaking-documents")
-    return unpack(keyed_rows(docs).join(leaking, "key", "left_anti"))
+    return unpack(without_keys(keyed_rows(docs), leaking))

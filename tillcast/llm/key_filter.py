@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.columns import aggregate, extend, project
+from tillcast.operators.sizes import fits_broadcast
 
 # The bound on the rows of the broadcast filter, which have two numbers each.
 FILTER_WORDS = 1 << 21
@@ -25,3 +26,11 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -
     probed = extend(rows, _word=word).join(F.broadcast(bloom), "_word", "left")
     may_match = F.expr(f"(({_BITS}) & ~coalesce(_bits, 0L)) = 0")
     return probed.where(may_match).drop("_word", "_bits"), probed.where(~may_match).drop("_word", "_bits")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` a stored table lacks. The table itself is broadcast if its files are small enough."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), "key", "left_anti")
+    possible, others = split_by_keys(rows, keys)
+    return others.unionByName(possible.join(keys, "key", "left_anti"))
