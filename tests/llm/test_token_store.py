@@ -1,4 +1,5 @@
 import json
+import random
 import zlib
 from pathlib import Path
 
@@ -34,6 +35,16 @@ def test_encoding_in_pieces_equals_encoding_whole(encoders, texts):
     assert in_pieces.encode(pa.array(["skipped", *texts])[1:]).ids_per_text().to_pylist() == expected
 
 
+def test_words_encoded_together_keep_their_own_ids(encoders):
+    in_pieces, whole = encoders
+    symbols = [*map(chr, range(0x21, 0x370)), "'s", "<|endoftext|>"]
+    draw = random.Random(0)
+    words = [draw.choice(" \t\n") + "".join(draw.choices(symbols, k=draw.randint(1, 4))) for _ in range(5000)]
+    for text in ("".join(words), "".join(reversed(words))):
+        expected = whole.encode(text, add_special_tokens=False).ids
+        assert in_pieces.encode(pa.array([text])).ids_per_text().to_pylist() == [expected]
+
+
 def test_a_full_memory_is_emptied_without_changing_the_ids(encoders, monkeypatch):
     monkeypatch.setattr(tokenizer, "REMEMBERED_PIECES", 5)
     in_pieces, whole = encoders

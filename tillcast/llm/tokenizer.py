@@ -10,6 +10,7 @@ import os
 import string
 from dataclasses import dataclass
 from itertools import product
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillcast.llm.batches import offsets_of, raw_bytes
+from tillcast.llm.batches import lists_of, offsets_of, raw_bytes
 
 REMEMBERED_PIECES = 1_500_000
 
@@ -26,6 +27,11 @@ REMEMBERED_PIECES = 1_500_000
 CUT_CONTEXT = 1
 
 _PIECES_PER_CALL = 10_000
+_WORDS_PER_CALL = 128
+
+# A blank and a word in Latin script. Such pieces, joined in any order, are cut where they were joined, and they hold no
+# combining marks, which normalizing could move.
+_PLAIN_WORD = r"^[ \t\n][!-~\x{c0}-\x{24f}]+$"
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -79,6 +85,8 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Without special tokens it adds no id, but it would trim the blanks off the tokens' offsets.
+        self._tokenizer.post_processor = None
         self._forget()
         self.can_cut = self._agrees_on_probes()
 
@@ -103,6 +111,25 @@ class PieceEncoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], self._known_ids.type))
         return pa.concat_arrays(parts)
 
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """Encode many plain words as one text, and give each id to the word in which its token starts."""
+        bounds = offsets_of(pc.utf8_length(words).to_numpy())
+        strings = words.to_numpy(zero_copy_only=False).tolist()
+        ids, starts = [], [bounds[:0]]
+        for first in range(0, len(strings), _WORDS_PER_CALL):
+            text = "".join(strings[first : first + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            starts.append(bounds[first] + np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding)))
+        return lists_of(np.array(ids, np.int32), np.diff(np.searchsorted(np.concatenate(starts), bounds)))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Each text given to the library costs as much again as a word, so plain words share their texts."""
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = pa.concat_arrays([self._encode_joined(pieces.take(plain)), self._encode_each(pieces.take(others))])
+        return ids.take(np.argsort(np.concatenate([plain, others]), kind="stable"))
+
     def _encode_cut(self, texts: pa.Array) -> Pieces:
         if len(self._known) > REMEMBERED_PIECES or self._known.nbytes > 32 * REMEMBERED_PIECES:
             self._forget()
@@ -117,7 +144,7 @@ class PieceEncoder:
         unseen = np.flatnonzero(place < 0)
         place[unseen] = len(self._known) + np.arange(len(unseen))
         fresh = distinct.dictionary.take(unseen)
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(fresh)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(fresh)])
         self._known = pa.concat_arrays([self._known, fresh])
         return Pieces(pieces, offsets, self._known_ids.take(place[distinct.indices.to_numpy()]))
 
