@@ -2,6 +2,7 @@ import json
 import random
 import zlib
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +46,27 @@ def test_words_encoded_together_keep_their_own_ids(encoders):
         assert in_pieces.encode(pa.array([text])).ids_per_text().to_pylist() == [expected]
 
 
-def test_a_full_memory_is_emptied_without_changing_the_ids(encoders, monkeypatch):
+def test_a_full_memory_is_thinned_without_changing_the_ids(encoders, monkeypatch):
     monkeypatch.setattr(tokenizer, "REMEMBERED_PIECES", 5)
     in_pieces, whole = encoders
     for text in (prose(1, 30), prose(2, 30), prose(1, 30)):
         assert in_pieces.encode(pa.array([text])).ids_per_text().to_pylist() == [whole.encode(text).ids]
 
 
+@pytest.mark.parametrize(("limit", "size"), [("REMEMBERED_PIECES", 100), ("REMEMBERED_BYTES", 1000)])
+def test_a_full_memory_keeps_the_frequent_words(limit, size, monkeypatch):
+    monkeypatch.setattr(tokenizer, limit, size)
+    encoder = PieceEncoder(Path(tokenizer_path(queries.TOKENIZER_FILE)).read_text())
+    texts = [pa.array([f"{prose(seed, 10)} frequent"]) for seed in range(100)]
+    for text in texts[:50]:
+        encoder.encode(text)
+    with mock.patch.object(encoder, "_encode_pieces", wraps=encoder._encode_pieces) as encode_pieces:
+        for text in texts[50:] + texts[:50]:
+            encoder.encode(text)
+    encoded_anew = [piece for call in encode_pieces.call_args_list for piece in call.args[0].to_pylist()]
+    assert len(encoded_anew) > 900 and " frequent" not in encoded_anew
+
+
 def test_a_tokenizer_that_looks_across_cuts_gets_whole_texts():
     definition = json.loads(Path(tokenizer_path("byte_bpe_50k.json")).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True

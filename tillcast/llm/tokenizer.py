@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillcast.llm.batches import lists_of, offsets_of, raw_bytes
+from tillcast.llm.batches import byte_lengths, lists_of, offsets_of, raw_bytes
 
 REMEMBERED_PIECES = 1_500_000
+REMEMBERED_BYTES = 48_000_000
 
 # Whether a text is cut before a character depends on no character further away than this.
 CUT_CONTEXT = 1
@@ -87,7 +88,8 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         # Without special tokens it adds no id, but it would trim the blanks off the tokens' offsets.
         self._tokenizer.post_processor = None
-        self._forget()
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int32)
         self.can_cut = self._agrees_on_probes()
 
     def encode(self, texts: pa.Array) -> Pieces:
@@ -100,8 +102,12 @@ class PieceEncoder:
         probes = pa.array(map("".join, product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)))
         return self._encode_cut(probes).ids_per_text().equals(self._encode_each(probes))
 
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    def _forget_rare(self) -> None:
+        """Keep the most used pieces in half of the memory. Counts are halved, so that old favourites can give way."""
+        most_used = np.argsort(-self._uses, kind="stable")[: REMEMBERED_PIECES // 2]
+        kept = most_used[byte_lengths(self._known)[most_used].cumsum() <= REMEMBERED_BYTES // 2]
+        self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+        self._uses = self._uses[kept] // 2
 
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
         parts = [self._known_ids[:0]]
@@ -131,8 +137,8 @@ class PieceEncoder:
         return ids.take(np.argsort(np.concatenate([plain, others]), kind="stable"))
 
     def _encode_cut(self, texts: pa.Array) -> Pieces:
-        if len(self._known) > REMEMBERED_PIECES or self._known.nbytes > 32 * REMEMBERED_PIECES:
-            self._forget()
+        if len(self._known) > REMEMBERED_PIECES or self._known.nbytes > REMEMBERED_BYTES:
+            self._forget_rare()
         pieces, offsets = cut(texts)
         distinct = pieces.dictionary_encode()
 
@@ -146,6 +152,7 @@ class PieceEncoder:
         fresh = distinct.dictionary.take(unseen)
         self._known_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(fresh)])
         self._known = pa.concat_arrays([self._known, fresh])
+        self._uses = np.pad(self._uses + (found >= 0), (0, len(fresh)), constant_values=1)
         return Pieces(pieces, offsets, self._known_ids.take(place[distinct.indices.to_numpy()]))
 
 
