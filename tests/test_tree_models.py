@@ -2,8 +2,11 @@
 
 import json
 import math
+import threading
+import time
 from dataclasses import replace
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -12,11 +15,11 @@ import pytest
 from tests.support import FEW_TREES, run_sql, sorted_pandas
 from tillcast.features.matrix import TrainingMatrix
 from tillcast.features.table import FEATURES
-from tillcast.models import tuning
+from tillcast.models import ensemble, tuning
 from tillcast.models.attribution import Explainer
 from tillcast.models.early_stopping import Growth, errors_by_tree, grow_trees, trees_since_best
 from tillcast.models.forest import load_forest, to_forest
-from tillcast.models.trees import TreeSettings, add_tree_prediction, fit_trees, lay_out, pack_features
+from tillcast.models.trees import TreeSettings, add_tree_prediction, fit_each, fit_trees, lay_out, pack_features
 from tillcast.operators.series import Series
 from tillcast.plans import training
 from tillcast.plans.feature_tables_sql import USABLE_FEATURES
@@ -60,6 +63,26 @@ def test_a_forest_predicts_what_its_model_predicts(examples, fitted):
     np.testing.assert_allclose(forest.predict(examples[INPUTS].to_numpy(np.float32)), outputs, atol=1e-12)
 
 
+def test_fits_run_side_by_side_where_memory_allows(spark, monkeypatch):
+    monkeypatch.setattr("tillcast.models.trees._storage_bytes", lambda context: 2**40, raising=False)
+    rows, meeting = spark.range(1, numPartitions=4 * spark.sparkContext.defaultParallelism), threading.Barrier(2)
+    assert sorted(fit_each(rows, lambda _: meeting.wait(5), range(2))) == [0, 1]
+
+
+def test_the_members_take_turns_where_their_rows_would_not_fit_memory(spark, monkeypatch):
+    alone = threading.Lock()
+
+    def pretend(*_):
+        assert alone.acquire(blocking=False)
+        time.sleep(0.3)
+        alone.release()
+        return {}
+
+    monkeypatch.setattr(ensemble, "run_trials", lambda *_: [])
+    many_rows = SimpleNamespace(rows=spark.range(1, numPartitions=5000), fit_residuals=pretend)
+    assert ensemble._fit_members(many_rows, FEW_TREES, [0])[0] == {}
+
+
 def shapley_by_enumeration(forest, row):
     def output(node, present):
         left, right = forest.left[node], forest.right[node]
