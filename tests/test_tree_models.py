@@ -83,6 +83,18 @@ def test_the_members_take_turns_where_their_rows_would_not_fit_memory(spark, mon
     assert ensemble._fit_members(many_rows, FEW_TREES, [0])[0] == {}
 
 
+def test_a_large_fit_leaves_no_shuffle_per_tree_level_behind(spark, examples):
+    matrix = TrainingMatrix(spark.createDataFrame(examples), tuple(INPUTS), Series(("id",), "y"))
+    rows = lay_out(pack_features(matrix, ["id", "y"], 16), matrix.series)
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    before = shuffles.size()
+    fit_trees(rows, "y", SETTINGS)
+    deadline = time.monotonic() + 10
+    while shuffles.size() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffles.size() <= before
+
+
 def shapley_by_enumeration(forest, row):
     def output(node, present):
         left, right = forest.left[node], forest.right[node]
