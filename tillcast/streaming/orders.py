@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.operators.columns import aggregate, extend, project
-from tillcast.streaming.live_table import LiveTable, first_arrivals
+from tillcast.streaming.live_table import Ledger, LiveTable, first_arrivals
 
 MAX_DAYS_TO_SHIP = 30
 
@@ -22,20 +22,25 @@ def latest_orders(orders: DataFrame) -> LiveTable:
 def shipped_orders(orders: DataFrame, shipments: DataFrame, max_days: int = MAX_DAYS_TO_SHIP) -> LiveTable:
     """Each day on which an order shipped within ``max_days`` of being placed, whichever of the two arrived first.
 
-    Both sides are reduced to distinct days per order before they meet, so repeats neither grow the join's state nor
-    multiply its matches. They meet per period of shipping, so that an order id that is used on very many days is not
+    Both sides are reduced to distinct days per order before they meet, so repeats neither grow the ledger nor
+    multiply the matches. They meet per period of shipping, so that an order id that is used on very many days is not
     compared across all of them.
     """
 
     def period(day: str) -> str:
         return f"floor(unix_date({day}) / {_PERIOD_DAYS})"
 
-    placed = first_arrivals(project(orders, ["order_id", "order_date"]).dropna())
-    shipped = first_arrivals(project(shipments, ["order_id", "ship_date"]).dropna())
-    due = extend(placed, period=f"explode(sequence({period('order_date')}, {period(f'order_date + {max_days}')}))")
-    paired = due.join(extend(shipped, period=period("ship_date")), ["order_id", "period"]).drop("period")
-    waits = extend(paired, days_to_ship="datediff(ship_date, order_date)")
-    return LiveTable(waits.where(f"days_to_ship BETWEEN 0 AND {max_days}"))
+    def new_matches(events: DataFrame) -> DataFrame:
+        periods = f"explode(sequence({period('day')}, {period(f'day + {max_days}')}))"
+        due = project(events.where("is_order"), ["order_id"], order_date="day", is_new_order="is_new", period=periods)
+        shipped = project(events.where("NOT is_order"), ["order_id", "is_new"], ship_date="day", period=period("day"))
+        paired = due.join(shipped.hint("merge"), ["order_id", "period"]).where("is_new_order OR is_new")
+        waits = project(paired, ["order_id", "order_date", "ship_date"], days_to_ship="datediff(ship_date, order_date)")
+        return waits.where(f"days_to_ship BETWEEN 0 AND {max_days}")
+
+    placed = project(orders, ["order_id"], day="order_date", is_order="true")
+    both = placed.union(project(shipments, ["order_id"], day="ship_date", is_order="false")).dropna()
+    return LiveTable(both, ledger=Ledger(tuple(both.columns), "order_id", new_matches))
 
 
 def reorder_gaps(orders: DataFrame) -> LiveTable:
