@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, column, day, sorted_pandas
+from tillcast.functions.arrays import scan
 from tillcast.functions.literals import literal, quoted
 from tillcast.functions.numbers import to_cents
 from tillcast.operators.columns import aggregate, project
@@ -129,3 +130,9 @@ def test_series_of_different_lengths_and_horizons_roll_forward_together(spark):
     planned = plan_days(states, future, series, extra="array(day(day))").coalesce(1)
     result = roll_forward(planned, series, ["x"], 2, start)
     assert sorted(map(tuple, result.collect())) == [("a", day(3), 6.0), ("a", day(4), 12.0), ("b", day(3), 13.0)]
+
+
+def test_a_scan_keeps_every_state_whatever_the_length(spark):
+    totals = scan("sequence(1, int(id))", "0", lambda total, item: f"{total} + {item}")
+    for length, states in project(spark.range(1, 70), ["id"], states=totals).collect():
+        assert states == list(np.arange(length + 1).cumsum())

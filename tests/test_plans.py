@@ -29,6 +29,12 @@ def test_the_wide_feature_table_is_never_shuffled(spark, sample_dir):
     assert "Exchange" not in after_merging_the_blocks
 
 
+def test_the_wide_feature_table_is_not_sorted_again_after_its_blocks_are_merged(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    from_merging_on, _ = plan_of(build_features(tables["daily_sales"], tables)).split("Union")
+    assert len(re.findall(r"\bSort \[", from_merging_on)) == 1
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
