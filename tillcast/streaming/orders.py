@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.operators.columns import aggregate, extend, project
-from tillcast.streaming.live_table import Ledger, LiveTable, first_arrivals
+from tillcast.streaming.live_table import Ledger, LiveTable
 
 MAX_DAYS_TO_SHIP = 30
 
 _PERIOD_DAYS = 128
 
 
+def _changed_groups(rows: DataFrame, key: str, /, **measures: str) -> DataFrame:
+    """The measures of each key that has a new row."""
+    return aggregate(rows, [key], **measures, is_new="bool_or(is_new)").where("is_new").drop("is_new")
+
+
 def latest_orders(orders: DataFrame) -> LiveTable:
     """Each order as it was last loaded, with its number of versions. An older version never replaces a newer one."""
-    versions = first_arrivals(orders, ["order_id", "loaded_at"])
     newest = {name: f"max_by({name}, loaded_at)" for name in orders.columns if name != "order_id"}
-    return LiveTable(aggregate(versions, ["order_id"], **newest, version_count="count(*)"), ("order_id",))
+
+    def changed(versions: DataFrame) -> DataFrame:
+        return _changed_groups(versions, "order_id", **newest, version_count="count(*)")
+
+    return LiveTable(orders, ("order_id",), Ledger(("order_id", "loaded_at"), "order_id", changed))
 
 
 def shipped_orders(orders: DataFrame, shipments: DataFrame, max_days: int = MAX_DAYS_TO_SHIP) -> LiveTable:
@@ -49,8 +57,13 @@ def reorder_gaps(orders: DataFrame) -> LiveTable:
     A customer's state is a count and the set of days with an order, so it is never larger than the calendar. Every
     order beyond a day's first is a gap of 0; these are counted, not listed, and come first among the sorted gaps.
     """
-    distinct = first_arrivals(project(orders, ["customer_id", "order_id", "order_date"]).dropna())
-    customers = aggregate(distinct, ["customer_id"], order_count="count(*)", days="sort_array(collect_set(order_date))")
+    dated = project(orders, ["customer_id", "order_id", "order_date"]).dropna()
+    return LiveTable(dated, ("customer_id",), Ledger(tuple(dated.columns), "customer_id", _changed_rhythms))
+
+
+def _changed_rhythms(orders: DataFrame) -> DataFrame:
+    days = "sort_array(collect_set(order_date))"
+    customers = _changed_groups(orders, "customer_id", order_count="count(*)", days=days)
     spaced = extend(
         customers,
         gaps="sort_array(transform(slice(days, 2, size(days)), (day, i) -> datediff(day, days[i])))",
@@ -61,11 +74,10 @@ def reorder_gaps(orders: DataFrame) -> LiveTable:
         return f"IF({position} < zeros, 0, gaps[int({position} - zeros)])"
 
     middle_gaps = f"{gap_at('(order_count - 2) DIV 2')} + {gap_at('(order_count - 1) DIV 2')}"
-    rhythm = project(
+    return project(
         spaced,
         ["customer_id", "order_count"],
         last_order_date="array_max(days)",
         median_gap_days=f"IF(order_count > 1, ({middle_gaps}) / 2, NULL)",
         max_gap_days="IF(order_count > 1, coalesce(array_max(gaps), 0), NULL)",
     )
-    return LiveTable(rhythm, ("customer_id",))
