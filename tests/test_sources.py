@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -136,3 +137,10 @@ def test_a_single_shop_s_exports_become_the_input_tables(spark, tmp_path):
     assert tuple(tables["shop_orders"].select("zip", "installments", "payment_value").first()) == ("00501", 3, 10.5)
     assert column(tables["zip_regions"], "region", "entry_no") == ["West", "East"]
     assert tables["reviews"].isEmpty()
+
+
+def test_a_table_of_doubles_is_stored_compactly_and_exactly(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "sqrt(id) AS root", "id / 7D AS share")
+    assert_same_rows(StoredTable(spark, tmp_path).replace(rows), rows, tolerance=0)
+    (part,) = tmp_path.glob("*/part-*.parquet")
+    assert pq.read_metadata(part).row_group(0).column(1).compression == "ZSTD"
