@@ -10,7 +10,7 @@ from tillcast.functions.literals import literal, quoted
 from tillcast.functions.numbers import to_cents
 from tillcast.operators.columns import aggregate, project
 from tillcast.operators.intervals import monthly_pieces
-from tillcast.operators.joins import lookup
+from tillcast.operators.joins import count_both_sides, lookup
 from tillcast.operators.ranking import best, latest_per_key, mark_repeats, ranked
 from tillcast.operators.recursion import daily_numbers, plan_days, roll_forward
 from tillcast.operators.series import Series
@@ -136,3 +136,13 @@ def test_a_scan_keeps_every_state_whatever_the_length(spark):
     totals = scan("sequence(1, int(id))", "0", lambda total, item: f"{total} + {item}")
     for length, states in project(spark.range(1, 70), ["id"], states=totals).collect():
         assert states == list(np.arange(length + 1).cumsum())
+
+
+def test_more_keys_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.joins._COUNTED_BYTES", 800, raising=False)
+    size = 200 * spark.sparkContext.defaultParallelism
+    left = spark.range(size).selectExpr("IF(id < 50, NULL, id) AS key")
+    counts = count_both_sides(left, spark.range(60).selectExpr("least(id, 50) AS key"), ["key"])
+    assert counts.rdd.getNumPartitions() == size // 100
+    single = [*((key, 0, 1) for key in range(50)), *((key, 1, 0) for key in range(51, size))]
+    assert set(counts.collect()) == {(None, 50, 0), (50, 1, 10), *single}
