@@ -19,7 +19,15 @@ from tillcast.models import ensemble, tuning
 from tillcast.models.attribution import Explainer
 from tillcast.models.early_stopping import Growth, errors_by_tree, grow_trees, trees_since_best
 from tillcast.models.forest import load_forest, to_forest
-from tillcast.models.trees import TreeSettings, add_tree_prediction, fit_each, fit_trees, lay_out, pack_features
+from tillcast.models.trees import (
+    TreeSettings,
+    add_tree_prediction,
+    fit_each,
+    fit_trees,
+    lay_out,
+    pack_features,
+    partitions_for,
+)
 from tillcast.operators.series import Series
 from tillcast.plans import training
 from tillcast.plans.feature_tables_sql import USABLE_FEATURES
@@ -63,6 +71,15 @@ def test_a_forest_predicts_what_its_model_predicts(examples, fitted):
     np.testing.assert_allclose(forest.predict(examples[INPUTS].to_numpy(np.float32)), outputs, atol=1e-12)
 
 
+def test_a_large_table_is_fitted_in_larger_partitions_of_bounded_size(spark):
+    def partitions(rows):
+        return partitions_for(TrainingMatrix(spark.range(rows), ()))
+
+    assert [partitions(rows) for rows in (0, 50_000, 50_001, 1_600_000, 1_600_001)] == [1, 1, 2, 32, 33]
+    for rows in (12_000_000, 100_000_000):
+        assert 150_000 < rows / partitions(rows) < 300_000
+
+
 def test_fits_run_side_by_side_where_memory_allows(spark, monkeypatch):
     monkeypatch.setattr("tillcast.models.trees._storage_bytes", lambda context: 2**40, raising=False)
     rows, meeting = spark.range(1, numPartitions=4 * spark.sparkContext.defaultParallelism), threading.Barrier(2)
