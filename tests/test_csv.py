@@ -87,3 +87,24 @@ def test_each_shop_s_folder_is_imported_under_its_number(spark, tmp_path):
     assert column(tables["customers"], "signup_date", "customer_id") == ["1970-01-11", None]
     assert [totals["customers", "signup_date"], totals["shop_orders", "zip"]] == [(2, 1, 10), (4, 2, 10)]
     assert totals["reviews", "rating"] == (0, 0, 0) and ("reviews", "loaded_at") not in totals
+
+
+def test_many_shops_are_imported_without_a_task_for_each(spark, tmp_path):
+    context = spark.sparkContext
+    shops = 40 + 4 * context.defaultParallelism
+    for shop in range(shops + 1):
+        (tmp_path / f"in/{shop}").mkdir(parents=True)
+        (tmp_path / f"in/{shop}/sales.csv").write_text("Date,Revenue,COGS\n2022-03-01,2,1\n" if shop else "")
+    settings = spark.conf.getAll
+
+    context.setLocalProperty("spark.jobGroup.id", "many shops")
+    try:
+        report = loading.single_shop_import(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("many shops") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < shops / 2
+    assert report.where("column_name = 'revenue'").first()[2:] == (shops, 0, 2 * shops)
+    assert spark.conf.getAll == settings
