@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import shuffled_into
 from tillcast.features.table import GROUP_FEATURES, build_features, total_sales
 from tillcast.models import hybrid
 from tillcast.models.inputs import prepare_inputs
@@ -29,6 +30,30 @@ def test_the_wide_feature_table_is_never_shuffled(spark, sample_dir):
     assert "Exchange" not in after_merging_the_blocks
 
 
+def test_a_session_with_many_partitions_does_not_split_features_into_small_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.series._SPREAD_BYTES", 10)
+    tables = Tables(spark, awkward_dir)
+    with shuffled_into(spark, 2000):
+        plan = plan_of(build_features(tables["daily_sales"], tables))
+    (tasks,) = set(re.findall(r"Exchange hashpartitioning\(shop_id#\w+, (\d+)\), REPARTITION", plan))
+    assert int(tasks) == spark.sparkContext.defaultParallelism
+
+
+def test_the_wide_feature_table_is_not_shuffled_to_match_the_session_s_partitions(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    with shuffled_into(spark, 2000):
+        after_merging_the_blocks, _ = plan_of(build_features(tables["daily_sales"], tables)).split("Union")
+    assert "Exchange" not in after_merging_the_blocks
+
+
+def test_feature_tasks_grow_in_number_beyond_the_session_s_partitions(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.signals._MERGED_BYTES", 1000, raising=False)
+    tables = Tables(spark, awkward_dir)
+    plan = plan_of(build_features(tables["daily_sales"], tables))
+    (tasks,) = set(re.findall(r"Exchange hashpartitioning\(shop_id#\w+, (\d+)\), REPARTITION", plan))
+    assert int(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_wide_feature_table_is_not_sorted_again_after_its_blocks_are_merged(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     from_merging_on, _ = plan_of(build_features(tables["daily_sales"], tables)).split("Union")
