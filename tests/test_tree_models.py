@@ -15,7 +15,7 @@ import pytest
 from tests.support import FEW_TREES, run_sql, sorted_pandas
 from tillcast.features.matrix import TrainingMatrix
 from tillcast.features.table import FEATURES
-from tillcast.models import ensemble, tuning
+from tillcast.models import ensemble, hybrid, tuning
 from tillcast.models.attribution import Explainer
 from tillcast.models.early_stopping import Growth, errors_by_tree, grow_trees, trees_since_best
 from tillcast.models.forest import load_forest, to_forest
@@ -28,6 +28,7 @@ from tillcast.models.trees import (
     pack_features,
     partitions_for,
 )
+from tillcast.operators.concurrency import in_parallel
 from tillcast.operators.series import Series
 from tillcast.plans import training
 from tillcast.plans.feature_tables_sql import USABLE_FEATURES
@@ -86,6 +87,30 @@ def test_fits_run_side_by_side_where_memory_allows(spark, monkeypatch):
     assert sorted(fit_each(rows, lambda _: meeting.wait(5), range(2))) == [0, 1]
 
 
+def test_fits_on_a_short_fold_share_memory_that_holds_all_rows_only_once(spark, monkeypatch):
+    meeting = threading.Barrier(2)
+    monkeypatch.setattr("tillcast.models.trees._storage_bytes", lambda context: 500_000_000)
+    monkeypatch.setattr(hybrid, "fit_trees", lambda *_: meeting.wait(5))
+    rows = spark.range(400_000, numPartitions=8).selectExpr("id + 1 AS row_no", "400000 AS usable_rows")
+    wanted = {hybrid.Fit("fixed", target, 1): SETTINGS for target in ("revenue", "cogs")}
+    assert sorted(hybrid.TrainingSet(rows, Series(())).fit_residuals(wanted).values()) == [0, 1]
+
+
+def test_large_fits_take_turns_whoever_starts_them_and_a_failed_one_frees_its_room(spark, monkeypatch):
+    monkeypatch.setattr("tillcast.models.trees._storage_bytes", lambda context: 500_000_000)
+    rows, alone = spark.range(400_000, numPartitions=8), threading.Lock()
+
+    def pretend(item):
+        assert alone.acquire(blocking=False)
+        time.sleep(0.3)
+        alone.release()
+        return item
+
+    with pytest.raises(ZeroDivisionError):
+        fit_each(rows, lambda item: 1 / item, [0])
+    assert in_parallel(spark, lambda items: fit_each(rows, pretend, items), [[1, 2], [3, 4]]) == [[1, 2], [3, 4]]
+
+
 def test_the_members_take_turns_where_their_rows_would_not_fit_memory(spark, monkeypatch):
     alone = threading.Lock()
 
