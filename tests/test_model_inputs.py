@@ -3,12 +3,14 @@
 from dataclasses import replace
 from datetime import date
 
+from tests.support import assert_same_rows, day, write_tables
 from tillcast.features.history import HISTORY
 from tillcast.features.matrix import TREND_INPUTS, to_matrix
 from tillcast.features.table import BOOKED, SHOP_FEATURES, build_features, forecast_days, sales_before
-from tillcast.models.inputs import prepare_inputs
+from tillcast.models.inputs import future_features, prepare_inputs
 from tillcast.models.splits import drop_warmup
 from tillcast.models.trees import pack_features
+from tillcast.operators.columns import stack
 from tillcast.settings import PERIODS, TARGETS
 from tillcast.sources.tables import Tables
 
@@ -34,3 +36,26 @@ def test_warmup_rows_are_dropped_only_once_where_there_are_no_yearly_lags(spark,
     tables, options = Tables(spark, awkward_dir), replace(SHOP_FEATURES, history=replace(HISTORY, lags=(1, 7)))
     matrix = prepare_inputs(tables, tables["daily_sales"], options=options).matrix
     assert matrix.rows.count() == drop_warmup(tables["daily_sales"]).count()
+
+
+def test_days_to_forecast_get_the_same_features_alone_as_with_the_history(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    sales = sales_before(tables["daily_sales"], day(5))
+    days = forecast_days(sales, day(5), day(40))
+    alone = future_features(tables, sales, days)
+    assert_same_rows(alone, prepare_inputs(tables, sales, days).future.select(alone.columns))
+
+
+def test_a_forecast_merges_no_side_rows_of_the_past_but_those_that_are_carried_on(spark, tmp_path, monkeypatch):
+    past = [day(number) for number in range(1, 10)]
+    rows = {
+        "daily_sales": [{"shop_id": 1, "sales_date": when, "revenue": 2.0, "cogs": 1.0} for when in past],
+        "web_traffic": [{"shop_id": 1, "traffic_date": when, "sessions": when.day} for when in [*past, day(10)]],
+        "shipments": [{"shop_id": 1, "ship_date": day(number), "delivery_date": day(9)} for number in (1, 2)],
+    }
+    tables, merged = Tables(spark, write_tables(tmp_path, rows)), []
+    monkeypatch.setattr("tillcast.operators.signals.stack", lambda parts: merged.extend(parts[1:]) or stack(parts))
+    sales = tables["daily_sales"]
+    future = future_features(tables, sales, forecast_days(sales, day(10), day(10)))
+    assert future.select("sales_date", "wt_sessions", "ship_avg_delivery_days_lag1").collect() == [(day(10), 9, 8)]
+    assert sorted(stack(merged).select("sales_date").collect()) == [(day(1),), (day(2),), (day(10),)]
