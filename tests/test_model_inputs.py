@@ -3,14 +3,19 @@
 from dataclasses import replace
 from datetime import date
 
-from tests.support import assert_same_rows, day, write_tables
-from tillcast.features.history import HISTORY
+import pytest
+
+from tests.support import FEW_TREES, assert_same_rows, column, day, write_tables
+from tillcast.features.history import HISTORY, add_lag_features
 from tillcast.features.matrix import TREND_INPUTS, to_matrix
 from tillcast.features.table import BOOKED, SHOP_FEATURES, build_features, forecast_days, sales_before
+from tillcast.models.hybrid import TrainingSet
 from tillcast.models.inputs import future_features, prepare_inputs
-from tillcast.models.splits import drop_warmup
+from tillcast.models.splits import IN_TUNING, IS_SCORED, TRAIN, drop_warmup
 from tillcast.models.trees import pack_features
+from tillcast.models.tuning import tuning_rows
 from tillcast.operators.columns import stack
+from tillcast.plans import training
 from tillcast.settings import PERIODS, TARGETS
 from tillcast.sources.tables import Tables
 
@@ -59,3 +64,27 @@ def test_a_forecast_merges_no_side_rows_of_the_past_but_those_that_are_carried_o
     future = future_features(tables, sales, forecast_days(sales, day(10), day(10)))
     assert future.select("sales_date", "wt_sessions", "ship_avg_delivery_days_lag1").collect() == [(day(10), 9, 8)]
     assert sorted(stack(merged).select("sales_date").collect()) == [(day(1),), (day(2),), (day(10),)]
+
+
+@pytest.fixture
+def checkpoints(spark, monkeypatch) -> list:
+    """Gathers the frames that a job checkpoints. To be quick, the job gets lags as its only features."""
+    frame_type, made = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: made.append(checkpoint(rows)) or made[-1])
+    monkeypatch.setattr("tillcast.models.inputs.build_features", lambda sales, *_: add_lag_features(sales))
+    return made
+
+
+def test_tuning_rows_keep_the_places_that_they_have_beside_the_holdout(spark, awkward_dir, monkeypatch):
+    matrix = to_matrix(add_lag_features(Tables(spark, awkward_dir)["daily_sales"]))
+    monkeypatch.setattr("tillcast.models.trees.ROWS_PER_PARTITION", matrix.rows.count() - 1)
+    read = ["monotonically_increasing_id()", "shop_id", "sales_date", "log_revenue", "log_cogs", IS_SCORED, "features"]
+    alone, beside = tuning_rows(matrix), TrainingSet.prepare(matrix).rows.where(IN_TUNING)
+    assert alone.rdd.getNumPartitions() == beside.rdd.getNumPartitions() == 2
+    assert alone.selectExpr(*read).collect() == beside.selectExpr(*read).collect() != []
+
+
+def test_early_stopping_copies_no_holdout_rows(spark, awkward_dir, checkpoints):
+    training.early_stopped_tree_fit(spark, awkward_dir, effort=FEW_TREES)
+    assert [set(column(rows, "split_name")) for rows in checkpoints] == [{TRAIN}]
