@@ -88,3 +88,8 @@ def test_tuning_rows_keep_the_places_that_they_have_beside_the_holdout(spark, aw
 def test_early_stopping_copies_no_holdout_rows(spark, awkward_dir, checkpoints):
     training.early_stopped_tree_fit(spark, awkward_dir, effort=FEW_TREES)
     assert [set(column(rows, "split_name")) for rows in checkpoints] == [{TRAIN}]
+
+
+def test_the_search_copies_no_holdout_rows(spark, awkward_dir, checkpoints):
+    training.tree_parameter_search(spark, awkward_dir, effort=FEW_TREES)
+    assert [set(column(rows, "split_name")) for rows in checkpoints] == [{TRAIN}]
