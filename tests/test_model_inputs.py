@@ -10,9 +10,9 @@ from tillcast.features.history import HISTORY, add_lag_features
 from tillcast.features.matrix import TREND_INPUTS, to_matrix
 from tillcast.features.table import BOOKED, SHOP_FEATURES, build_features, forecast_days, sales_before
 from tillcast.models.hybrid import TrainingSet
-from tillcast.models.inputs import future_features, prepare_inputs
+from tillcast.models.inputs import future_features, prepare_inputs, unstored_matrix
 from tillcast.models.splits import IN_TUNING, IS_SCORED, TRAIN, drop_warmup
-from tillcast.models.trees import pack_features
+from tillcast.models.trees import pack_features, partitions_for
 from tillcast.models.tuning import tuning_rows
 from tillcast.operators.columns import stack
 from tillcast.plans import training
@@ -93,3 +93,18 @@ def test_early_stopping_copies_no_holdout_rows(spark, awkward_dir, checkpoints):
 def test_the_search_copies_no_holdout_rows(spark, awkward_dir, checkpoints):
     training.tree_parameter_search(spark, awkward_dir, effort=FEW_TREES)
     assert [set(column(rows, "split_name")) for rows in checkpoints] == [{TRAIN}]
+
+
+def test_trees_alone_store_their_features_only_once(spark, awkward_dir, checkpoints, monkeypatch):
+    copies = []
+    monkeypatch.setattr("tillcast.models.inputs.materialize", lambda rows, purpose: copies.append(purpose) or rows)
+    assert training.boosted_tree_holdout(spark, awkward_dir, FEW_TREES).count() > 0
+    assert (copies, len(checkpoints)) == ([], 1)
+
+
+def test_an_unstored_matrix_is_sized_without_building_its_features(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    matrix = unstored_matrix(tables, tables["daily_sales"])
+    assert matrix.row_count == matrix.rows.count() > 0
+    assert partitions_for(replace(matrix, rows=None)) == 1
+    assert partitions_for(matrix.with_rows(spark.range(50_001))) == 2
